@@ -10,11 +10,17 @@ Everything here is a JVM-side expression except the exact 256-bit base-10 conver
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's functions to Python workers by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WORD_HEX = 64
 _TWO_256 = 1 << 256
 _TWO_255 = 1 << 255

@@ -9,8 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import features
+from tidepool.functions import labels
+from tidepool.functions.dates import utc_date
+from tidepool.operators import blocks as blk
+from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, routing, splits, states
+from tidepool.plans import jobs
 from tidepool.plans.context import ChainData
+from tidepool.session import new_work_dir
+from tidepool.sources import files, text
 
 
 def decode_swap_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +49,391 @@ def pool_feature_labels(spark: SparkSession, root: str) -> DataFrame:
 def feature_export(spark: SparkSession, root: str) -> DataFrame:
     """The flagship 25-column export table of resolved pool-days."""
     return ChainData(spark, root).export
+
+
+# --- Parameters the registered queries use when a job takes one -------------------------------------------------
+
+def _latest_swap_date(data: ChainData):
+    """The latest UTC date with swaps: the day a daily run collects when no day is given."""
+    return data.swaps.agg(F.max("date")).first()[0]
+
+
+def _run_time(data: ChainData):
+    """The time of the latest header, used as the run time of table maintenance."""
+    return data.blocks.agg(F.max("block_time")).first()[0]
+
+
+def _probe_pool(data: ChainData) -> str:
+    """The pool looked up by single-pool reports: the oracle pool, the busiest pool of the chain."""
+    return data.constants.oracle_pool or ""
+
+
+def _work(spark: SparkSession, job: str) -> str:
+    return new_work_dir(spark, job)
+
+
+# --- Swaps, blocks and decoding -----------------------------------------------------------------------------------
+
+def daily_tx_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps and distinct transactions per pool and UTC day."""
+    return metrics.daily_tx_metrics(ChainData(spark, root).swaps)
+
+
+def scan_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct log over the whole block range, address lower-cased."""
+    return decode.scan_logs(ChainData(spark, root).logs, 0, (1 << 63) - 1)
+
+
+def decode_pool_created(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return decode.decode_pool_created(data.logs, data.constants)
+
+
+def decode_pair_swaps(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return decode.decode_pair_swaps(data.logs, data.constants, data.pool_contracts).select(
+        "tx_hash", "log_index", "pool_address", "protocol", "input_token", "output_token")
+
+
+def curve_coin_lists(spark: SparkSession, root: str) -> DataFrame:
+    return decode.curve_coin_lists(ChainData(spark, root).table("pool_coins"))
+
+
+def decode_curve_swaps(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    lists = decode.curve_coin_lists(data.table("pool_coins"))
+    return decode.decode_curve_swaps(data.logs, data.constants, lists).select(
+        "tx_hash", "log_index", "pool_address", "protocol", "input_token", "output_token")
+
+
+def routed_swap_extraction(spark: SparkSession, root: str) -> DataFrame:
+    return _routed(ChainData(spark, root))
+
+
+def _routed(data: ChainData) -> DataFrame:
+    lists = decode.curve_coin_lists(data.table("pool_coins"))
+    return routing.routed_swaps(data.logs, data.constants, data.pool_contracts, lists)
+
+
+def first_block_of_day(spark: SparkSession, root: str) -> DataFrame:
+    return blk.first_block_of_day(ChainData(spark, root).blocks)
+
+
+def estimate_block_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return blk.estimate_block_ranges(ChainData(spark, root).blocks)
+
+
+def assign_block_days(spark: SparkSession, root: str) -> DataFrame:
+    """Swap-topic logs labelled with every fixed-width day range (first block of the day plus 7,200) holding them."""
+    data = ChainData(spark, root)
+    rows = decode.dedupe_logs(data.logs.where(decode.first_topic() == data.constants.topic("v3_swap"))
+                              .select("tx_hash", "log_index", "block_number"))
+    return blk.label_block_ranges(rows, blk.fixed_day_ranges(data.blocks)).select(
+        "tx_hash", "log_index", "block_number", "date")
+
+
+def stamp_batch_midpoint(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    stamped = blk.stamp_batch_midpoint(data.swaps.select("tx_hash", "log_index", "block_number"), data.blocks)
+    return stamped.select("tx_hash", "log_index", "block_number", "mid_block", "timestamp")
+
+
+def stamp_nearest_anchor(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    stamped = blk.stamp_nearest_anchor(data.swaps.select("tx_hash", "log_index", "block_number"), data.blocks)
+    return stamped.select("tx_hash", "log_index", "block_number", "anchor_block", "timestamp")
+
+
+def discover_stablecoin_pools(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    created = decode.decode_pool_created(data.logs, data.constants)
+    span = data.logs.agg(F.min("block_number").alias("_lo"), F.max("block_number").alias("_hi"))
+    bounded = created.crossJoin(F.broadcast(span))
+    return pools.discover_stablecoin_pools(bounded, data.constants, F.col("_lo"), F.col("_hi"))
+
+
+def stablecoin_swap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stablecoin swap partitions for every day of the data, written then read back as their union."""
+    return jobs.backfill_stablecoin_swaps(ChainData(spark, root), _work(spark, "stablecoin_swap_backfill"))
+
+
+def swap_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps of the 30 days before the head with batch-midpoint times, published as header CSV with a summary."""
+    return jobs.publish_swap_history(ChainData(spark, root), _work(spark, "swap_history_backfill")).table
+
+
+def swaps_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.swaps_per_day(jobs.stablecoin_swap_rows(ChainData(spark, root)))
+
+
+def coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    rows = jobs.stablecoin_swap_rows(data)
+    bounds = data.blocks.agg(F.min(utc_date(F.col("block_time"))).alias("_lo"),
+                             F.max(utc_date(F.col("block_time"))).alias("_hi"))
+    return reports.calendar_coverage(rows, F.col("_lo"), F.col("_hi"), bounds)
+
+
+def new_pool_first_week(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.first_week_of_new_pools(ChainData(spark, root))
+
+
+# --- Pools ----------------------------------------------------------------------------------------------------------
+
+def classify_pools(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return pools.classify_pools(data.pool_contracts, data.constants)
+
+
+def read_address_list(spark: SparkSession, root: str) -> DataFrame:
+    return text.read_address_list(ChainData(spark, root).table("address_lines"))
+
+
+def _classification(data: ChainData) -> DataFrame:
+    addresses = text.read_address_list(data.table("address_lines"))
+    return pools.classify_address_list(addresses, data.pool_contracts, data.tokens, data.constants)
+
+
+def pool_classification_run(spark: SparkSession, root: str) -> DataFrame:
+    """Classify the address list; the pool metadata CSV of resolved pools and the summary are written too."""
+    data = ChainData(spark, root)
+    out = _work(spark, "pool_classification_run")
+    staged = files.stage(_classification(data), f"{out}/staged")
+    files.write_csv(staged.where("resolved").select(
+        "pool_address", "token0", "token1", "token0_symbol", "token1_symbol", "pool_name", "fee_tier", "pool_type"),
+        f"{out}/pool_metadata")
+    pools.classification_summary(staged).write.parquet(f"{out}/summary")
+    return staged
+
+
+def classification_summary(spark: SparkSession, root: str) -> DataFrame:
+    return pools.classification_summary(_classification(ChainData(spark, root)))
+
+
+def new_pools(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return pools.new_pools(data.swaps, data.table("stored_pools")).select("pool_address", "date", "swap_count")
+
+
+def collection_summary(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return jobs.collection_summary(data, _latest_swap_date(data), data.table("stored_pools"))
+
+
+def daily_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Collect the latest swap day into new versions of the stored pool and metrics tables."""
+    data = ChainData(spark, root)
+    day = _latest_swap_date(data)
+    return jobs.collect_daily(data, day, data.table("stored_pools"), data.table("stored_daily_metrics"),
+                              _work(spark, "daily_collection")).table.select(*maintenance.METRIC_COLUMNS)
+
+
+def upsert_pool_dimension(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    merged = maintenance.upsert_pools(data.table("stored_pools").select(*maintenance.POOL_COLUMNS),
+                                      data.enriched_pools, _run_time(data))
+    out = _work(spark, "upsert_pool_dimension")
+    files.publish_version(merged, out, "pools")
+    return files.read_version(spark, out, "pools").select(*maintenance.POOL_COLUMNS)
+
+
+def upsert_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the computed pool-days into the stored metrics; only dates the new counts touch are rewritten."""
+    data = ChainData(spark, root)
+    stored = data.table("stored_daily_metrics")
+    incoming = data.daily_metrics
+    touched = maintenance.touched_partitions(stored, incoming)
+    merged = maintenance.upsert_daily_metrics(touched, incoming, _run_time(data))
+    untouched = stored.join(F.broadcast(incoming.select("date").distinct()), "date", "left_anti")
+    out = _work(spark, "upsert_daily_metrics")
+    files.publish_version(untouched.select(*maintenance.METRIC_COLUMNS).unionByName(merged), out, "daily_metrics")
+    return files.read_version(spark, out, "daily_metrics").select(*maintenance.METRIC_COLUMNS)
+
+
+def append_new_swaps(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.append_new_swaps(None, ChainData(spark, root).swaps)
+
+
+def swap_retention_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    stored = data.swaps.select("tx_hash", "log_index", "pool_address", "block_time")
+    out = _work(spark, "swap_retention_cleanup")
+    kept = files.stage(maintenance.expire_swaps(stored), f"{out}/swaps")
+    removed = stored.count() - kept.count()
+    spark.createDataFrame([(removed,)], "removed bigint").write.parquet(f"{out}/removed")
+    return kept
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return maintenance.constraint_violations(data.table("stored_pools"), data.table("stored_daily_metrics"))
+
+
+def pool_state_report(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return states.pool_state_report(data.table("pool_snapshots"), data.tokens, data.constants)
+
+
+def eth_price_usd(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return states.eth_price_usd(data.table("pool_snapshots"), data.tokens, data.constants)
+
+
+# --- Features and reports -------------------------------------------------------------------------------------------
+
+def pool_features_view(spark: SparkSession, root: str) -> DataFrame:
+    return ChainData(spark, root).features_view
+
+
+def calendar_training_view(spark: SparkSession, root: str) -> DataFrame:
+    return features.calendar_training_view(ChainData(spark, root).features_view)
+
+
+def latest_pool_features(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return features.latest_pool_features(data.daily_metrics, data.enriched_pools)
+
+
+def recent_pool_stats(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return features.recent_pool_stats(data.daily_metrics, _probe_pool(data))
+
+
+def pool_feature_vector(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    view = data.features_view.where(F.col("pool_address") == _probe_pool(data).lower())
+    latest = view.orderBy(F.col("date").desc()).limit(1)
+    return latest.select("pool_address", "tx_count", "unique_users", "tx_count_7d_avg", "tx_count_3d_avg",
+                         "tx_count_7d_std", "tx_count_cumulative", "days_since_start", "tx_growth_rate", "fee_tier",
+                         "pool_type")
+
+
+def pools_on_latest_date(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pools_on_latest_date(ChainData(spark, root).export)
+
+
+def pool_history(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return reports.pool_history(data.export, _probe_pool(data))
+
+
+def complete_pools(spark: SparkSession, root: str) -> DataFrame:
+    return reports.complete_pools(ChainData(spark, root).export)
+
+
+def top_pools_by_swaps(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return reports.top_pools_by_swaps(data.swaps, data.enriched_pools, k=5)
+
+
+def top_pools_trailing(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_pools_trailing(ChainData(spark, root).daily_metrics)
+
+
+def pool_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pool_gap_report(ChainData(spark, root).daily_metrics)
+
+
+def token_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return reports.token_daily_activity(data.daily_metrics, data.enriched_pools).select(
+        "token_address", "date", "symbol", "swaps", "pools")
+
+
+def daily_activity_by_pool_type(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    classified = pools.classify_pools(data.pool_contracts, data.constants)
+    return reports.daily_activity_by_pool_type(data.daily_metrics, classified)
+
+
+def router_protocol_mix(spark: SparkSession, root: str) -> DataFrame:
+    data = ChainData(spark, root)
+    return routing.router_protocol_mix(_routed(data), data.blocks)
+
+
+# --- Stablecoin datasets --------------------------------------------------------------------------------------------
+
+def _dense(data: ChainData) -> DataFrame:
+    return jobs.dense_stablecoin_table(jobs.stablecoin_swap_rows(data), data)
+
+
+def dense_stablecoin_features(spark: SparkSession, root: str) -> DataFrame:
+    """The gap-filled stablecoin feature table built from freshly written daily swap files, also written as CSV."""
+    data = ChainData(spark, root)
+    out = _work(spark, "dense_stablecoin_features")
+    daily = jobs.backfill_stablecoin_swaps(data, out)
+    staged = files.stage(jobs.dense_stablecoin_table(daily, data), f"{out}/features")
+    files.write_csv(staged.select(*files.FEATURE_CSV_COLUMNS), f"{out}/features_csv")
+    return staged
+
+
+def pair_family_labels(spark: SparkSession, root: str) -> DataFrame:
+    names = _dense(ChainData(spark, root)).select("pool_name").distinct()
+    return names.select("pool_name", labels.pair_family(F.col("pool_name"), curated=False).alias("dense_pair_type"),
+                        labels.pair_family(F.col("pool_name"), curated=True).alias("curated_pair_type"))
+
+
+def stablecoin_training_sets(spark: SparkSession, root: str) -> DataFrame:
+    sets = jobs.curated_sets(_dense(ChainData(spark, root)))
+    return jobs.publish_training_sets(sets, _work(spark, "stablecoin_training_sets")).table.select(
+        "pool_address", "date", "pool_name", "tx_count", "stablecoin_pair_type", "activity_level", "pool_maturity",
+        "volatility_level", "split")
+
+
+def adaptive_training_sets(spark: SparkSession, root: str) -> DataFrame:
+    rows = _dense(ChainData(spark, root)).select("pool_address", "date", "tx_count")
+    out = _work(spark, "adaptive_training_sets")
+    staged = files.stage(splits.adaptive_split(rows), f"{out}/staged")
+    for part in ("train", "test"):
+        files.write_csv(staged.where(F.col("split") == part).drop("split"), f"{out}/{part}")
+    files.write_csv(staged.drop("split"), f"{out}/full")
+    reports.dataset_summary(staged, "split").write.parquet(f"{out}/summary")
+    return staged.select("pool_address", "date", "tx_count", "split")
+
+
+def value_distribution(spark: SparkSession, root: str) -> DataFrame:
+    sets = jobs.curated_sets(_dense(ChainData(spark, root)))
+    return reports.value_distribution(sets, jobs.CURATED_LABELS)
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    sets = jobs.curated_sets(_dense(ChainData(spark, root)))
+    return reports.dataset_summary(sets, "split")
+
+
+def stablecoin_family_activity(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.stablecoin_family_activity(_dense(ChainData(spark, root)))
+
+
+# --- Routed swaps and token graphs ----------------------------------------------------------------------------------
+
+def _routed_lines(data: ChainData) -> DataFrame:
+    return graph.read_routed_swaps(data.table("routed_lines"))
+
+
+def read_routed_swaps(spark: SparkSession, root: str) -> DataFrame:
+    return _routed_lines(ChainData(spark, root))
+
+
+def trailing_windows(spark: SparkSession, root: str) -> DataFrame:
+    return graph.trailing_windows(_routed_lines(ChainData(spark, root))).select(
+        "timeframe", "source", "line_no", "tx_hash", "pool_address", "input_token", "output_token", "block_number",
+        "protocol")
+
+
+def token_graph(spark: SparkSession, root: str) -> DataFrame:
+    return graph.token_graph(_routed(ChainData(spark, root)), min_txns=10)
+
+
+def rolling_token_graphs(spark: SparkSession, root: str) -> DataFrame:
+    """Graphs of the five trailing windows of the stored routed swaps; one file per window and daily snapshots."""
+    data = ChainData(spark, root)
+    routed = _routed_lines(data)
+    as_of = _run_time(data)
+    return jobs.publish_rolling_graphs(routed, _work(spark, "rolling_token_graphs"), as_of).table
+
+
+def sliding_window_replay(spark: SparkSession, root: str) -> DataFrame:
+    state = graph.replay_sliding_window(_routed(ChainData(spark, root)))
+    return state.select("tx_hash", "log_index", "pool_address", "input_token", "output_token", "block_number",
+                        "protocol")
