@@ -1,16 +1,18 @@
 -- Export-dialect windows per pool-day: trailing means, population deviation, counters, growth, forward targets.
-WITH v3 AS (
-  SELECT lower(value) AS topic FROM chain_constants WHERE list_name = 'topic' AND label = 'v3_swap'
-), swaps AS (
+WITH consts AS (
+  SELECT lower(trim(list_name)) AS list_name, lower(trim(value)) AS value, label FROM chain_constants
+),
+swaps AS (
   SELECT DISTINCT tx_hash, log_index, block_number, lower(address) AS pool_address,
          '0x' || lower(right(topics[2], 40)) AS sender, '0x' || lower(right(topics[3], 40)) AS recipient
   FROM logs
-  WHERE lower(topics[1]) = (SELECT topic FROM v3) AND len(topics) = 3
+  WHERE lower(topics[1]) = (SELECT value FROM consts WHERE list_name = 'topic' AND label = 'v3_swap') AND len(topics) = 3
     AND regexp_full_match(data, '0x[0-9a-fA-F]{320}')
 ), timed AS (
-  SELECT s.*, DATE '1970-01-01' + CAST(floor(epoch_us(b.block_time) / 86400000000) AS INTEGER) AS date
+  SELECT s.*, b.block_time, DATE '1970-01-01' + CAST(floor(epoch_us(b.block_time) / 86400000000) AS INTEGER) AS date
   FROM swaps s ASOF LEFT JOIN blocks b ON s.block_number >= b.block_number
-), addrs AS (
+),
+addrs AS (
   SELECT pool_address, date, sender AS addr FROM timed
   UNION ALL
   SELECT pool_address, date, recipient AS addr FROM timed
@@ -19,14 +21,13 @@ WITH v3 AS (
   FROM (SELECT pool_address, date, count(*) AS tx_count FROM timed GROUP BY pool_address, date) t
   JOIN (SELECT pool_address, date, count(DISTINCT addr) AS unique_users FROM addrs GROUP BY pool_address, date) u
     USING (pool_address, date)
-), rolled AS (
+),
+rolled AS (
   SELECT pool_address, date, tx_count, unique_users,
          avg(tx_count) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS tx_count_3d_avg,
          avg(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS tx_count_7d_avg,
          CASE WHEN count(*) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) < 7 THEN 0.0
-              ELSE sqrt((7 * sum(tx_count * tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-                         - pow(sum(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW), 2)) / 49.0) END
-           AS tx_count_7d_std,
+              ELSE sqrt((count(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) * sum(tx_count * tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) - sum(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) * sum(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)) / CAST(count(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) * count(tx_count) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE)) END AS tx_count_7d_std,
          sum(tx_count) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tx_count_cumulative,
          CAST(date - min(date) OVER (PARTITION BY pool_address) AS INTEGER) AS days_since_start,
          CAST(row_number() OVER w AS INTEGER) AS day_number,
