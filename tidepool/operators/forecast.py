@@ -125,17 +125,15 @@ class GrowthModel:
             scored = scored.withColumn(out, F.col(out) + F.lit(self.learning_rate) * F.col(f"_t{i}")).drop(f"_t{i}")
         return scored.drop("features")
 
-    def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+    def save(self, spark: SparkSession, path: str) -> None:
         meta = {"horizon": self.horizon, "max_lag": self.max_lag, "base": self.base,
                 "learning_rate": self.learning_rate, "rounds": self.rounds, "history": self.history}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.json(f"{path}/meta")
         for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/tree_{i:04d}")
+            tree.write().save(f"{path}/tree_{i:04d}")
 
     @classmethod
-    def load(cls, path: str) -> GrowthModel:
-        spark = SparkSession.getActiveSession()
+    def load(cls, spark: SparkSession, path: str) -> GrowthModel:
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
         trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i:04d}") for i in range(meta["rounds"])]
         return cls(meta["horizon"], meta["max_lag"], meta["base"], meta["learning_rate"], trees, meta["history"])

@@ -115,11 +115,11 @@ def publish_training_sets(sets: DataFrame, out: str) -> Published:
     return Published(staged, {"full": f"{out}/full", "train": f"{out}/train", "test": f"{out}/test"})
 
 
-def collection_summary(data: ChainData, day, stored_pools: DataFrame) -> DataFrame:
+def collection_summary(data: ChainData, day, stored_pools: DataFrame, day_swaps: DataFrame | None = None) -> DataFrame:
     """One row for a collection run of ``day``: swaps, active/new/saved/skipped pools, mean, block range."""
     spark = data.spark
     d = F.lit(day).cast("date")
-    swaps = data.swaps.where(F.col("date") == d)
+    swaps = day_swaps if day_swaps is not None else data.swaps.where(F.col("date") == d)
     active = swaps.select("pool_address").distinct()
     stored = stored_pools.select("pool_address").distinct()
     resolved = pools.enrich_pools(swaps.select("pool_address"), data.pool_contracts, data.tokens,
@@ -146,12 +146,14 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
                   as_of=None) -> Published:
     """One day's collection: upsert new and refreshed pools, upsert the day's metrics of known pools, summarise.
 
-    Writes the new pool dimension and the new metrics table as fresh versions under ``out``, then the summary.
-    Rerunning a day replaces its counts with the same values, so the result does not change.
+    The day's swaps are decoded once and staged; the new pool dimension and the new metrics table are written as
+    fresh versions under ``out``, then the summary. Rerunning a day replaces its counts with the same values, so the
+    result does not change.
     """
     d = F.lit(day).cast("date")
     now = as_of if as_of is not None else f"{day} 23:59:59"
-    day_swaps = data.swaps.where(F.col("date") == d)
+    day_swaps = files.stage(data.swaps.where(F.col("date") == d).select("pool_address", "date", "sender", "recipient",
+                                                                        "block_number"), f"{out}/day_swaps")
     incoming_pools = pools.enrich_pools(day_swaps.select("pool_address"), data.pool_contracts, data.tokens,
                                         data.constants)
     dimension = maintenance.upsert_pools(stored_pools.select(*maintenance.POOL_COLUMNS), incoming_pools, now)
@@ -161,8 +163,7 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
                                                           "left_semi")
     table = maintenance.upsert_daily_metrics(stored_metrics, incoming, now)
     files.publish_version(table, out, "daily_metrics")
-    summary = collection_summary(data, day, stored_pools)
-    summary.write.parquet(f"{out}/summary")
+    collection_summary(data, day, stored_pools, day_swaps).write.parquet(f"{out}/summary")
     return Published(files.read_version(data.spark, out, "daily_metrics"),
                      {"pools": f"{out}/pools", "daily_metrics": f"{out}/daily_metrics", "summary": f"{out}/summary"})
 
@@ -201,8 +202,9 @@ def publish_rolling_graphs(routed: DataFrame, out: str, as_of) -> Published:
     """One graph file per timeframe, and dated snapshots of the 1D window and its graph."""
     staged = files.stage(graph.rolling_token_graphs(routed), f"{out}/staged")
     for name, _ in graph.TIMEFRAMES:
-        files.write_csv(staged.where(F.col("timeframe") == name).drop("timeframe"), f"{out}/graph_{name}",
-                        mode="overwrite")
+        path = f"{out}/graph_{name}/{files.new_run_id()}"
+        files.write_csv(staged.where(F.col("timeframe") == name).drop("timeframe"), path)
+        files.record_version(routed.sparkSession, out, f"graph_{name}", "table", path)
     window_1d = graph.trailing_windows(routed).where(F.col("timeframe") == "1D").drop("timeframe")
     files.publish_snapshot(window_1d.select(*graph.ROUTED_COLUMNS[2:]), out, "window_1D", as_of)
     files.publish_snapshot(staged.where(F.col("timeframe") == "1D").drop("timeframe"), out, "graph_1D", as_of)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tidepool.functions import labels
 from tidepool.functions.dates import utc_date
 from tidepool.operators import blocks as blk
-from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, routing, splits, states
-from tidepool.plans import jobs
+from tidepool.operators import (decode, features, forecast, graph, maintenance, metrics, pools, reports, routing, splits,
+                                states)
+from tidepool.plans import jobs, models
 from tidepool.plans.context import ChainData
 from tidepool.session import new_work_dir
 from tidepool.sources import files, text
@@ -437,3 +438,38 @@ def sliding_window_replay(spark: SparkSession, root: str) -> DataFrame:
     state = graph.replay_sliding_window(_routed(ChainData(spark, root)))
     return state.select("tx_hash", "log_index", "pool_address", "input_token", "output_token", "block_number",
                         "protocol")
+
+
+# --- Growth model ---------------------------------------------------------------------------------------------------
+
+def pool_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.pool_dictionary(ChainData(spark, root).export)
+
+
+def model_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    export = ChainData(spark, root).export
+    return forecast.model_feature_matrix(export, forecast.pool_dictionary(export), max_lag=7)
+
+
+def growth_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Train the horizon-1, lag-7 model, store it with its dictionary, and return each labelled row's prediction."""
+    result = models.train_and_store(ChainData(spark, root), models.model_store(spark, root), horizon=1, max_lag=7)
+    return result.scored.select("pool_address", "date", "is_validation", "target", "prediction")
+
+
+def top_pool_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Score the complete pools on the latest date with the stored horizon-1 model (trained first when absent)."""
+    data = ChainData(spark, root)
+    store = models.model_store(spark, root)
+    if not models.has_model(spark, store, 1, 7):
+        models.train_and_store(data, store, horizon=1, max_lag=7)
+    return models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=10)
+
+
+def growth_model_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
+    return models.holdout_evaluation(ChainData(spark, root), models.model_store(spark, root), horizons=(1, 3, 7))
+
+
+def growth_model_grid(spark: SparkSession, root: str) -> DataFrame:
+    return models.train_grid(ChainData(spark, root), models.model_store(spark, root), horizons=(1, 3, 7),
+                             lags=(3, 7, 14))

@@ -7,7 +7,6 @@ table versions are new folders and a small pointer names the current one.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -84,17 +83,50 @@ def write_daily_partitions(df: DataFrame, path: str, skip_existing: bool = True)
     return spark.read.parquet(path)
 
 
+def new_run_id() -> str:
+    """Sortable, unique name of one publication: UTC time to the microsecond plus a random suffix."""
+    return f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def record_version(spark: SparkSession, root: str, name: str, kind: str, path: str, day: str | None = None) -> None:
+    """Append one row to the table's version log; the log is append-only, so no earlier file is ever replaced."""
+    row = [(kind, day, path, new_run_id())]
+    spark.createDataFrame(row, "kind string, day string, path string, run string").write.mode("append").parquet(
+        f"{root}/{name}/_versions")
+
+
+def latest_path(spark: SparkSession, root: str, name: str, kind: str = "table") -> str:
+    """Path of the newest publication of ``kind`` in the table's version log."""
+    log = spark.read.parquet(f"{root}/{name}/_versions").where(F.col("kind") == kind)
+    found = log.agg(F.max_by("path", "run")).first()[0]
+    if found is None:
+        raise FileNotFoundError(f"nothing of kind {kind!r} published for {name} under {root}")
+    return found
+
+
+def has_version(spark: SparkSession, root: str, name: str, kind: str = "table") -> bool:
+    try:
+        latest_path(spark, root, name, kind)
+        return True
+    except (AnalysisException, FileNotFoundError):
+        return False
+
+
 def publish_snapshot(df: DataFrame, root: str, name: str, as_of) -> tuple[str, str]:
-    """A dated copy ``{name}_{YYYY-MM-DD}`` and a ``{name}_latest`` copy, both header CSV.
+    """A dated copy and a latest copy of ``df`` as header CSV, each in a new folder recorded in the version log.
 
-    The dated copy is written from ``df``; the latest copy is written from the dated files, so the plan runs once.
+    The dated copy is written from ``df``; the latest copy from the dated files, so the plan runs once.
     """
-    day = as_of.isoformat() if isinstance(as_of, (dt.date, dt.datetime)) else str(as_of)
-    dated = f"{root}/{name}_{day[:10]}"
-    latest = f"{root}/{name}_latest"
-    write_csv(df, dated, mode="overwrite")
-    copy = df.sparkSession.read.option("header", True).schema(_string_schema(df.columns)).csv(dated)
-    write_csv(copy, latest, mode="overwrite")
+    spark = df.sparkSession
+    day = (as_of.isoformat() if isinstance(as_of, (dt.date, dt.datetime)) else str(as_of))[:10]
+    run = new_run_id()
+    dated = f"{root}/{name}/dated/{day}/{run}"
+    latest = f"{root}/{name}/latest/{run}"
+    write_csv(df, dated)
+    copy = spark.read.option("header", True).schema(_string_schema(df.columns)).csv(dated)
+    write_csv(copy, latest)
+    record_version(spark, root, name, "dated", dated, day)
+    record_version(spark, root, name, "latest", latest, day)
     return dated, latest
 
 
@@ -109,19 +141,16 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish_version(df: DataFrame, root: str, name: str) -> str:
-    """Write a new version of table ``name`` under ``root`` and then point ``{root}/{name}/current`` at it."""
-    version = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-    target = f"{root}/{name}/versions/{version}"
+    """Write a new version of table ``name`` under ``root`` and then record it as current in the version log."""
+    target = f"{root}/{name}/versions/{new_run_id()}"
     df.write.mode("errorifexists").parquet(target)
-    pointer = df.sparkSession.createDataFrame([(json.dumps({"version": version}),)], "value string")
-    pointer.coalesce(1).write.mode("overwrite").text(f"{root}/{name}/current")
+    record_version(df.sparkSession, root, name, "table", target)
     return target
 
 
 def read_version(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current version of a table written by :func:`publish_version`."""
-    version = json.loads(spark.read.text(f"{root}/{name}/current").first()["value"])["version"]
-    return spark.read.parquet(f"{root}/{name}/versions/{version}")
+    return spark.read.parquet(latest_path(spark, root, name, "table"))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
