@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tidepool.functions import labels
 from tidepool.functions.dates import utc_date
 from tidepool.operators import blocks as blk
-from tidepool.operators import (decode, features, forecast, graph, maintenance, metrics, pools, reports, routing, splits,
+from tidepool.operators import (approx, decode, features, forecast, graph, maintenance, metrics, pools, reports, routing, splits,
                                 states)
 from tidepool.plans import jobs, models
 from tidepool.plans.context import ChainData
 from tidepool.session import new_work_dir
-from tidepool.sources import files, text
+from tidepool.sources import files, jdbc, text
 
 
 def decode_swap_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -473,3 +473,41 @@ def growth_model_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
 def growth_model_grid(spark: SparkSession, root: str) -> DataFrame:
     return models.train_grid(ChainData(spark, root), models.model_store(spark, root), horizons=(1, 3, 7),
                              lags=(3, 7, 14))
+
+
+# --- Approximate counts ---------------------------------------------------------------------------------------------
+
+def approx_daily_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_users(ChainData(spark, root).swaps)
+
+
+def approx_activity_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_activity_quantiles(ChainData(spark, root).daily_metrics)
+
+
+def approx_window_traders(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_window_traders(ChainData(spark, root).swaps)
+
+
+# --- Relational database --------------------------------------------------------------------------------------------
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored pools and daily metrics to a relational database and read the metrics back in parallel.
+
+    The database is an in-memory Derby instance inside the Spark driver's JVM, so only that process sees it; a
+    deployment passes its own JDBC URL to :mod:`tidepool.sources.jdbc`.
+    """
+    data = ChainData(spark, root)
+    url = f"jdbc:derby:memory:tidepool_{new_work_dir(spark, 'db').rsplit('/', 1)[-1]};create=true"
+    props = {"driver": DERBY_DRIVER}
+    pools_table = data.table("stored_pools")
+    metrics_table = data.table("stored_daily_metrics")
+    jdbc.write_jdbc_table(pools_table, url, "POOLS", props, mode="overwrite")
+    jdbc.write_jdbc_table(metrics_table, url, "DAILY_METRICS", props, mode="overwrite")
+    bounds = metrics_table.agg(F.min("date"), F.max("date")).first()
+    back = jdbc.read_jdbc_table(spark, url, "DAILY_METRICS", props, "date", bounds[0], bounds[1], 4)
+    out = _work(spark, "metrics_database_sync")
+    return files.stage(back, f"{out}/daily_metrics")
