@@ -30,6 +30,15 @@ def dedupe_logs(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["tx_hash", "log_index"])
 
 
+def dedupe_by_block(df: DataFrame) -> DataFrame:
+    """One row per log, shuffled by ``block_number`` so the block-time join that follows reuses the partitioning.
+
+    Copies of a log share its block, so hashing on the block keeps them together; a block holds a bounded number of
+    logs, so no partition is hot. The deduplication and the later equi-join on the block then cost one shuffle.
+    """
+    return df.repartition(F.col("block_number")).dropDuplicates(["block_number", "tx_hash", "log_index"])
+
+
 def scan_logs(logs: DataFrame, from_block: int, to_block: int, topics=None, addresses=None) -> DataFrame:
     """Logs of an inclusive block range, optionally of given first topics and emitters (compared lower-cased)."""
     out = logs.where(F.col("block_number").between(from_block, to_block))
@@ -50,7 +59,7 @@ def decode_swaps(logs: DataFrame, constants: ChainConstants) -> DataFrame:
     """
     candidates = logs.where(first_topic() == constants.topic("v3_swap"))
     valid = candidates.where((F.size("topics") == 3) & hx.has_words(F.col("data"), 5))
-    narrow = dedupe_logs(valid.select(
+    narrow = dedupe_by_block(valid.select(
         "block_number", "log_index", "tx_hash",
         F.lower("address").alias("pool_address"),
         hx.topic_address(F.col("topics")[1]).alias("sender"),

@@ -148,7 +148,7 @@ def replay_sliding_window(routed: DataFrame, length: int = 7200, step: int = 300
         survives = j_lo > j_hi
     else:
         raise ValueError(f"unknown eviction {eviction!r}")
-    rows = rows.where(survives)
+    # A later append of any row of the same transaction removes this one, even if that row is evicted afterwards.
     latest = rows.groupBy("tx_hash").agg(F.max("_k_last").alias("_tx_last"))
-    rows = rows.join(latest, "tx_hash").where(F.col("_k_last") == F.col("_tx_last"))
+    rows = rows.where(survives).join(latest, "tx_hash").where(F.col("_k_last") == F.col("_tx_last"))
     return rows.drop("_lo_block", "_hi_block", "_K", "_k_last", "_tx_last")

@@ -3,6 +3,9 @@
 Split sizes are exact (``floor(0.8 n)`` rows, ``floor(0.8 d)`` dates, ``ceil(0.1 n)`` rows). Row-count cut-offs are
 found with :func:`tidepool.operators.ordering.before_position`, which orders only one bucket of rows; date cut-offs
 rank the distinct dates, a table of one row per date.
+
+The splits read their input several times (counts, the cut-off bucket, the rows themselves); jobs pass a staged
+(written) table so the input is computed once.
 """
 
 from __future__ import annotations

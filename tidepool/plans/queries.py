@@ -382,8 +382,8 @@ def stablecoin_training_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adaptive_training_sets(spark: SparkSession, root: str) -> DataFrame:
-    rows = _dense(ChainData(spark, root)).select("pool_address", "date", "tx_count")
     out = _work(spark, "adaptive_training_sets")
+    rows = files.stage(_dense(ChainData(spark, root)).select("pool_address", "date", "tx_count"), f"{out}/rows")
     staged = files.stage(splits.adaptive_split(rows), f"{out}/staged")
     for part in ("train", "test"):
         files.write_csv(staged.where(F.col("split") == part).drop("split"), f"{out}/{part}")
