@@ -13,21 +13,14 @@ from pyspark.sql import functions as F
 from tidepool.functions.dates import day_sequence
 
 
-def participants(swaps: DataFrame, keys: list[str]) -> DataFrame:
-    """Senders and recipients as rows ``(*keys, _addr, _first)``; ``_first`` marks one row per swap.
+def daily_pool_metrics(swaps: DataFrame) -> DataFrame:
+    """Per ``(pool_address, date)``: swaps, and distinct addresses among senders and recipients taken together.
 
-    A union of two projections rather than an explode: the shuffle under ``swaps`` is reused by both branches.
+    Each swap becomes two rows (sender at position 0, recipient at 1) in one pass over the swaps.
     """
-    senders = swaps.select(*keys, F.col("sender").alias("_addr"), F.lit(True).alias("_first"))
-    recipients = swaps.select(*keys, F.col("recipient").alias("_addr"), F.lit(False).alias("_first"))
-    return senders.unionByName(recipients)
-
-
-def daily_pool_metrics(swaps: DataFrame) -> DataFrame:
-    """Per ``(pool_address, date)``: swaps, and distinct addresses among senders and recipients taken together."""
-    parts = participants(swaps, ["pool_address", "date"])
+    parts = swaps.select("pool_address", "date", F.posexplode(F.array("sender", "recipient")).alias("_pos", "_addr"))
     return parts.groupBy("pool_address", "date").agg(
-        F.count_if(F.col("_first")).cast("bigint").alias("tx_count"),
+        F.count_if(F.col("_pos") == 0).cast("bigint").alias("tx_count"),
         F.count_distinct("_addr").cast("bigint").alias("unique_users"))
 
 

@@ -28,11 +28,17 @@ def routed_swaps(logs: DataFrame, constants: ChainConstants, pool_contracts: Dat
                  direction: str = "trade") -> DataFrame:
     """Uniswap V2/V3 and Curve swaps of routed transactions, labelled by protocol; V4 swaps give no row.
 
+    One filtered scan of the logs feeds the router hashes and both decoders: the relevant rows (swap topics and
+    router logs) are selected once, and the three branches read that same subplan, so Spark reuses its exchange.
     Pool id, sender and fee stay empty strings, as the stored window files have them.
     """
-    routed = routed_transactions(logs, constants)
-    pair = decode.decode_pair_swaps(logs, constants, pool_contracts, direction)
-    curve = decode.decode_curve_swaps(logs, constants, coin_lists)
+    topics = [constants.topic(t) for t in ("v3_swap", "v2_swap", "curve_exchange")]
+    relevant = decode.dedupe_logs(
+        logs.where(decode.first_topic().isin(*topics) | F.lower("address").isin(*constants.routers)).select(
+            "block_number", "log_index", "tx_hash", "address", "topics", "data"))
+    routed = routed_transactions(relevant, constants)
+    pair = decode.decode_pair_swaps(relevant, constants, pool_contracts, direction)
+    curve = decode.decode_curve_swaps(relevant, constants, coin_lists)
     hops = pair.unionByName(curve).join(routed, "tx_hash", "left_semi")
     return hops.select("tx_hash", "log_index", "pool_address", "input_token", "output_token", "block_number",
                        "protocol", F.lit("").alias("pool_id"), F.lit("").alias("sender"), F.lit("").alias("fee"))

@@ -61,7 +61,9 @@ class ChainData:
 
     @cached_property
     def enriched_pools(self) -> DataFrame:
-        return pools.enrich_pools(self.swaps.select("pool_address"), self.pool_contracts, self.tokens, self.constants)
+        # Active pools come from the daily metrics (every swap has a day), so the export plan decodes the logs once.
+        return pools.enrich_pools(self.daily_metrics.select("pool_address"), self.pool_contracts, self.tokens,
+                                  self.constants)
 
     @cached_property
     def export(self) -> DataFrame:
