@@ -168,20 +168,17 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="grad", predictionCol="_step",
                                      maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed).fit(train)
         trees.append(tree)
-        previous = state
         state = tree.transform(state).withColumn("pred", F.col("pred") + F.lit(learning_rate) * F.col("_step"))
         state = state.drop("_step")
-        # Reliable checkpoints every few rounds bound the lineage a lost executor replays; in between the current
-        # predictions are kept in executor memory (spilling to disk) for the next round's fit.
-        state = state.checkpoint() if r % checkpoint_every == 0 else state.persist()
+        # A reliable checkpoint every few rounds bounds the lineage that each round and a lost executor replay.
+        if r % checkpoint_every == 0:
+            state = state.checkpoint()
         loss = val_loss(state)
-        previous.unpersist()
         history.append(loss)
         if loss < best - 1e-12:
             best, best_rounds = loss, r
         elif r - best_rounds >= patience:
             break
-    state.unpersist()
     if best_rounds == 0:
         best_rounds = 1
     model.trees = trees[:best_rounds]

@@ -48,8 +48,10 @@ def pool_feature_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_export(spark: SparkSession, root: str) -> DataFrame:
-    """The flagship 25-column export table of resolved pool-days."""
-    return ChainData(spark, root).export
+    """The flagship 25-column export table of resolved pool-days, published as dated and latest header CSV (newest
+    first) with a seeded 80/20 train/test split; returns the full table as staged."""
+    data = ChainData(spark, root)
+    return jobs.publish_feature_export(data, _work(spark, "feature_export")).table.select(*features.EXPORT_COLUMNS)
 
 
 # --- Parameters the registered queries use when a job takes one -------------------------------------------------
