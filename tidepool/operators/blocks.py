@@ -168,5 +168,30 @@ def stamp_nearest_anchor(swaps: DataFrame, blocks: DataFrame) -> DataFrame:
     return with_block_time(rows, blocks, "anchor_block", "timestamp")
 
 
-def utc_day_of(ts: Column) -> Column:
-    return utc_date(ts)
+def day_ranges(blocks: DataFrame, mode: str = "fixed", **kwargs) -> DataFrame:
+    """Day block ranges ``(date, start_block, end_block)``: ``fixed`` width from each day's first block, or
+    ``estimated`` from the head with 12-second blocks."""
+    if mode == "fixed":
+        return fixed_day_ranges(blocks, **kwargs)
+    if mode == "estimated":
+        return estimate_block_ranges(blocks, **kwargs)
+    raise ValueError(f"unknown mode {mode!r}")
+
+
+def collection_calendar(spark, start, end, mode: str = "daily", dates=None) -> DataFrame:
+    """Dates a backfill collects: every day of ``[start, end]``, one whole ``month`` (the month of ``start``),
+    the 1st and 15th of each month (``semimonthly``), or an explicit ``list`` of dates."""
+    one = spark.range(1)
+    if mode == "list":
+        return spark.createDataFrame([(d,) for d in dates or []], "d string").select(
+            F.col("d").cast("date").alias("date")).distinct()
+    lo = F.lit(start).cast("date")
+    hi = F.last_day(lo) if mode == "month" else F.lit(end).cast("date")
+    if mode == "month":
+        lo = F.trunc(lo, "month")
+    days = one.select(F.explode(day_sequence(lo, hi)).alias("date"))
+    if mode == "semimonthly":
+        days = days.where(F.dayofmonth("date").isin(1, 15))
+    elif mode not in ("daily", "month"):
+        raise ValueError(f"unknown mode {mode!r}")
+    return days

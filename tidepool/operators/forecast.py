@@ -82,6 +82,11 @@ def horizon_target(matrix: DataFrame, horizon: int = 1) -> DataFrame:
     return out.where(F.col("target").isNotNull())
 
 
+def growth_percent(log_growth):
+    """A predicted log growth as a percentage change, ``(exp(r) - 1) * 100``, to two places."""
+    return F.round(F.expm1(log_growth) * F.lit(100.0), 2)
+
+
 def huber(residual):
     a = F.abs(residual)
     return F.when(a <= HUBER_DELTA, F.lit(0.5) * residual * residual).otherwise(

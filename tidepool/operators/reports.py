@@ -173,3 +173,11 @@ def top_pairs_by_volume(df: DataFrame, k: int = 5) -> DataFrame:
                                       F.sum("tx_count").cast("bigint").alias("total_tx_count"))
     order = [F.col("total_tx_count").desc(), F.col("pool_name")]
     return _ranked(per.orderBy(*order).limit(k), order)
+
+
+def distinct_token_pairs(df: DataFrame) -> DataFrame:
+    """Distinct unordered symbol pairs of the pool names that contain ``/``, with how many rows carry each."""
+    named = df.where(F.col("pool_name").contains("/"))
+    pair = F.array_sort(F.split(F.col("pool_name"), "/", -1))
+    return named.groupBy(F.array_join(pair, "/").alias("token_pair")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct("pool_address").cast("bigint").alias("pools"))

@@ -364,7 +364,8 @@ def dense_stablecoin_features(spark: SparkSession, root: str) -> DataFrame:
     """The gap-filled stablecoin feature table built from freshly written daily swap files, also written as CSV."""
     data = ChainData(spark, root)
     out = _work(spark, "dense_stablecoin_features")
-    daily = jobs.backfill_stablecoin_swaps(data, out)
+    jobs.backfill_stablecoin_swaps(data, out)
+    daily = files.read_daily_swaps(spark, f"{out}/daily_swaps")
     staged = files.stage(jobs.dense_stablecoin_table(daily, data), f"{out}/features")
     files.write_csv(staged.select(*files.FEATURE_CSV_COLUMNS), f"{out}/features_csv")
     return staged
@@ -404,6 +405,11 @@ def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.dataset_summary(sets, "split")
 
 
+def distinct_token_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct unordered symbol pairs of the stablecoin feature table, with rows and pools per pair."""
+    return reports.distinct_token_pairs(_dense(ChainData(spark, root)))
+
+
 def stablecoin_family_activity(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stablecoin_family_activity(_dense(ChainData(spark, root)))
 

@@ -159,3 +159,43 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     indexed = lines.withColumn("_id", F.monotonically_increasing_id())
     return indexed.select("source", (F.row_number().over(Window.partitionBy("source").orderBy("_id")) - 1)
                           .cast("bigint").alias("line_no"), "line")
+
+
+DAILY_SWAP_SCHEMA = T.StructType([
+    T.StructField("block_number", T.LongType()), T.StructField("log_index", T.IntegerType()),
+    T.StructField("tx_hash", T.StringType()), T.StructField("pool_address", T.StringType()),
+    T.StructField("date", T.DateType()),
+])
+
+
+def read_daily_swaps(spark: SparkSession, path: str, start=None, end=None, fmt: str = "parquet") -> DataFrame:
+    """The union of the daily swap files of ``[start, end]``; unreadable files are skipped, not fatal.
+
+    Parquet folders are partitioned by ``date``, so the date range prunes whole days before any file is opened.
+    Header CSV files (one per day) are read with a fixed schema and their date taken from the ``date`` column.
+    """
+    reader = spark.read.option("ignoreCorruptFiles", True)
+    if fmt == "csv":
+        df = (reader.option("header", True).option("mode", "DROPMALFORMED")
+              .schema(DAILY_SWAP_SCHEMA).csv(path))
+    else:
+        df = reader.parquet(path)
+    if start is not None:
+        df = df.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.where(F.col("date") <= F.lit(end).cast("date"))
+    return df.select(*[f.name for f in DAILY_SWAP_SCHEMA.fields])
+
+
+def read_address_file(spark: SparkSession, path: str) -> DataFrame:
+    """A text file of pool addresses, one per line, as the normalised distinct ``pool_address`` list."""
+    from tidepool.sources.text import read_address_list
+
+    return read_address_list(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
+def read_routed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored routed-swap window files parsed into typed rows (nine- and five-field lines)."""
+    from tidepool.operators.graph import read_routed_swaps
+
+    return read_routed_swaps(read_text_lines(spark, path))
