@@ -75,3 +75,21 @@ def test_replay_equals_simulation(spark):
                                    (5000, 700, "full"), (3000, 200, "full")):
         got = sorted(tuple(r) for r in graph.replay_sliding_window(df, length, step, eviction).collect())
         assert got == simulate(rows, length, step, eviction), (length, step, eviction)
+
+
+def test_exact_median_matches_statistics(spark):
+    import statistics
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tidepool.operators.reports import exact_median
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.integers(0, 50), min_size=1, max_size=40))
+    def check(values):
+        df = spark.createDataFrame([("g", v) for v in values], "k string, v bigint")
+        got = exact_median(df, ["k"], "v", "m").first().m
+        assert got == statistics.median(values)
+
+    check()

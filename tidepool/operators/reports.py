@@ -131,20 +131,38 @@ def value_distribution(df: DataFrame, labels: dict[str, tuple[str, ...]]) -> Dat
                       F.when(F.col("_n") > 0, F.lit(100.0) * rows / F.col("_n")).alias("percentage"))
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Exact median of an integer column per group, from a histogram of its values.
+
+    The histogram (one row per group and distinct value) is a partial aggregate, so no task holds a group's values;
+    running counts over it locate the two middle positions, whose values are averaged.
+    """
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    hist = hist.select(*keys, value, F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+                       F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"))
+    lower = F.floor((F.col("_total") + 1) / 2)
+    upper = F.floor(F.col("_total") / 2) + 1
+    picks = hist.groupBy(*keys).agg(
+        F.min(F.when(F.col("_cum") >= lower, F.col(value))).alias("_lo"),
+        F.min(F.when(F.col("_cum") >= upper, F.col(value))).alias("_hi"))
+    return picks.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(out))
+
+
 def dataset_summary(df: DataFrame, by: str | None = "split") -> DataFrame:
     """Rows, pools, days, date range, mean and median count: whole table as ``all``, and per ``by`` value."""
-    def summary(frame: DataFrame, keys: list[Column]) -> DataFrame:
-        return frame.groupBy(*keys).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows"),
-            F.count_distinct("pool_address").cast("bigint").alias("pools"),
-            F.count_distinct("date").cast("bigint").alias("days"),
-            F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-            F.avg("tx_count").alias("mean_tx_count"),
-            F.median("tx_count").cast("double").alias("median_tx_count"))
-    whole = summary(df, [F.lit("all").alias("scope")])
-    if by is None:
-        return whole
-    return whole.unionByName(summary(df, [F.col(by).alias("scope")]))
+    scoped = df.withColumn("scope", F.lit("all"))
+    if by is not None:
+        scoped = scoped.unionByName(df.withColumn("scope", F.col(by)))
+    stats = scoped.groupBy("scope").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("pool_address").cast("bigint").alias("pools"),
+        F.count_distinct("date").cast("bigint").alias("days"),
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.avg("tx_count").alias("mean_tx_count"))
+    medians = exact_median(scoped, ["scope"], "tx_count", "median_tx_count")
+    return stats.join(medians, "scope").select("scope", "rows", "pools", "days", "first_date", "last_date",
+                                              "mean_tx_count", "median_tx_count")
 
 
 def calendar_coverage(rows: DataFrame, start_col: Column, end_col: Column, bounds: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def route_batch(batch: DataFrame, batch_id: int, constants: ChainConstants, pool
     all_routers = spark.read.parquet(f"{root}/{ROUTERS}")
     all_hops = spark.read.parquet(f"{root}/{HOPS}")
     emitted = (new_hops.join(all_routers, "tx_hash", "left_semi")
-               .unionByName(all_hops.join(F.broadcast(new_routers), "tx_hash", "left_semi")))
+               .unionByName(all_hops.join(new_routers, "tx_hash", "left_semi")))
     emitted = emitted.dropDuplicates(["tx_hash", "log_index"]).select(
         *HOP_COLUMNS, F.lit("").alias("pool_id"), F.lit("").alias("sender"), F.lit("").alias("fee"))
     _append_new(emitted.select(*ROUTED_SWAP_COLUMNS), f"{root}/{OUTPUT}", ["tx_hash", "log_index"],
