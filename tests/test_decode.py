@@ -72,3 +72,24 @@ def test_four_word_swap_is_dropped(spark, sf01):
     logs = spark.read.parquet(f"{sf01}/logs.parquet")
     four = logs.where(F.length("data") == 2 + 4 * 64).select("tx_hash", "log_index")
     assert decoded.join(four, ["tx_hash", "log_index"]).count() == 0
+
+
+def test_swap_history_batches_and_midpoints(spark, sf01):
+    """Swaps of the 30 days before the head, each timed by the header at or below its batch's middle block."""
+    from tidepool.plans import jobs
+    from tidepool.plans.context import ChainData
+
+    data = ChainData(spark, sf01)
+    history = {(r.tx_hash, r.log_index): (r.block_number, r.timestamp) for r in jobs.swap_history(data).collect()}
+    head = spark.read.parquet(f"{sf01}/logs.parquet").agg(F.max("block_number")).first()[0]
+    start = head - 7200 * 30
+    swaps = {(r.tx_hash, r.log_index): r.block_number for r in queries.decode_swap_logs(spark, sf01).collect()
+             if start <= r.block_number <= head}
+    assert history.keys() == swaps.keys()
+    blocks = sorted((b["block_number"], b["block_time"]) for b in pq.read_table(f"{sf01}/blocks.parquet").to_pylist())
+    numbers = [b[0] for b in blocks]
+    for key, (block, stamp) in list(history.items())[:500]:
+        first = start + (block - start) // 1000 * 1000
+        mid = (first + min(first + 999, head)) // 2
+        expected = blocks[bisect.bisect_right(numbers, mid) - 1][1]
+        assert stamp == expected.astimezone(dt.timezone.utc).replace(tzinfo=None), key
