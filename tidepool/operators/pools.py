@@ -66,6 +66,16 @@ def enrich_pools(pool_addresses: DataFrame, pool_contracts: DataFrame, tokens: D
         pool_type(F.col("token0"), F.col("token1"), constants).alias("pool_type"))
 
 
+def filter_pool_type(df: DataFrame, wanted: str) -> DataFrame:
+    """Rows of one pool type."""
+    return df.where(F.col("pool_type") == wanted)
+
+
+def known_pool_metrics(metrics: DataFrame, pools: DataFrame) -> DataFrame:
+    """Metrics of pools present in the dimension only (a semi-join; the dimension adds no columns)."""
+    return metrics.join(pools.select("pool_address"), "pool_address", "left_semi")
+
+
 def new_pools(swaps: DataFrame, stored_pools: DataFrame, day=None) -> DataFrame:
     """Pools swapping on a day (or per day) that the stored dimension lacks, with their swap count."""
     s = swaps if day is None else swaps.where(F.col("date") == F.lit(day).cast("date"))

@@ -85,7 +85,7 @@ def dense_stablecoin_table(daily_swaps: DataFrame, data: ChainData) -> DataFrame
 
 def curated_sets(dense: DataFrame) -> DataFrame:
     """Relabel dense rows with curated categories and split them by time (``split`` is train or test)."""
-    rows = dense.where(F.col("pool_type") == "stablecoin").select(
+    rows = pools.filter_pool_type(dense, "stablecoin").select(
         "pool_address", "date", "pool_name", "tx_count", "days_since_start", "tx_count_7d_std", "tx_count_7d_avg")
     rows = rows.select(
         "pool_address", "date", "pool_name", "tx_count",
@@ -161,8 +161,7 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
     dimension = maintenance.upsert_pools(stored_pools.select(*maintenance.POOL_COLUMNS), incoming_pools, now)
     files.publish_version(dimension, out, "pools")
     dimension = files.read_version(data.spark, out, "pools")
-    incoming = metrics.daily_pool_metrics(day_swaps).join(dimension.select("pool_address"), "pool_address",
-                                                          "left_semi")
+    incoming = pools.known_pool_metrics(metrics.daily_pool_metrics(day_swaps), dimension)
     table = maintenance.upsert_daily_metrics(stored_metrics, incoming, now)
     files.publish_version(table, out, "daily_metrics")
     collection_summary(data, day, stored_pools, day_swaps).write.parquet(f"{out}/summary")
@@ -253,3 +252,18 @@ def rank_average(df: DataFrame, score: str, partition: list[str]) -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(F.col(score).desc())
     ties = Window.partitionBy(*partition, score)
     return df.withColumn("rank_avg", F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+
+
+STATE_REPORT_HEADER = ["pool_address", "protocol", "paired_token", "price", "reserve0_scaled", "reserve1_scaled",
+                       "eth_reserve", "tvl_eth", "eth_price_usd", "tvl_usd", "fee_fraction", "as_of"]
+
+
+def publish_pool_state_report(report: DataFrame, out: str, as_of) -> Published:
+    """The 12-column pool-state CSV: the valuation columns plus the run time, with ``N/A`` for a missing or zero
+    price."""
+    staged = files.stage(report, f"{out}/staged")
+    price = F.when(F.col("price").isNull() | (F.col("price") == 0), F.lit("N/A")).otherwise(
+        F.col("price").cast("string"))
+    text = staged.withColumn("price", price).withColumn("as_of", F.lit(str(as_of)))
+    files.write_csv(text.select(*STATE_REPORT_HEADER), f"{out}/pool_state_report")
+    return Published(staged, {"report": f"{out}/pool_state_report"})

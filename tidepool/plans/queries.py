@@ -273,8 +273,10 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pool_state_report(spark: SparkSession, root: str) -> DataFrame:
+    """Value the WETH pools from their snapshots and write the 12-column CSV report (``N/A`` for no price)."""
     data = ChainData(spark, root)
-    return states.pool_state_report(data.table("pool_snapshots"), data.tokens, data.constants)
+    report = states.pool_state_report(data.table("pool_snapshots"), data.tokens, data.constants)
+    return jobs.publish_pool_state_report(report, _work(spark, "pool_state_report"), _run_time(data)).table
 
 
 def eth_price_usd(spark: SparkSession, root: str) -> DataFrame:
