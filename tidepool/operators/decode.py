@@ -14,14 +14,22 @@ from tidepool.functions import hexwords as hx
 from tidepool.sources.tables import ChainConstants
 
 ZERO_ADDRESS = "0x0000000000000000000000000000000000000000"
+# Blocks per partition folder of landed logs (about a day).
+LANDING_BUCKET = 7200
 MAX_CURVE_COINS = 8
 
 SWAP_COLUMNS = ["block_number", "log_index", "tx_hash", "pool_address", "sender", "recipient", "amount0", "amount1",
                 "sqrt_price_x96", "liquidity", "tick"]
 
 
-def first_topic() -> Column:
-    """Lower-cased event signature; NULL for NULL or empty topics."""
+def first_topic(logs: DataFrame | None = None) -> Column:
+    """Lower-cased event signature; NULL for NULL or empty topics.
+
+    Logs landed by :func:`tidepool.sources.landing.land_logs` carry it as a plain ``topic0`` column, which Parquet
+    filters and row-group statistics can use; array elements cannot be pushed into a scan.
+    """
+    if logs is not None and "topic0" in logs.columns:
+        return F.col("topic0")
     return F.lower(F.get(F.col("topics"), 0))
 
 
@@ -43,8 +51,10 @@ def dedupe_by_block(df: DataFrame) -> DataFrame:
 def scan_logs(logs: DataFrame, from_block: int, to_block: int, topics=None, addresses=None) -> DataFrame:
     """Logs of an inclusive block range, optionally of given first topics and emitters (compared lower-cased)."""
     out = logs.where(F.col("block_number").between(from_block, to_block))
+    if "block_bucket" in logs.columns:
+        out = out.where(F.col("block_bucket").between(from_block // LANDING_BUCKET, to_block // LANDING_BUCKET))
     if topics is not None:
-        out = out.where(first_topic().isin(*[t.lower() for t in topics]))
+        out = out.where(first_topic(logs).isin(*[t.lower() for t in topics]))
     if addresses is not None:
         out = out.where(F.lower("address").isin(*[a.lower() for a in addresses]))
     out = out.select("block_number", "log_index", "tx_hash", F.lower("address").alias("address"), "topics", "data")
@@ -58,7 +68,7 @@ def decode_swaps(logs: DataFrame, constants: ChainConstants) -> DataFrame:
     Sender and recipient come from topics 1 and 2; amount0 and amount1 are signed, price and liquidity unsigned, and
     the tick is a signed 32-bit value.
     """
-    candidates = logs.where(first_topic() == constants.topic("v3_swap"))
+    candidates = logs.where(first_topic(logs) == constants.topic("v3_swap"))
     valid = candidates.where((F.size("topics") == 3) & hx.has_words(F.col("data"), 5))
     narrow = dedupe_by_block(valid.select(
         "block_number", "log_index", "tx_hash",
@@ -79,7 +89,7 @@ def decode_swaps(logs: DataFrame, constants: ChainConstants) -> DataFrame:
 
 def malformed_swaps(logs: DataFrame, constants: ChainConstants) -> DataFrame:
     """Logs with the V3 swap signature that fail the swap shape checks, once per ``(tx_hash, log_index)``."""
-    candidates = logs.where(first_topic() == constants.topic("v3_swap"))
+    candidates = logs.where(first_topic(logs) == constants.topic("v3_swap"))
     bad = candidates.where(~((F.size("topics") == 3) & hx.has_words(F.col("data"), 5)))
     return dedupe_logs(bad.select("block_number", "log_index", "tx_hash", F.lower("address").alias("address"),
                                   "topics", "data"))
@@ -96,7 +106,7 @@ def decode_pool_created(logs: DataFrame, constants: ChainConstants) -> DataFrame
     signature alone and five words (token0, token1, fee, tick spacing, pool). Other shapes are dropped.
     """
     rows = logs.where((F.lower("address") == (constants.factory or ""))
-                      & (first_topic() == constants.topic("pool_created")))
+                      & (first_topic(logs) == constants.topic("pool_created")))
     rows = dedupe_logs(rows.select("tx_hash", "log_index", "block_number", "topics", "data"))
     t = F.col("topics")
     d = F.col("data")
@@ -131,9 +141,9 @@ def decode_pair_swaps(logs: DataFrame, constants: ChainConstants, pool_contracts
     """
     v3 = constants.topic("v3_swap")
     v2 = constants.topic("v2_swap")
-    rows = logs.where(first_topic().isin(v3, v2)).select(
+    rows = logs.where(first_topic(logs).isin(v3, v2)).select(
         "tx_hash", "log_index", "block_number", F.lower("address").alias("pool_address"),
-        first_topic().alias("_topic"), "data")
+        first_topic(logs).alias("_topic"), "data")
     rows = dedupe_logs(rows).join(pool_tokens(pool_contracts).drop("fee_tier"), "pool_address")
     n = hx.data_word_count(F.col("data"))
     is_v3 = F.col("_topic") == v3
@@ -187,7 +197,7 @@ def decode_curve_swaps(logs: DataFrame, constants: ChainConstants, coin_lists: D
     Four words: sold index in word 0, bought index in word 2. Two or three words: indexes 0 and 1. Indexes outside
     the list drop the row.
     """
-    rows = logs.where(first_topic() == constants.topic("curve_exchange")).select(
+    rows = logs.where(first_topic(logs) == constants.topic("curve_exchange")).select(
         "tx_hash", "log_index", "block_number", F.lower("address").alias("pool_address"), "data")
     rows = dedupe_logs(rows).join(coin_lists, "pool_address")
     n = hx.data_word_count(F.col("data"))

@@ -34,7 +34,7 @@ def routed_swaps(logs: DataFrame, constants: ChainConstants, pool_contracts: Dat
     """
     topics = [constants.topic(t) for t in ("v3_swap", "v2_swap", "curve_exchange")]
     relevant = decode.dedupe_logs(
-        logs.where(decode.first_topic().isin(*topics) | F.lower("address").isin(*constants.routers)).select(
+        logs.where(decode.first_topic(logs).isin(*topics) | F.lower("address").isin(*constants.routers)).select(
             "block_number", "log_index", "tx_hash", "address", "topics", "data"))
     routed = routed_transactions(relevant, constants)
     pair = decode.decode_pair_swaps(relevant, constants, pool_contracts, direction)

@@ -21,9 +21,10 @@ SWAP_TABLE_COLUMNS = decode.SWAP_COLUMNS + ["block_time", "date"]
 
 
 class ChainData:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, logs_path: str | None = None):
         self.spark = spark
         self.root = root
+        self.logs_path = logs_path
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -34,6 +35,9 @@ class ChainData:
 
     @property
     def logs(self) -> DataFrame:
+        """The landed logs: ``{root}/logs.parquet``, or a folder written by ``land_logs`` when one is given."""
+        if self.logs_path:
+            return self.spark.read.parquet(self.logs_path)
         return self.table("logs")
 
     @property

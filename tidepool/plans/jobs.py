@@ -52,7 +52,7 @@ def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> Data
     """
     c = data.constants
     stable = pools.stablecoin_pools(data.pool_contracts, c)
-    rows = data.logs.where(decode.first_topic() == c.topic("v3_swap")).select(
+    rows = data.logs.where(decode.first_topic(data.logs) == c.topic("v3_swap")).select(
         "block_number", "log_index", "tx_hash", F.lower("address").alias("pool_address"))
     # Bounded: a factory makes one pool per token pair and fee tier, so at most a few thousand pools pair two of the
     # listed stablecoins.

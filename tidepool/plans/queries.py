@@ -129,7 +129,7 @@ def estimate_block_ranges(spark: SparkSession, root: str) -> DataFrame:
 def assign_block_days(spark: SparkSession, root: str) -> DataFrame:
     """Swap-topic logs labelled with every fixed-width day range (first block of the day plus 7,200) holding them."""
     data = ChainData(spark, root)
-    rows = decode.dedupe_logs(data.logs.where(decode.first_topic() == data.constants.topic("v3_swap"))
+    rows = decode.dedupe_logs(data.logs.where(decode.first_topic(data.logs) == data.constants.topic("v3_swap"))
                               .select("tx_hash", "log_index", "block_number"))
     return blk.label_block_ranges(rows, blk.fixed_day_ranges(data.blocks)).select(
         "tx_hash", "log_index", "block_number", "date")
