@@ -84,5 +84,12 @@ def load_constants(constants: DataFrame) -> ChainConstants:
     )
 
 
+_CONSTANTS_CACHE: dict[tuple[str, str], ChainConstants] = {}
+
+
 def read_constants(spark: SparkSession, root: str) -> ChainConstants:
-    return load_constants(read_table(spark, root, "chain_constants"))
+    """The constants of a table root, read once per application (they are fixed configuration)."""
+    key = (spark.sparkContext.applicationId, table_path(root, "chain_constants"))
+    if key not in _CONSTANTS_CACHE:
+        _CONSTANTS_CACHE[key] = load_constants(read_table(spark, root, "chain_constants"))
+    return _CONSTANTS_CACHE[key]
