@@ -35,11 +35,12 @@ def publish_feature_export(data: ChainData, out: str, as_of=None, seed: int = FE
     ordered = staged.orderBy(F.col("date").desc(), F.col("tx_count").desc(), F.col("pool_address"))
     dated, latest = files.publish_snapshot(ordered.select(*files.FEATURE_CSV_COLUMNS), out, "pool_features", as_of)
     flagged = splits.random_split(staged, seed, 0.8)
-    train = flagged.where("is_train").drop("is_train")
-    test = flagged.where(~F.col("is_train")).drop("is_train")
-    files.write_csv(train.select(*files.FEATURE_CSV_COLUMNS), f"{out}/train")
-    files.write_csv(test.select(*files.FEATURE_CSV_COLUMNS), f"{out}/test")
-    return Published(staged, {"dated": dated, "latest": latest, "train": f"{out}/train", "test": f"{out}/test"})
+    split = F.when(F.col("is_train"), "train").otherwise("test").alias("split")
+    # One pass writes both sets: folders split=train and split=test, each a header CSV of the 25 columns.
+    (flagged.select(*files.FEATURE_CSV_COLUMNS, split).write.option("header", True).option("nullValue", "")
+     .partitionBy("split").csv(f"{out}/split"))
+    return Published(staged, {"dated": dated, "latest": latest, "train": f"{out}/split/split=train",
+                              "test": f"{out}/split/split=test"})
 
 
 def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> DataFrame:
