@@ -43,9 +43,10 @@ def dedupe_by_block(df: DataFrame) -> DataFrame:
 
     Copies of a log share its block, so hashing on the block keeps them together; a block holds a bounded number of
     logs, so no partition is hot. The deduplication and the later equi-join on the block then cost one shuffle.
-    Copies are identical in every landed column, so a whole-row ``distinct`` (a hash aggregate, no sort) keeps one.
+    Deduplicating on the key (not the whole row) lets Catalyst drop columns no later step reads, so the 320-digit
+    payload is not shuffled for queries that never decode the amounts.
     """
-    return df.repartition(F.col("block_number")).distinct()
+    return df.repartition(F.col("block_number")).dropDuplicates(["block_number", "tx_hash", "log_index"])
 
 
 def scan_logs(logs: DataFrame, from_block: int, to_block: int, topics=None, addresses=None) -> DataFrame:
