@@ -77,3 +77,28 @@ def test_growth_percent_and_token_pairs(spark):
     assert [r[0] for r in df.select(forecast.growth_percent(F.col("g"))).collect()] == [10.52, 0.0, -9.52]
     pairs = reports.distinct_token_pairs(df).collect()
     assert [(r.token_pair, r.rows, r.pools) for r in pairs] == [("DAI/USDC", 2, 2)]
+
+
+def test_text_file_readers(spark, sf01):
+    folder = scratch()
+    lines = [r.line for r in spark.read.parquet(f"{sf01}/address_lines.parquet").collect()]
+    with open(f"{folder}/addresses.txt", "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    from_file = sorted(r.pool_address for r in files.read_address_file(spark, f"{folder}/addresses.txt").collect())
+    from_table = sorted(r.pool_address for r in queries.read_address_list(spark, sf01).collect())
+    assert from_file == from_table
+    routed = spark.read.parquet(f"{sf01}/routed_lines.parquet").where(F.col("source") == "window_1M.csv")
+    with open(f"{folder}/window_1M.csv", "w") as fh:
+        fh.write("\n".join(r.line for r in routed.orderBy("line_no").collect()) + "\n")
+    parsed = files.read_routed_files(spark, f"{folder}/window_1M.csv")
+    expected = queries.read_routed_swaps(spark, sf01).where(F.col("source") == "window_1M.csv")
+    assert sorted(map(tuple, parsed.drop("source").collect())) == sorted(map(tuple, expected.drop("source").collect()))
+
+
+def test_word_to_double(spark):
+    from tidepool.functions import hexwords as hx
+
+    words = ["f" * 64, format(10 ** 40, "064x"), "0" * 63 + "7"]
+    got = [r[0] for r in spark.createDataFrame([(w,) for w in words], "w string")
+           .select(hx.word_to_double(F.col("w"), True)).collect()]
+    assert got == [-1.0, float(10 ** 40), 7.0]

@@ -111,14 +111,22 @@ def unsigned_word_text(words: pd.Series) -> pd.Series:
 
 
 def word_to_double(w: Column, signed: bool) -> Column:
-    """Approximate DOUBLE value of a word, folded from eight 32-bit limbs on the JVM side (no Python)."""
-    value = F.lit(0.0)
-    for k in range(8):
-        limb = F.conv(F.substring(w, 1 + 8 * k, 8), 16, 10).cast("double")
-        value = value * F.lit(4294967296.0) + limb
-    if signed:
-        value = F.when(word_is_negative(w), value - F.lit(float(_TWO_256))).otherwise(value)
-    return value
+    """Approximate DOUBLE value of a word, folded from eight 32-bit limbs on the JVM side (no Python).
+
+    A negative word is folded from its inverted limbs, ``-(~x + 1)``, so small negatives keep their precision.
+    """
+    def fold(invert: bool) -> Column:
+        value = F.lit(0.0)
+        for k in range(8):
+            limb = F.conv(F.substring(w, 1 + 8 * k, 8), 16, 10).cast("double")
+            if invert:
+                limb = F.lit(4294967295.0) - limb
+            value = value * F.lit(4294967296.0) + limb
+        return value
+
+    if not signed:
+        return fold(False)
+    return F.when(word_is_negative(w), -(fold(True) + F.lit(1.0))).otherwise(fold(False))
 
 
 def decimal_text_to_double(text: Column) -> Column:

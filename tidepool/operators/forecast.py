@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.dates import date_ordinal
 from tidepool.operators.reports import complete_pools
-from tidepool.operators.splits import dense_ids, tail_holdout
+from tidepool.operators.splits import dense_ids
 
 LAGGED_MEAN_SIZES = (3, 5, 7, 14)
 BASE_FEATURES = ["contract", "date_ordinal", "tx_count", "fee_percentage", "tx_count_cumulative", "growth_rate",

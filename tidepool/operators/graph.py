@@ -45,10 +45,6 @@ def read_routed_swaps(lines: DataFrame) -> DataFrame:
         F.when(nine, f[8]).otherwise(F.lit("")).alias("fee"))
 
 
-def timeframe_table(spark) -> DataFrame:
-    return spark.createDataFrame(list(TIMEFRAMES), "timeframe string, length bigint")
-
-
 def trailing_windows(routed: DataFrame, head: int | None = None) -> DataFrame:
     """Each row once per trailing window holding it: ``block_number > head - length``; head defaults to the max."""
     rows = routed.where(F.col("block_number").isNotNull())

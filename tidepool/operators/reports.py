@@ -110,10 +110,6 @@ def daily_activity_by_pool_type(metrics: DataFrame, classified: DataFrame) -> Da
     return per.withColumn("share", F.lit(100.0) * F.col("swaps") / day_total)
 
 
-def share_of_day(df: DataFrame, count_col: str) -> Column:
-    return F.lit(100.0) * F.col(count_col) / F.sum(count_col).over(Window.partitionBy("date"))
-
-
 def value_distribution(df: DataFrame, labels: dict[str, tuple[str, ...]]) -> DataFrame:
     """Count and percentage of each listed label per column; unused labels appear with zero; NULLs count in n."""
     spark = df.sparkSession

@@ -243,11 +243,6 @@ def stablecoin_family_activity(dense: DataFrame) -> DataFrame:
         F.sum("unique_users").cast("bigint").alias("transactions"))
 
 
-def latest_date_rows(df: DataFrame) -> DataFrame:
-    latest = df.agg(F.max("date").alias("date"))
-    return df.join(F.broadcast(latest), "date", "left_semi")
-
-
 def rank_average(df: DataFrame, score: str, partition: list[str]) -> DataFrame:
     """Descending rank of ``score`` with ties averaged (1, 2.5, 2.5, 4) as ``rank_avg``."""
     w = Window.partitionBy(*partition).orderBy(F.col(score).desc())

@@ -131,7 +131,7 @@ def assign_block_days(spark: SparkSession, root: str) -> DataFrame:
     data = ChainData(spark, root)
     rows = decode.dedupe_logs(data.logs.where(decode.first_topic(data.logs) == data.constants.topic("v3_swap"))
                               .select("tx_hash", "log_index", "block_number"))
-    return blk.label_block_ranges(rows, blk.fixed_day_ranges(data.blocks)).select(
+    return blk.label_block_ranges(rows, blk.day_ranges(data.blocks, "fixed")).select(
         "tx_hash", "log_index", "block_number", "date")
 
 

@@ -52,14 +52,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, r
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
 def written_dates(spark: SparkSession, path: str) -> DataFrame | None:
     """Dates already present in a date-partitioned Parquet folder, or None when the folder does not exist yet."""
     try:
