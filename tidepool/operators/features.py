@@ -227,18 +227,18 @@ def pool_features_view(metrics: DataFrame, pools: DataFrame) -> DataFrame:
     return rolled.withColumn("fee_percentage", F.col("fee_tier") / F.lit(10_000.0)).select(*VIEW_COLUMNS)
 
 
-def calendar_training_view(view: DataFrame, as_of=None) -> DataFrame:
+def calendar_training_view(view: DataFrame, as_of=None, dated: DataFrame | None = None) -> DataFrame:
     """View rows from ``as_of - 37`` days with the count exactly seven calendar days later as the target.
 
     The lookup is a range frame of ``[7, 7]`` days over the same pool window, so it needs no self-join. ``as_of``
-    defaults to the day after the latest date.
+    defaults to the day after the latest date of ``dated`` (the daily metrics of all pools), else of the view.
     """
     day = F.unix_date(F.col("date"))
     seven_ahead = Window.partitionBy(POOL).orderBy(day).rangeBetween(7, 7)
     rows = view.withColumn("target_tx_7d_ahead", F.max("tx_count").over(seven_ahead).cast("bigint"))
     rows = rows.withColumn("target_tx_7d_avg_ahead", F.col("target_tx_7d_ahead").cast("double"))
     if as_of is None:
-        cutoff = rows.agg(F.date_add(F.max("date"), 1).alias("_as_of"))
+        cutoff = (dated if dated is not None else rows).agg(F.date_add(F.max("date"), 1).alias("_as_of"))
     else:
         cutoff = rows.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
     rows = rows.crossJoin(F.broadcast(cutoff)).where(F.col("date") >= F.date_sub(F.col("_as_of"), 37))

@@ -291,7 +291,8 @@ def pool_features_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_training_view(spark: SparkSession, root: str) -> DataFrame:
-    return features.calendar_training_view(ChainData(spark, root).features_view)
+    data = ChainData(spark, root)
+    return features.calendar_training_view(data.features_view, dated=data.daily_metrics)
 
 
 def latest_pool_features(spark: SparkSession, root: str) -> DataFrame:

@@ -59,4 +59,4 @@ SELECT v.pool_address, v.date, v.tx_count, v.unique_users, v.tx_count_7d_avg, v.
        v.tx_count_cumulative, v.days_since_start, v.tx_growth_rate, v.fee_tier, v.fee_percentage, v.pool_type,
        n.tx_count AS target_tx_7d_ahead, CAST(n.tx_count AS DOUBLE) AS target_tx_7d_avg_ahead
 FROM view v LEFT JOIN view n ON n.pool_address = v.pool_address AND n.date = v.date + 7
-WHERE v.date >= (SELECT max(date) FROM view) + 1 - 37
+WHERE v.date >= (SELECT max(date) FROM metrics) + 1 - 37
