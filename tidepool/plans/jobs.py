@@ -57,7 +57,7 @@ def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> Data
         "block_number", "log_index", "tx_hash", F.lower("address").alias("pool_address"))
     # Bounded: a factory makes one pool per token pair and fee tier, so at most a few thousand pools pair two of the
     # listed stablecoins.
-    rows = decode.dedupe_logs(rows.join(F.broadcast(stable), "pool_address", "left_semi"))
+    rows = decode.dedupe_by_block(rows.join(F.broadcast(stable), "pool_address", "left_semi"))
     timed = blk.with_block_time(rows, data.blocks)
     head = data.blocks.agg(F.max("block_number").alias("_head"), F.min("block_number").alias("_first"))
     timed = timed.crossJoin(F.broadcast(head)).where(
