@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidepool.functions import labels as lb
+from tidepool.operators import blocks as blk_mod
 from tidepool.operators import decode, graph, maintenance, metrics, pools, reports, splits, states
 from tidepool.plans.jobs import rank_average
 from tidepool.sources.tables import ChainConstants
@@ -147,3 +148,21 @@ def test_upsert_refreshes_only_symbols(spark):
     twice = maintenance.upsert_pools(maintenance.upsert_pools(current, incoming, "2025-02-01 00:00:00"), incoming,
                                      "2025-02-01 00:00:00").first()
     assert twice == row
+
+
+def test_estimated_day_ranges_label_logs(spark, sf01):
+    """Estimated ranges from the head with 12-second blocks, and the bucketed range join, against plain Python."""
+    import datetime as dtm
+
+    blocks = spark.read.parquet(f"{sf01}/blocks.parquet")
+    head, head_time = blocks.orderBy(F.col("block_number").desc()).select("block_number", "block_time").first()
+    ranges = {r.date: (r.start_block, r.end_block) for r in blk_mod.day_ranges(blocks, "estimated").collect()}
+    epoch = dtm.datetime(1970, 1, 1)
+    head_s = (head_time - epoch).total_seconds()
+    for day, (lo, hi) in list(ranges.items())[:5]:
+        t0 = (dtm.datetime.combine(day, dtm.time()) - epoch).total_seconds()
+        assert lo == head + (t0 - head_s) // 12 and hi == head + (t0 + 86399 - head_s) // 12
+    logs = spark.createDataFrame([(b,) for b in (lo, hi, hi + 1)], "block_number bigint")
+    labelled = blk_mod.label_block_ranges(logs, blk_mod.day_ranges(blocks, "estimated")).collect()
+    expected = sorted((b, d) for b in (lo, hi, hi + 1) for d, (s, e) in ranges.items() if s <= b <= e)
+    assert sorted((r.block_number, r.date) for r in labelled) == expected
