@@ -147,10 +147,12 @@ def read_version(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as ``source, line_no, line``; ``line_no`` counts from 0 within each file."""
-    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("source"))
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("source"),
+                                         F.col("_metadata.file_block_start").alias("_split"))
+    # Line order within a file: the split's byte offset first, then the row's position within its split.
     indexed = lines.withColumn("_id", F.monotonically_increasing_id())
-    return indexed.select("source", (F.row_number().over(Window.partitionBy("source").orderBy("_id")) - 1)
-                          .cast("bigint").alias("line_no"), "line")
+    order = Window.partitionBy("source").orderBy("_split", "_id")
+    return indexed.select("source", (F.row_number().over(order) - 1).cast("bigint").alias("line_no"), "line")
 
 
 DAILY_SWAP_SCHEMA = T.StructType([
