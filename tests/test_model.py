@@ -52,3 +52,16 @@ def test_dictionary_is_dense_and_ordered(fitted):
     rows = prepared.dictionary.orderBy("contract").collect()
     assert [r.contract for r in rows] == list(range(len(rows)))
     assert [r.pool_address for r in rows] == sorted(r.pool_address for r in rows)
+
+
+def test_forecast_ranks_complete_pools_on_latest_date(spark, fitted):
+    data, prepared, _, model = fitted
+    store = f"{checkpoint_dir(spark)}/tidepool-tests/models/{uuid.uuid4().hex}"
+    models.save_model(spark, store, model, prepared.dictionary)
+    top = models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=3).collect()
+    pools = prepared.dictionary.count()
+    assert len(top) == min(3, pools)
+    assert all(r.total_pools == pools and r.forecast_horizon == 1 for r in top)
+    assert [r.rank for r in top] == sorted(r.rank for r in top) and top[0].rank == 1
+    latest = prepared.export.agg(F.max("date")).first()[0]
+    assert all(r.prediction_date == latest and math.isfinite(r.predicted_growth_rate) for r in top)
