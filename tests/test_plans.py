@@ -1,5 +1,7 @@
 """Physical plans: pruning, pushdown and where Python runs."""
 
+import re
+
 from tidepool.plans import queries
 
 
@@ -26,3 +28,27 @@ def test_metrics_scan_reads_only_needed_columns(spark, sf01):
     text = plan(queries.daily_pool_metrics(spark, sf01))
     schemas = [s.split("]")[0] for s in text.split("ReadSchema: struct<")[1:]]
     assert schemas and all("landed_at" not in s for s in schemas)
+
+
+def _final_plan(df):
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
+
+
+def test_export_and_routing_scan_the_logs_once(spark, sf01):
+    from tidepool.plans.context import ChainData
+    from tidepool.operators import decode, routing
+
+    data = ChainData(spark, sf01)
+    for df in (data.export,
+               routing.routed_swaps(data.logs, data.constants, data.pool_contracts,
+                                    decode.curve_coin_lists(data.table("pool_coins")))):
+        final = _final_plan(df)
+        assert len(re.findall(r"FileScan parquet \[block_number#\d+L,log_index", final)) == 1
+
+
+def test_swap_shuffle_does_not_carry_the_payload(spark, sf01):
+    text = plan(queries.daily_pool_metrics(spark, sf01))
+    block_shuffle = text.split("Exchange hashpartitioning(block_number")[1].split("\n")[1]
+    assert "data#" not in block_shuffle
