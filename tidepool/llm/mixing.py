@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.llm.staging import staged
+
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
@@ -115,7 +117,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     source of its own; repeated rows are separate documents of the stream; an empty table gives no rows. The order of
     the mix depends on ``seed`` and doc_id alone, so reruns agree.
     """
-    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     targets = source_targets(sizes, weights, share, cap)
     schedule = slot_schedule(targets, block_words)
     numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
