@@ -7,10 +7,11 @@ a corpus would move each byte many times, so buckets are refined only where they
    strings choose the same q-gram, and neighbouring strings mostly share it, so a stretch of text costs one entry.
 2. Within a bucket, equal stretches are settled at once: all but those of the smallest document are repeats. A bucket with
    a single stretch is settled too.
-3. What is left is refined by bucket pointers: positions are sorted by the bucket of their first 8 bytes, then by the pair
-   of their own bucket and that of a later offset, which reuses the last round's buckets and doubles the length compared.
+3. What is left is refined by bucket pointers: the strings in a bucket are sorted by the pair of their own bucket and that
+   of the q-gram at a later offset, and the new buckets are refined in the same way until all their bytes are compared. A
+   string that holds a q-gram with a bucket of its own needs no sorting.
 
-Entries travel packed, a block for each pair of input batch and bucket group, because there is one for every 18 bytes.
+Entries travel packed, a block for each pair of input batch and bucket group, because there is one for every 16 bytes.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 from tidepool.llm import textbatch as tb
 from tidepool.llm.staging import staged
 
-Q = 16
-GROUP_BYTES = 16 << 20
+Q = 20
+GROUP_BYTES = 8 << 20
 PRIME = 2_147_483_647
 ENTRY = (np.dtype("u4"), np.dtype("u8"), np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
 SPAN = (np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
@@ -193,21 +194,35 @@ def cut_stretches(length: int):
     return run
 
 
-def renamed(buckets: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Number the pairs of a position's bucket and that of a later offset."""
-    return np.unique(buckets.astype(np.uint64) << np.uint64(32) | later.astype(np.uint64), return_inverse=True)[1]
+def shared_grams(grams: np.ndarray) -> np.ndarray:
+    """False for q-grams that surely stand only once, by a table of the hashes' first bits."""
+    bits = max(10, len(grams).bit_length() + 1)
+    slot = (grams >> np.uint64(64 - bits)).astype(np.int64)
+    last = np.zeros(1 << bits, np.int32)
+    at = np.arange(len(grams), dtype=np.int32)
+    last[slot] = at
+    several = np.zeros(1 << bits, bool)
+    several[slot[last[slot] != at]] = True
+    return several[slot]
 
 
-def equal_strings(data: np.ndarray, length: int) -> np.ndarray:
-    """Bucket numbers of the strings of ``length`` bytes at each position, equal just where the strings are."""
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-    buckets = np.unique(np.ascontiguousarray(eight).view(np.uint64).ravel(), return_inverse=True)[1]
-    known = 8
-    while known < length:
-        step = min(known, length - known)
-        buckets = renamed(buckets[:len(buckets) - step], buckets[step:])
-        known += step
-    return buckets
+def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings of ``length`` bytes at the given places may repeat, and a bucket number for each of those.
+
+    The q-grams at later offsets cover the string. One that stands only once settles it; else the string's bucket is
+    refined by one offset after the other.
+    """
+    start = np.arange(len(data) - Q + 1)
+    grams = tb.range_hash(tb.prefix_hash(data), start, start + Q)
+    later = [*range(0, length - Q, Q), length - Q]
+    several = shared_grams(grams)
+    open_ = np.flatnonzero(np.logical_and.reduce([several[at + k] for k in later]))
+    numbers = np.unique(np.concatenate([grams[at[open_] + k] for k in later]), return_inverse=True)[1]
+    numbers = numbers.reshape(len(later), -1).astype(np.uint64)
+    buckets = numbers[0]
+    for number in numbers[1:]:
+        buckets = np.unique(buckets << np.uint64(32) | number, return_inverse=True)[1].astype(np.uint64)
+    return open_, buckets
 
 
 def refine_buckets(parts: int, length: int):
@@ -222,8 +237,8 @@ def refine_buckets(parts: int, length: int):
         begin = np.cumsum(count + length - 1) - (count + length - 1)
         inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         owner = np.repeat(np.arange(len(doc)), count)
-        buckets = equal_strings(data, length)[begin[owner] + inside]
-        repeat = np.flatnonzero(doc[owner] > first_documents(buckets, doc[owner]))
+        open_, buckets = equal_strings(data, begin[owner] + inside, length)
+        repeat = open_[doc[owner[open_]] > first_documents(buckets, doc[owner[open_]])]
         new = np.concatenate(([True], (np.diff(repeat) != 1) | (np.diff(owner[repeat]) != 0)))[:len(repeat)]
         first = repeat[new]
         size = np.diff(np.append(np.flatnonzero(new), len(repeat)))
