@@ -31,6 +31,8 @@ from tidepool.llm.staging import staged
 
 Q = 20
 GROUP_BYTES = 8 << 20
+# Bytes of text whose entries are packed together.
+AT_ONCE = 12 << 20
 PRIME = 2_147_483_647
 ENTRY = (np.dtype("u4"), np.dtype("u8"), np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
 SPAN = (np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
@@ -101,29 +103,33 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int):
 
 
 def find_entries(parts: int, length: int):
-    """Map documents to bucket entries. Repeats within a batch are settled there, so of the copies of a text only the
-    first of each batch meets the others; the rest go straight to their documents (negative groups)."""
+    """Map documents to bucket entries. Repeats within ``AT_ONCE`` bytes are settled there, so of the copies of a text
+    only the first of each such run meets the others; the rest go straight to their documents (negative groups)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch.column("doc_id")).astype(np.int64)
-            found = []
-            for row, data, offsets in tb.text_slices(batch.column("text")):
+            found, size = [], 0
+            for row, data, offsets in tb.text_slices(batch.column("text"), 1 << 20):
                 bucket, stretch, text, start, n = stretches(data, offsets, length)
-                found.append((bucket, stretch, ids[row + text], start - offsets[text], n))
-            if not found:
-                continue
-            bucket, stretch, doc, start, n = (np.concatenate(c) for c in zip(*found, strict=True))
-            repeat = doc > first_documents(stretch, doc)
-            group = np.where(repeat, -1 - part_of(doc, parts), (bucket >> np.uint64(32)).astype(np.int64) % parts)
-            made = [(g, pack(ENTRY, bucket[r] & np.uint64(0xFFFFFFFF), stretch[r], doc[r], start[r], n[r]))
-                    for g, r in grouped(group)]
-            yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in made], pa.int64()),
-                                              pa.array([b for _, b in made], pa.binary())], ["grp", "data"])
+                found.append((bucket, stretch, ids[row + text], (start - offsets[text]).astype(np.uint32), n.astype(np.uint8)))
+                size += len(data)
+                if size >= AT_ONCE or row + len(offsets) - 1 == len(ids):
+                    yield packed_entries(found, parts)
+                    found, size = [], 0
 
     return run
 
 
+def packed_entries(found: list[tuple], parts: int) -> pa.RecordBatch:
+    bucket, stretch, doc, start, n = (np.concatenate(c) for c in zip(*found, strict=True))
+    repeat = doc > first_documents(stretch, doc)
+    group = np.where(repeat, -1 - part_of(doc, parts), (bucket >> np.uint64(32)).astype(np.int64) % parts)
+    made = [(g, pack(ENTRY, bucket[r] & np.uint64(0xFFFFFFFF), stretch[r], doc[r], start[r], n[r])) for g, r in grouped(group)]
+    return pa.RecordBatch.from_arrays([pa.array([g for g, _ in made], pa.int64()),
+                                       pa.array([b for _, b in made], pa.binary())], ["grp", "data"])
+
+
 def first_documents(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each row the smallest document that has the same key."""
     order = np.lexsort((doc, key))
