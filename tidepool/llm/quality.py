@@ -102,7 +102,7 @@ def fit_ratings(texts: list[bytes], ratings: np.ndarray, grades: int, rounds: in
     return RatingModel(known[used], weights[used].astype(np.float32), thresholds)
 
 
-def train_ratings(documents: DataFrame, ratings: DataFrame, grades: int, most_rows: int = 6000) -> RatingModel:
+def train_ratings(documents: DataFrame, ratings: DataFrame, grades: int, most_rows: int = 3000) -> RatingModel:
     """Fit on up to ``most_rows`` rated documents, the first by a hash of their ids.
 
     ``ratings`` has doc_id and rating from 0 to ``grades`` - 1; others and nulls are left out.
