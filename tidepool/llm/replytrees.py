@@ -57,7 +57,7 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for k in reversed(range(len(steps))):
         reached = (path.join(steps[k], ["tree_id", "node_id"])
                    .select("tree_id", "branch", F.col("up").alias("node_id"), (F.col("step") - (1 << k)).alias("step")))
-        path = path.unionByName(reached)
+        path = path.unionByName(reached).checkpoint()
     return path
 
 
