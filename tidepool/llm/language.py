@@ -212,7 +212,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return given.mapInArrow(judge, schema)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
     """The documents whose language is known with at least ``least_score``, all columns unchanged."""
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -58,16 +58,24 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit_ratings(texts: list[bytes], ratings: np.ndarray, grades: int, rounds: int = 40, rate: float = 0.2,
-                shrink: float = 1e-3, least_texts: int = 5, seed: int = 3) -> RatingModel:
-    """Maximum likelihood by stochastic gradient steps; features of fewer than ``least_texts`` texts are left out."""
+                shrink: float = 1e-4, least_texts: int = 5, least_signal: float = 3.0, seed: int = 3) -> RatingModel:
+    """Maximum likelihood by stochastic gradient steps.
+
+    Only features tell grades apart that stand in ``least_texts`` texts or more, whose mean rating is ``least_signal``
+    standard errors away from that of all texts; chance words are left out, so the model doesn't learn texts by heart.
+    """
     parts, row = [], 0
     for first, data, offsets in tb.text_slices(pa.array(texts, pa.large_binary())):
         of, feature, value = text_features(data, offsets)
         parts.append((of + first, feature, value))
     of, feature, value = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, int),) * 3
     known, slot = np.unique(feature, return_inverse=True)
-    in_texts = np.bincount(np.unique(slot * (len(texts) + 1) + of) // (len(texts) + 1), minlength=len(known))
-    kept = in_texts[slot] >= least_texts
+    pairs = np.unique(slot * (len(texts) + 1) + of)
+    has, text = pairs // (len(texts) + 1), pairs % (len(texts) + 1)
+    in_texts = np.bincount(has, minlength=len(known))
+    offset = np.bincount(has, (ratings - ratings.mean())[text], len(known)) if len(texts) else np.zeros(0)
+    signal = np.abs(offset) / np.sqrt(np.maximum(in_texts, 1)) / (ratings.std() if len(texts) and ratings.std() else 1.0)
+    kept = ((in_texts >= least_texts) & (signal >= least_signal))[slot]
     of, slot, value = of[kept], slot[kept], value[kept]
     order = np.argsort(of, kind="stable")
     of, slot, value = of[order], slot[order], value[order]
