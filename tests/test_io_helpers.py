@@ -1,6 +1,7 @@
 """Sources, sinks and small helpers: round trips, skipped files, calendars, versions; rows are made up here."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -23,12 +24,32 @@ def test_daily_partitions_skip_written_days_and_unreadable_files(spark):
     files.write_daily_partitions(df, out)
     again = files.write_daily_partitions(df, out)
     assert again.count() == 30
-    with open(os.path.join(out, "date=2025-01-02", "part-garbage.parquet"), "w") as fh:
+    folder = glob.glob(os.path.join(out, "run=*", "date=2025-01-02"))[0]
+    with open(os.path.join(folder, "part-garbage.parquet"), "w") as fh:
         fh.write("not parquet")  # a corrupt file, made up for the test
     read = files.read_daily_swaps(spark, out, "2025-01-01", "2025-01-02")
     assert read.count() == 20
 
 
+def test_last_written_day_is_completed_on_restart(spark):
+    out = f"{scratch()}/daily"
+    rows = [(k, 0, f"0x{k:064x}", "0x" + "a" * 40, dt.date(2025, 1, 1 + k // 5)) for k in range(10)]
+    files.write_daily_partitions(spark.createDataFrame(rows[:7], files.DAILY_SWAP_SCHEMA), out)
+    again = files.write_daily_partitions(spark.createDataFrame(rows, files.DAILY_SWAP_SCHEMA), out)
+    assert sorted(r["block_number"] for r in again.collect()) == list(range(10))
+
+
+def test_published_copies_keep_order_and_spaces(spark):
+    table = spark.createDataFrame([(k, f" S{k} ") for k in range(40)], "n int, symbol string")
+    dated, latest = files.publish_snapshot(table.repartition(4).orderBy(F.desc("n")), scratch(), "t", "2025-01-01")
+    for path in (dated, latest):
+        parts = sorted(glob.glob(f"{path}/part-*"))
+        lines = [line for p in parts for line in open(p).read().splitlines()[1:]]
+        assert [int(line.split(",")[0]) for line in lines] == list(range(39, -1, -1))
+        read = files.read_csv_table(spark, path, "n int, symbol string")
+        assert {r["symbol"] for r in read.collect()} == {f" S{k} " for k in range(40)}
+
+
 def test_csv_round_trip_of_the_export(spark, sf001):
     export = queries.feature_export(spark, sf001)
     path = f"{scratch()}/export_csv"

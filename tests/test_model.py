@@ -17,7 +17,7 @@ def fitted(spark, sf01):
     data = ChainData(spark, sf01)
     prepared = models.prepare(data)
     labelled = models.labelled_matrix(prepared, 1, 7)
-    model = forecast.train_growth_model(labelled, 1, 7, max_rounds=30)
+    model = forecast.train_growth_model(labelled, 1, 7)
     return data, prepared, labelled, model
 
 

@@ -54,7 +54,7 @@ def pair_family(pool_name: Column, curated: bool) -> Column:
     (curated).
     """
     families = CURATED_FAMILIES if curated else DENSE_FAMILIES
-    parts = F.transform(F.split(pool_name, "/", -1), lambda p: F.upper(F.trim(p)))
+    parts = F.transform(F.split(pool_name, "/", -1), lambda p: F.upper(F.regexp_replace(p, r"^\s+|\s+$", "")))
     a = F.get(parts, 0)
     b = F.get(parts, 1)
 

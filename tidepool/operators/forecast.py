@@ -10,6 +10,7 @@ checkpoint folder every few rounds so lineage stays short.
 
 from __future__ import annotations
 
+import itertools
 import json
 from dataclasses import dataclass, field
 
@@ -145,13 +146,13 @@ class GrowthModel:
 
 
 def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning_rate: float = 0.1,
-                       max_rounds: int = 100, patience: int = 10, max_depth: int = 5, min_rows: int = 20,
+                       patience: int = 10, max_depth: int = 5, min_rows: int = 20,
                        seed: int = 7, checkpoint_every: int = 5) -> GrowthModel:
     """Huber-loss boosting over rows with ``target`` and ``is_validation``; early stop on validation loss.
 
     Each round fits a ``DecisionTreeRegressor`` to the residuals clipped at the Huber threshold (the negative
-    gradient) on training rows, and adds it with ``learning_rate``. The rounds after the best validation loss are
-    dropped, so the kept model has the lowest validation loss seen.
+    gradient) on training rows, and adds it with ``learning_rate``. Training ends after ``patience`` rounds without a
+    lower validation loss, and those rounds are dropped: a model that never improves is the constant forecast.
     """
     names = feature_names(max_lag)
     data = assemble(labelled, names).select("features", "target", "is_validation")
@@ -167,7 +168,7 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
     best_rounds = 0
     trees = []
     history = [best]
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         train = state.where(~F.col("is_validation")).withColumn(
             "grad", F.greatest(F.lit(-HUBER_DELTA), F.least(F.lit(HUBER_DELTA), F.col("target") - F.col("pred"))))
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="grad", predictionCol="_step",
@@ -184,8 +185,6 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
             best, best_rounds = loss, r
         elif r - best_rounds >= patience:
             break
-    if best_rounds == 0:
-        best_rounds = 1
     model.trees = trees[:best_rounds]
     model.history = history
     return model

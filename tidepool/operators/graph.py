@@ -38,7 +38,7 @@ def read_routed_swaps(lines: DataFrame) -> DataFrame:
         "source", "line_no",
         F.lower(f[0]).alias("tx_hash"), F.lower(f[1]).alias("pool_address"),
         F.lower(f[2]).alias("input_token"), F.lower(f[3]).alias("output_token"),
-        F.when(block_text.rlike(r"^[+-]?[0-9]{1,18}$"), block_text.cast("bigint")).alias("block_number"),
+        F.when(block_text.rlike(r"^[+-]?[0-9]+$"), block_text.try_cast("bigint")).alias("block_number"),
         F.when(nine, f[5]).otherwise(F.lit("Unknown")).alias("protocol"),
         F.when(nine, f[6]).otherwise(F.lit("")).alias("pool_id"),
         F.when(nine, F.lower(f[7])).otherwise(F.lit("")).alias("sender"),

@@ -37,7 +37,7 @@ def publish_feature_export(data: ChainData, out: str, as_of=None, seed: int = FE
     flagged = splits.random_split(staged, seed, 0.8)
     split = F.when(F.col("is_train"), "train").otherwise("test").alias("split")
     # One pass writes both sets: folders split=train and split=test, each a header CSV of the 25 columns.
-    (flagged.select(*files.FEATURE_CSV_COLUMNS, split).write.option("header", True).option("nullValue", "")
+    (flagged.select(*files.FEATURE_CSV_COLUMNS, split).write.options(**files.CSV_OPTIONS)
      .partitionBy("split").csv(f"{out}/split"))
     return Published(staged, {"dated": dated, "latest": latest, "train": f"{out}/split/split=train",
                               "test": f"{out}/split/split=test"})
@@ -47,21 +47,15 @@ def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> Data
     """Swap-topic logs of stablecoin pools labelled with the day whose block range holds them.
 
     Day ``d`` runs from its first block (the first header at or after midnight) up to the next day's first block.
-    Headers increase in time with the number, so a log's day is the UTC date of the nearest header at or below it;
-    at or past the last header the next day has no first block but the head itself, so such logs fall outside every
-    range and are dropped.
+    Headers increase in time with the number, so a log's day is the UTC date of the nearest header at or below it. The
+    last day has no upper end: the newest block, and later ones without a header, belong to it.
     """
     c = data.constants
     stable = pools.stablecoin_pools(data.pool_contracts, c)
     rows = data.logs.where(decode.first_topic(data.logs) == c.topic("v3_swap")).select(
         "block_number", "log_index", "tx_hash", F.lower("address").alias("pool_address"))
-    # Bounded: a factory makes one pool per token pair and fee tier, so at most a few thousand pools pair two of the
-    # listed stablecoins.
-    rows = decode.dedupe_by_block(rows.join(F.broadcast(stable), "pool_address", "left_semi"))
-    timed = blk.with_block_time(rows, data.blocks)
-    head = data.blocks.agg(F.max("block_number").alias("_head"), F.min("block_number").alias("_first"))
-    timed = timed.crossJoin(F.broadcast(head)).where(
-        (F.col("block_number") < F.col("_head")) & (F.col("block_number") >= F.col("_first")))
+    rows = decode.dedupe_by_block(rows.join(stable, "pool_address", "left_semi"))
+    timed = blk.with_block_time(rows, data.blocks).where(F.col("block_time").isNotNull())
     dated = timed.withColumn("date", blk.utc_date(F.col("block_time")))
     if first_day is not None:
         dated = dated.where(F.col("date") >= F.lit(first_day).cast("date"))
@@ -71,17 +65,21 @@ def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> Data
 
 
 def backfill_stablecoin_swaps(data: ChainData, out: str, first_day=None, last_day=None) -> DataFrame:
-    """Write one partition per day with stablecoin swaps (skipping days already written) and return all days."""
+    """Write one partition per day with stablecoin swaps and return all days.
+
+    Days already written are skipped, except the last: its range may still have been open, so it is written anew.
+    """
     rows = stablecoin_swap_rows(data, first_day, last_day)
     written = files.write_daily_partitions(rows, f"{out}/daily_swaps", skip_existing=True)
     return written.select("block_number", "log_index", "tx_hash", "pool_address", "date")
 
 
 def dense_stablecoin_table(daily_swaps: DataFrame, data: ChainData) -> DataFrame:
-    """The gap-filled 25-column stablecoin feature table from daily swap rows."""
-    m = metrics.daily_tx_metrics(daily_swaps)
-    dims = pools.enrich_pools(daily_swaps.select("pool_address"), data.pool_contracts, data.tokens, data.constants)
-    return features.dense_features(m, dims)
+    """The gap-filled 25-column stablecoin feature table from daily swap rows.
+
+    Names and fees come from the resolved pools, which are those with a well-formed swap.
+    """
+    return features.dense_features(metrics.daily_tx_metrics(daily_swaps), data.enriched_pools)
 
 
 def curated_sets(dense: DataFrame) -> DataFrame:
@@ -173,18 +171,14 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
 def swap_history(data: ChainData, head=None, days: int = 30) -> DataFrame:
     """Decoded swaps of all pools in ``[head - 7200 * days, head]`` with batch-midpoint timestamps."""
     if head is None:
-        head_df = data.logs.agg(F.max("block_number").alias("_head"))
-    else:
-        head_df = data.spark.range(1).select(F.lit(head).cast("bigint").alias("_head"))
-    lo = F.col("_head") - F.lit(blk.BLOCKS_PER_DAY * days)
-    swaps = data.swaps.select(*decode.SWAP_COLUMNS)
-    rows = swaps.crossJoin(F.broadcast(head_df)).where(F.col("block_number").between(lo, F.col("_head")))
-    bounds = head_df.select(lo.alias("_start"), F.col("_head").alias("_end"))
-    rows = rows.drop("_head").crossJoin(F.broadcast(bounds))
+        head = data.logs.agg(F.max("block_number")).first()[0] or 0
+    start = head - blk.BLOCKS_PER_DAY * days
+    # Literal bounds reach the scan, so only the period's logs are read and decoded.
+    rows = decode.decode_swaps(data.logs.where(F.col("block_number").between(start, head)), data.constants)
     size = 1000
-    batch_start = F.col("_start") + F.floor((F.col("block_number") - F.col("_start")) / size) * size
-    batch_end = F.least(batch_start + (size - 1), F.col("_end"))
-    rows = rows.withColumn("_mid", F.floor((batch_start + batch_end) / 2).cast("bigint")).drop("_start", "_end")
+    batch_start = F.lit(start) + F.floor((F.col("block_number") - start) / size) * size
+    batch_end = F.least(batch_start + (size - 1), F.lit(head))
+    rows = rows.select(*decode.SWAP_COLUMNS, F.floor((batch_start + batch_end) / 2).cast("bigint").alias("_mid"))
     timed = blk.with_block_time(rows, data.blocks, "_mid", "timestamp").drop("_mid")
     return timed.select(*decode.SWAP_COLUMNS, "timestamp")
 

@@ -259,12 +259,12 @@ def append_new_swaps(spark: SparkSession, root: str) -> DataFrame:
 
 def swap_retention_cleanup(spark: SparkSession, root: str) -> DataFrame:
     data = ChainData(spark, root)
-    stored = data.swaps.select("tx_hash", "log_index", "pool_address", "block_time")
     out = _work(spark, "swap_retention_cleanup")
+    stored = files.stage(data.swaps, f"{out}/stored")
     kept = files.stage(maintenance.expire_swaps(stored), f"{out}/swaps")
     removed = stored.count() - kept.count()
     spark.createDataFrame([(removed,)], "removed bigint").write.parquet(f"{out}/removed")
-    return kept
+    return kept.select("tx_hash", "log_index", "pool_address", "block_time")
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,6 @@ stable_pools AS (
 ), daily_swaps AS (
   SELECT s.block_number, s.log_index, s.tx_hash, s.pool_address, DATE '1970-01-01' + CAST(floor(epoch_us(b.block_time) / 86400000000) AS INTEGER) AS date
   FROM stable_rows s ASOF JOIN blocks b ON s.block_number >= b.block_number
-  WHERE s.block_number < (SELECT max(block_number) FROM blocks)
 ),
 pc AS (
   SELECT DISTINCT lower(pool_address) AS pool_address, lower(token0) AS token0, lower(token1) AS token1, fee_tier

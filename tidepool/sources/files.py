@@ -33,19 +33,23 @@ SWAP_CSV_HEADER = ["blockNumber", "transactionHash", "poolAddress", "sender", "r
 DAILY_SWAP_CSV_HEADER = ["block_number", "tx_hash", "pool_address", "date"]
 
 
+# Text is written and read as it is: empty fields are NULL, and spaces around a value belong to it.
+CSV_OPTIONS = {"header": True, "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, header: list[str] | None = None,
               mode: str = "errorifexists") -> str:
     """Header CSV in a fixed column order with NULL written as an empty field."""
     cols = columns or df.columns
     out = df.select(*[F.col(c).alias(h) for c, h in zip(cols, header or cols)])
-    out.write.mode(mode).option("header", True).option("nullValue", "").csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, renames: dict[str, str] | None = None,
                    ignore_corrupt: bool = False) -> DataFrame:
     """Header CSV with a named schema (no inference); ``renames`` maps header names to column names."""
-    reader = spark.read.option("header", True).schema(schema)
+    reader = spark.read.options(**CSV_OPTIONS).schema(schema)
     if ignore_corrupt:
         reader = reader.option("ignoreCorruptFiles", True).option("mode", "DROPMALFORMED")
     df = reader.csv(path)
@@ -63,16 +67,26 @@ def written_dates(spark: SparkSession, path: str) -> DataFrame | None:
 def write_daily_partitions(df: DataFrame, path: str, skip_existing: bool = True) -> DataFrame:
     """One Parquet partition per date present in ``df`` (none for an empty day); already written days are skipped.
 
-    Returns the union of all days in the folder.
+    The last written day is written again, because its data may not have been complete. Nothing is replaced: each call
+    adds a ``run`` folder, and a day counts as its newest run has it. Returns the union of all days. Large days are
+    written by several tasks.
     """
     spark = df.sparkSession
     todo = df
     if skip_existing:
         done = written_dates(spark, path)
         if done is not None:
-            todo = df.join(F.broadcast(done), "date", "left_anti")
-    todo.repartition("date").write.mode("append").partitionBy("date").parquet(path)
-    return spark.read.parquet(path)
+            closed = done.where(F.col("date") < F.lit(done.agg(F.max("date")).first()[0]))
+            todo = df.join(F.broadcast(closed), "date", "left_anti")
+    (todo.hint("rebalance", "date").withColumn("run", F.lit(new_run_id())).write.mode("append")
+     .partitionBy("run", "date").parquet(path))
+    return newest_days(spark.read.parquet(path))
+
+
+def newest_days(days: DataFrame) -> DataFrame:
+    """The rows of each day's newest run."""
+    newest = days.groupBy("date").agg(F.max("run").alias("run"))
+    return days.join(F.broadcast(newest), ["date", "run"], "left_semi").drop("run")
 
 
 def new_run_id() -> str:
@@ -107,7 +121,7 @@ def has_version(spark: SparkSession, root: str, name: str, kind: str = "table")
 def publish_snapshot(df: DataFrame, root: str, name: str, as_of) -> tuple[str, str]:
     """A dated copy and a latest copy of ``df`` as header CSV, each in a new folder recorded in the version log.
 
-    The dated copy is written from ``df``; the latest copy from the dated files, so the plan runs once.
+    Both copies are written from ``df``, so both keep its order; pass a staged table when its plan is long.
     """
     spark = df.sparkSession
     day = (as_of.isoformat() if isinstance(as_of, (dt.date, dt.datetime)) else str(as_of))[:10]
@@ -115,17 +129,12 @@ def publish_snapshot(df: DataFrame, root: str, name: str, as_of) -> tuple[str, s
     dated = f"{root}/{name}/dated/{day}/{run}"
     latest = f"{root}/{name}/latest/{run}"
     write_csv(df, dated)
-    copy = spark.read.option("header", True).schema(_string_schema(df.columns)).csv(dated)
-    write_csv(copy, latest)
+    write_csv(df, latest)
     record_version(spark, root, name, "dated", dated, day)
     record_version(spark, root, name, "latest", latest, day)
     return dated, latest
 
 
-def _string_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType()) for c in columns])
-
-
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new path and return the written table (cuts lineage, survives lost executors)."""
     df.write.mode("errorifexists").parquet(path)
@@ -173,7 +182,7 @@ def read_daily_swaps(spark: SparkSession, path: str, start=None, end=None, fmt:
         df = (reader.option("header", True).option("mode", "DROPMALFORMED")
               .schema(DAILY_SWAP_SCHEMA).csv(path))
     else:
-        df = reader.parquet(path)
+        df = newest_days(reader.parquet(path))
     if start is not None:
         df = df.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:

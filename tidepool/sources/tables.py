@@ -16,9 +16,6 @@ CHAIN_TABLES = (
     "address_lines", "routed_lines", "stored_pools", "stored_daily_metrics",
 )
 
-# Upper bound on the rows of the constants table; it is configuration, never data that grows.
-MAX_CONSTANT_ROWS = 10_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -56,9 +53,7 @@ def load_constants(constants: DataFrame) -> ChainConstants:
     """Read the constants table (``list_name``, ``value``, ``label``) into a :class:`ChainConstants`."""
     rows = (constants.select(F.lower(F.trim("list_name")).alias("list_name"),
                              F.lower(F.trim("value")).alias("value"), F.col("label"))
-            .limit(MAX_CONSTANT_ROWS + 1).collect())
-    if len(rows) > MAX_CONSTANT_ROWS:
-        raise ValueError("the constants table is larger than a configuration list can be")
+            .distinct().collect())
     lists: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
         lists.setdefault(r["list_name"], []).append((r["value"], r["label"]))

@@ -65,13 +65,14 @@ def route_batch(batch: DataFrame, batch_id: int, constants: ChainConstants, pool
     pair = decode.decode_pair_swaps(logs, constants, pool_contracts)
     curve = decode.decode_curve_swaps(logs, constants, coin_lists)
     hops = _bucket(pair.unionByName(curve).select(*HOP_COLUMNS))
-    new_routers = _append_new(routers, f"{root}/{ROUTERS}", ["tx_hash"], f"{scratch}/routers", buckets)
-    new_hops = _append_new(hops, f"{root}/{HOPS}", ["tx_hash", "log_index"], f"{scratch}/hops", buckets)
+    _append_new(routers, f"{root}/{ROUTERS}", ["tx_hash"], f"{scratch}/routers", buckets)
+    _append_new(hops, f"{root}/{HOPS}", ["tx_hash", "log_index"], f"{scratch}/hops", buckets)
     # A transaction's router log and its hops share a block, so both sides live in the batch's buckets.
     all_routers = _stored(spark, f"{root}/{ROUTERS}", buckets)
     all_hops = _stored(spark, f"{root}/{HOPS}", buckets)
-    emitted = (new_hops.join(all_routers.select("tx_hash"), "tx_hash", "left_semi")
-               .unionByName(all_hops.join(new_routers.select("tx_hash"), "tx_hash", "left_semi")))
+    # All routed hops of these buckets are offered and those already written are left out, so a batch that is replayed
+    # after it stopped between two writes still delivers its hops.
+    emitted = all_hops.join(all_routers.select("tx_hash"), "tx_hash", "left_semi")
     emitted = emitted.dropDuplicates(["tx_hash", "log_index"]).select(
         *HOP_COLUMNS, F.lit("").alias("pool_id"), F.lit("").alias("sender"), F.lit("").alias("fee"), "block_bucket")
     _append_new(emitted.select(*ROUTED_SWAP_COLUMNS, "block_bucket"), f"{root}/{OUTPUT}", ["tx_hash", "log_index"],
