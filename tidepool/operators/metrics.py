@@ -7,7 +7,7 @@ per-group merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import day_sequence
@@ -42,5 +42,48 @@ def fill_missing_days(metrics: DataFrame) -> DataFrame:
         F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"))
 
 
+# Amounts are added in groups of 15 digits, whose sums fit a 38-digit decimal for any number of swaps.
+GROUP_DIGITS, GROUPS = 15, 6
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of the absolute values of base-10 integers of up to 90 digits, as text without losing a digit."""
+    digits = F.lpad(F.regexp_replace(amount, "^[+-]", ""), GROUPS * GROUP_DIGITS, "0")
+    text, carry = F.lit(""), F.lit(0).cast("decimal(38,0)")
+    base = F.lit(10 ** GROUP_DIGITS).cast("decimal(38,0)")
+    for k in reversed(range(GROUPS)):
+        part = F.substring(digits, k * GROUP_DIGITS + 1, GROUP_DIGITS).cast("decimal(15,0)")
+        total = (F.sum(part) + carry).cast("decimal(38,0)")
+        rest = total % base
+        text = F.concat(F.lpad(rest.cast("decimal(15,0)").cast("string"), GROUP_DIGITS, "0"), text)
+        # The remainder is taken off first: a rounded quotient could be one too high.
+        carry = ((total - rest) / base).cast("decimal(38,0)")
+    whole = F.regexp_replace(F.concat(carry.cast("string"), text), "^0+", "")
+    return F.when(whole == "", "0").otherwise(whole)
+
+
+def daily_pool_volume(swaps: DataFrame) -> DataFrame:
+    """Traded raw units of both tokens per pool and day; every swap counts with the size of its amounts."""
+    return swaps.groupBy("pool_address", "date").agg(exact_sum(F.col("amount0")).alias("volume_token0"),
+                                                     exact_sum(F.col("amount1")).alias("volume_token1"))
+
+
+def audit_stored_metrics(stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """Stored against recomputed pool-day counts on the days that both tables cover, with a status for each."""
+    counts = ["tx_count", "unique_users"]
+    sides = [df.select("pool_address", "date", *[F.col(c).alias(f"{side}_{c}") for c in counts])
+             for side, df in (("stored", stored), ("counted", counted))]
+    covers = [df.agg(F.min("date").alias("lo"), F.max("date").alias("hi")) for df in sides]
+    both = covers[0].unionByName(covers[1]).agg(F.max("lo").alias("_lo"), F.min("hi").alias("_hi"))
+    same = (F.col("stored_tx_count") == F.col("counted_tx_count")) & (
+        F.col("stored_unique_users") == F.col("counted_unique_users"))
+    status = (F.when(F.col("counted_tx_count").isNull(), "only_stored").when(F.col("stored_tx_count").isNull(), "only_counted")
+              .when(same, "equal").otherwise("different"))
+    return (sides[0].join(sides[1], ["pool_address", "date"], "full").crossJoin(F.broadcast(both))
+            .where(F.col("date").between(F.col("_lo"), F.col("_hi")))
+            .select("pool_address", "date", "stored_tx_count", "counted_tx_count", "stored_unique_users",
+                    "counted_unique_users", status.alias("status")))
+
+
 def swaps_per_day(rows: DataFrame) -> DataFrame:
     return rows.groupBy("date").agg(F.count(F.lit(1)).cast("bigint").alias("swaps"))

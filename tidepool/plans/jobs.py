@@ -43,6 +43,33 @@ def publish_feature_export(data: ChainData, out: str, as_of=None, seed: int = FE
                               "test": f"{out}/split/split=test"})
 
 
+def stablecoin_swap_logs(data: ChainData) -> DataFrame:
+    """Distinct swap-topic logs of stablecoin pools."""
+    c = data.constants
+    stable = pools.stablecoin_pools(data.pool_contracts, c)
+    rows = data.logs.where(decode.first_topic(data.logs) == c.topic("v3_swap")).select(
+        "block_number", "log_index", "tx_hash", F.lower("address").alias("pool_address"))
+    return decode.dedupe_by_block(rows.join(stable, "pool_address", "left_semi"))
+
+
+def backfill_calendar_days(data: ChainData, out: str, mode: str = "semimonthly", start=None, dates=None) -> DataFrame:
+    """Stablecoin swaps of chosen days only, a partition per day, with a file of the collected pools.
+
+    Days are the 1st and 15th of each month, the whole ``month`` of ``start``, or a ``list``; each covers a day's number
+    of blocks from its first block on, so a log can belong to two neighbouring days.
+    """
+    ranges = blk.fixed_day_ranges(data.blocks)
+    lo, hi = ranges.agg(F.min("date"), F.max("date")).first()
+    chosen = blk.collection_calendar(data.spark, start or lo, hi, mode, dates)
+    rows = blk.label_block_ranges(stablecoin_swap_logs(data), ranges.join(chosen, "date", "left_semi"))
+    written = files.write_daily_partitions(rows, f"{out}/daily_swaps")
+    written = written.select("block_number", "log_index", "tx_hash", "pool_address", "date")
+    collected = data.enriched_pools.join(written.select("pool_address").distinct(), "pool_address", "left_semi")
+    named = collected.withColumn("pool_name", F.concat_ws("/", "token0_symbol", "token1_symbol"))
+    files.write_csv(named, f"{out}/pools")
+    return written
+
+
 def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> DataFrame:
     """Swap-topic logs of stablecoin pools labelled with the day whose block range holds them.
 
@@ -50,12 +77,7 @@ def stablecoin_swap_rows(data: ChainData, first_day=None, last_day=None) -> Data
     Headers increase in time with the number, so a log's day is the UTC date of the nearest header at or below it. The
     last day has no upper end: the newest block, and later ones without a header, belong to it.
     """
-    c = data.constants
-    stable = pools.stablecoin_pools(data.pool_contracts, c)
-    rows = data.logs.where(decode.first_topic(data.logs) == c.topic("v3_swap")).select(
-        "block_number", "log_index", "tx_hash", F.lower("address").alias("pool_address"))
-    rows = decode.dedupe_by_block(rows.join(stable, "pool_address", "left_semi"))
-    timed = blk.with_block_time(rows, data.blocks).where(F.col("block_time").isNotNull())
+    timed = blk.with_block_time(stablecoin_swap_logs(data), data.blocks).where(F.col("block_time").isNotNull())
     dated = timed.withColumn("date", blk.utc_date(F.col("block_time")))
     if first_day is not None:
         dated = dated.where(F.col("date") >= F.lit(first_day).cast("date"))

@@ -249,8 +249,25 @@ def upsert_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     merged = maintenance.upsert_daily_metrics(touched, incoming, _run_time(data))
     untouched = stored.join(F.broadcast(incoming.select("date").distinct()), "date", "left_anti")
     out = _work(spark, "upsert_daily_metrics")
-    files.publish_version(untouched.select(*maintenance.METRIC_COLUMNS).unionByName(merged), out, "daily_metrics")
-    return files.read_version(spark, out, "daily_metrics").select(*maintenance.METRIC_COLUMNS)
+    files.publish_version(merged, out, "daily_metrics")
+    rewritten = files.read_version(spark, out, "daily_metrics")
+    return untouched.select(*maintenance.METRIC_COLUMNS).unionByName(rewritten.select(*maintenance.METRIC_COLUMNS))
+
+
+def daily_pool_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Exact traded amounts of both tokens per pool and day."""
+    return metrics.daily_pool_volume(ChainData(spark, root).swaps)
+
+
+def stored_metrics_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily metrics compared with counts recomputed from the logs."""
+    data = ChainData(spark, root)
+    return metrics.audit_stored_metrics(data.table("stored_daily_metrics"), data.daily_metrics)
+
+
+def calendar_swap_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Stablecoin swaps of the 1st and 15th of each month."""
+    return jobs.backfill_calendar_days(ChainData(spark, root), _work(spark, "calendar_swap_backfill"))
 
 
 def append_new_swaps(spark: SparkSession, root: str) -> DataFrame:
@@ -506,7 +523,7 @@ DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
 def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored pools and daily metrics to a relational database and read the metrics back in parallel.
+    """Write the stored pools and daily metrics to a relational database and read both back, the metrics in parallel.
 
     The database is an in-memory Derby instance inside the Spark driver's JVM, so only that process sees it; a
     deployment passes its own JDBC URL to :mod:`tidepool.sources.jdbc`.
@@ -521,4 +538,5 @@ def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
     bounds = metrics_table.agg(F.min("date"), F.max("date")).first()
     back = jdbc.read_jdbc_table(spark, url, "DAILY_METRICS", props, "date", bounds[0], bounds[1], 4)
     out = _work(spark, "metrics_database_sync")
+    files.stage(jdbc.read_jdbc_table(spark, url, "POOLS", props), f"{out}/pools")
     return files.stage(back, f"{out}/daily_metrics")

@@ -33,7 +33,9 @@ dmetrics AS (
   FROM grid g LEFT JOIN dmetrics m USING (pool_address, date)
 ), denrich AS (
   SELECT pc.pool_address, coalesce(t0.symbol, 'UNKNOWN') AS s0, coalesce(t1.symbol, 'UNKNOWN') AS s1, pc.fee_tier
-  FROM (SELECT DISTINCT pool_address FROM daily_swaps) a JOIN pc USING (pool_address)
+  FROM (SELECT DISTINCT lower(address) AS pool_address FROM logs
+        WHERE lower(topics[1]) = (SELECT value FROM consts WHERE list_name = 'topic' AND label = 'v3_swap') AND len(topics) = 3
+          AND regexp_full_match(data, '0x[0-9a-fA-F]{320}')) a JOIN pc USING (pool_address)
   LEFT JOIN tk t0 ON t0.token = pc.token0 LEFT JOIN tk t1 ON t1.token = pc.token1
 ), drolled AS (
   SELECT f.pool_address, f.date, f.tx_count, f.unique_users,
