@@ -20,11 +20,13 @@ def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
 def top_pools_by_swaps(swaps: DataFrame, pools: DataFrame, k: int = 5, day=None) -> DataFrame:
     """The ``k`` busiest pools with swaps, distinct senders-or-recipients and a name (the address when unresolved)."""
     s = swaps if day is None else swaps.where(F.col("date") == F.lit(day).cast("date"))
-    parts = s.select("pool_address", F.posexplode(F.array("sender", "recipient")).alias("_pos", "_addr"))
-    per_pool = parts.groupBy("pool_address").agg(F.count_if(F.col("_pos") == 0).cast("bigint").alias("swaps"),
-                                                 F.count_distinct("_addr").cast("bigint").alias("unique_users"))
     order = [F.col("swaps").desc(), F.col("pool_address")]
-    top = per_pool.orderBy(*order).limit(k)
+    top = s.groupBy("pool_address").agg(F.count(F.lit(1)).alias("swaps")).orderBy(*order).limit(k)
+    # Only the k busiest pools need their exact number of users.
+    users = (s.join(top, "pool_address", "left_semi")
+             .select("pool_address", F.explode(F.array("sender", "recipient")).alias("_addr"))
+             .groupBy("pool_address").agg(F.count_distinct("_addr").alias("unique_users")))
+    top = top.join(users, "pool_address")
     names = pools.select("pool_address", F.concat_ws("/", "token0_symbol", "token1_symbol").alias("_name"))
     top = top.join(names, "pool_address", "left").withColumn(
         "pool_name", F.coalesce(F.col("_name"), F.col("pool_address")))

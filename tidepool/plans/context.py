@@ -21,10 +21,14 @@ SWAP_TABLE_COLUMNS = decode.SWAP_COLUMNS + ["block_time", "date"]
 
 
 class ChainData:
-    def __init__(self, spark: SparkSession, root: str, logs_path: str | None = None):
+    """``block_range`` limits the logs to an inclusive range of blocks, which reaches their scan."""
+
+    def __init__(self, spark: SparkSession, root: str, logs_path: str | None = None,
+                 block_range: tuple[int, int] | None = None):
         self.spark = spark
         self.root = root
         self.logs_path = logs_path
+        self.block_range = block_range
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -36,9 +40,8 @@ class ChainData:
     @property
     def logs(self) -> DataFrame:
         """The landed logs: ``{root}/logs.parquet``, or a folder written by ``land_logs`` when one is given."""
-        if self.logs_path:
-            return self.spark.read.parquet(self.logs_path)
-        return self.table("logs")
+        logs = self.spark.read.parquet(self.logs_path) if self.logs_path else self.table("logs")
+        return logs.where(F.col("block_number").between(*self.block_range)) if self.block_range else logs
 
     @property
     def blocks(self) -> DataFrame:

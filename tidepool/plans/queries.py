@@ -56,9 +56,20 @@ def feature_export(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Parameters the registered queries use when a job takes one -------------------------------------------------
 
-def _latest_swap_date(data: ChainData):
-    """The latest UTC date with swaps: the day a daily run collects when no day is given."""
-    return data.swaps.agg(F.max("date")).first()[0]
+def _latest_swap_day(spark: SparkSession, root: str) -> tuple[ChainData, object]:
+    """The latest UTC date with swaps, which a daily run collects when no day is given, and the data of its blocks.
+
+    The day becomes a range of block numbers, so the collection itself reads and decodes one day of logs.
+    """
+    data = ChainData(spark, root)
+    newest = decode.decode_swaps(data.logs, data.constants).agg(F.max("block_number")).first()[0]
+    dated = data.blocks.select("block_number", utc_date(F.col("block_time")).alias("date"))
+    day = dated.where(F.col("block_number") <= F.lit(newest)).agg(F.max("date")).first()[0]
+    if day is None:
+        return data, None
+    first = dated.where(F.col("date") == F.lit(day)).agg(F.min("block_number")).first()[0]
+    after = dated.where(F.col("date") > F.lit(day)).agg(F.min("block_number")).first()[0]
+    return ChainData(spark, root, block_range=(first, after - 1 if after else newest)), day
 
 
 def _run_time(data: ChainData):
@@ -219,14 +230,13 @@ def new_pools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collection_summary(spark: SparkSession, root: str) -> DataFrame:
-    data = ChainData(spark, root)
-    return jobs.collection_summary(data, _latest_swap_date(data), data.table("stored_pools"))
+    data, day = _latest_swap_day(spark, root)
+    return jobs.collection_summary(data, day, data.table("stored_pools"))
 
 
 def daily_collection(spark: SparkSession, root: str) -> DataFrame:
     """Collect the latest swap day into new versions of the stored pool and metrics tables."""
-    data = ChainData(spark, root)
-    day = _latest_swap_date(data)
+    data, day = _latest_swap_day(spark, root)
     return jobs.collect_daily(data, day, data.table("stored_pools"), data.table("stored_daily_metrics"),
                               _work(spark, "daily_collection")).table.select(*maintenance.METRIC_COLUMNS)
 
