@@ -157,6 +157,8 @@ def test_mix_meets_targets_and_caps(spark):
     assert sorted(map(str, rows)) == sorted(map(str, again))
     cut = mixing.mixed_documents(documents(spark, texts, sources), block_words=64).collect()
     assert all(len(r["text"].split()) == r["mix_words"] for r in cut)
+    twice = mixing.mixed_documents(documents(spark, texts, sources).withColumn("mix_pass", F.lit("clash")), block_words=64)
+    assert twice.count() == len(cut) and dict(twice.dtypes)["mix_pass"] == "int"
 
 
 def test_embeddings_match_brute_force(spark):

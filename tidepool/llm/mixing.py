@@ -156,8 +156,9 @@ def first_words(text: Column, n: Column) -> Column:
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents as the mix uses them: a row per document and pass, its text cut to the words taken.
 
-    Keeps all columns of ``documents`` and adds mix_position, mix_pass and mix_words.
+    Keeps all columns of ``documents`` and adds mix_position, mix_pass and mix_words, in place of any of these names.
     """
+    documents = documents.drop("mix_position", "mix_pass", "mix_words", "mix_size")
     mix = (mix_sources(documents, **options).filter("taken > 0")
            .select("doc_id", F.col("size").alias("mix_size"), F.col("pass").alias("mix_pass"),
                    F.col("taken").alias("mix_words"), F.col("position").alias("mix_position")))
