@@ -45,7 +45,7 @@ def test_export_and_routing_scan_the_logs_once(spark, sf01):
                routing.routed_swaps(data.logs, data.constants, data.pool_contracts,
                                     decode.curve_coin_lists(data.table("pool_coins")))):
         final = _final_plan(df)
-        assert len(re.findall(r"FileScan parquet \[block_number#\d+L,log_index", final)) == 1
+        assert len(re.findall(r"FileScan parquet .*logs\.parquet", final)) == 1
 
 
 def test_swap_shuffle_does_not_carry_the_payload(spark, sf01):

@@ -113,14 +113,15 @@ def label_block_ranges(df: DataFrame, ranges: DataFrame, block_col: str = "block
     """Range join: each row of ``df`` with every ``(date, start_block, end_block)`` range holding its block.
 
     Ranges are inclusive and may overlap. Each range is exploded into the fixed-width block buckets it touches, so the
-    join is an equi-join on the bucket plus a range filter, never a nested loop over all ranges.
+    join is an equi-join on the bucket plus a range filter, never a nested loop over all ranges. There is one range a
+    day, so they are broadcast and no bucket of busy days is gathered in one task.
     """
     exploded = ranges.select(
         "date", "start_block", "end_block",
         F.explode(F.sequence(F.floor(F.col("start_block") / bucket), F.floor(F.col("end_block") / bucket)))
         .alias("_bucket"))
     keyed = df.withColumn("_bucket", F.floor(F.col(block_col) / bucket))
-    joined = keyed.join(exploded, "_bucket").where(F.col(block_col).between(F.col("start_block"), F.col("end_block")))
+    joined = keyed.join(F.broadcast(exploded), "_bucket").where(F.col(block_col).between(F.col("start_block"), F.col("end_block")))
     return joined.drop("_bucket", "start_block", "end_block")
 
 
@@ -131,6 +132,23 @@ def fixed_day_ranges(blocks: DataFrame, width: int = BLOCKS_PER_DAY, **kwargs) -
                          (F.col("block_number") + width - 1).alias("end_block"))
 
 
+def scheduled_ranges(blocks: DataFrame, width: int = BLOCKS_PER_DAY) -> DataFrame:
+    """Block range of each midnight collection: the ``width`` blocks up to the newest one at its run date's 00:00 UTC.
+
+    Runs start the day after the first header. A block is first seen by the run that follows its time; a run before
+    which no new block came has the head of the one before.
+    """
+    seen = F.date_add(utc_date(F.col("block_time") - F.expr("INTERVAL 1 MICROSECOND")), 1)
+    heads = blocks.groupBy(seen.alias("date")).agg(F.max("block_number").alias("_head"))
+    bounds = blocks.agg(F.date_add(F.min(utc_date(F.col("block_time"))), 1).alias("_lo"),
+                        F.max(utc_date(F.col("block_time"))).alias("_hi")).where("_lo <= _hi")
+    runs = bounds.select(F.explode(day_sequence(F.col("_lo"), F.col("_hi"))).alias("date"), F.lit(True).alias("_run"))
+    # One row per date, so the running maximum over all dates stays small.
+    so_far = F.max("_head").over(Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+    dated = heads.join(runs, "date", "full").withColumn("end_block", so_far).where("_run")
+    return dated.select("date", (F.col("end_block") - width).alias("start_block"), "end_block")
+
+
 def stamp_batch_midpoint(swaps: DataFrame, blocks: DataFrame, start: int | None = None, end: int | None = None,
                          size: int = 1000) -> DataFrame:
     """Time each swap by the middle block of its ``size``-block batch, as batch collection does.

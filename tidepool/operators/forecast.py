@@ -174,17 +174,20 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
         tree = DecisionTreeRegressor(featuresCol="features", labelCol="grad", predictionCol="_step",
                                      maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed).fit(train)
         trees.append(tree)
-        state = tree.transform(state).withColumn("pred", F.col("pred") + F.lit(learning_rate) * F.col("_step"))
-        state = state.drop("_step")
-        # A reliable checkpoint every few rounds bounds the lineage that each round and a lost executor replay.
-        if r % checkpoint_every == 0:
-            state = state.checkpoint()
+        before = state
+        state = tree.transform(before).select(
+            "features", "target", "is_validation", (F.col("pred") + F.lit(learning_rate) * F.col("_step")).alias("pred"))
+        # Each round reads the kept predictions of the one before. A reliable checkpoint every few rounds bounds what a
+        # lost executor replays.
+        state = state.checkpoint() if r % checkpoint_every == 0 else state.persist()
         loss = val_loss(state)
+        before.unpersist()
         history.append(loss)
         if loss < best - 1e-12:
             best, best_rounds = loss, r
         elif r - best_rounds >= patience:
             break
+    state.unpersist()
     model.trees = trees[:best_rounds]
     model.history = history
     return model

@@ -1,8 +1,7 @@
 """Aggregator-routed swaps: every pool swap inside a transaction that a router took part in.
 
-The routed transactions are the hashes of logs emitted by a router. Swaps are kept with a semi-join on the hash, so
-Spark shuffles (or broadcasts, when adaptive execution finds the hash set small) only the hash column of the router
-logs, never a per-transaction call.
+Swap and router logs are partitioned once by transaction. A window over each transaction's few logs finds those that a
+router took part in, and only their swaps are decoded and joined to pools.
 """
 
 from __future__ import annotations
@@ -19,27 +18,27 @@ ROUTED_SWAP_COLUMNS = ["tx_hash", "log_index", "pool_address", "input_token", "o
                        "protocol", "pool_id", "sender", "fee"]
 
 
-def routed_transactions(logs: DataFrame, constants: ChainConstants) -> DataFrame:
-    """Distinct hashes of transactions in which a router emitted a log."""
-    return logs.where(F.lower("address").isin(*constants.routers)).select("tx_hash").distinct()
+def routed_logs(logs: DataFrame, constants: ChainConstants) -> DataFrame:
+    """Swap logs of the transactions in which a router emitted a log, each log once."""
+    swap = decode.first_topic(logs).isin(*[constants.topic(t) for t in ("v3_swap", "v2_swap", "curve_exchange")])
+    router = F.coalesce(F.lower("address").isin(*constants.routers), F.lit(False))
+    relevant = logs.where(swap | router).select("block_number", "log_index", "tx_hash", "address", "topics", "data")
+    once = decode.dedupe_logs(relevant.repartition(F.col("tx_hash")))
+    flagged = once.withColumn("_routed", F.max(router).over(Window.partitionBy("tx_hash")))
+    return flagged.where("_routed").drop("_routed")
 
 
 def routed_swaps(logs: DataFrame, constants: ChainConstants, pool_contracts: DataFrame, coin_lists: DataFrame,
                  direction: str = "trade") -> DataFrame:
     """Uniswap V2/V3 and Curve swaps of routed transactions, labelled by protocol; V4 swaps give no row.
 
-    One filtered scan of the logs feeds the router hashes and both decoders: the relevant rows (swap topics and
-    router logs) are selected once, and the three branches read that same subplan, so Spark reuses its exchange.
+    Both decoders read the same routed logs, whose exchange Spark reuses, so the logs are scanned and shuffled once.
     Pool id, sender and fee stay empty strings, as the stored window files have them.
     """
-    topics = [constants.topic(t) for t in ("v3_swap", "v2_swap", "curve_exchange")]
-    relevant = decode.dedupe_logs(
-        logs.where(decode.first_topic(logs).isin(*topics) | F.lower("address").isin(*constants.routers)).select(
-            "block_number", "log_index", "tx_hash", "address", "topics", "data"))
-    routed = routed_transactions(relevant, constants)
-    pair = decode.decode_pair_swaps(relevant, constants, pool_contracts, direction)
-    curve = decode.decode_curve_swaps(relevant, constants, coin_lists)
-    hops = pair.unionByName(curve).join(routed, "tx_hash", "left_semi")
+    routed = routed_logs(logs, constants)
+    pair = decode.decode_pair_swaps(routed, constants, pool_contracts, direction)
+    curve = decode.decode_curve_swaps(routed, constants, coin_lists)
+    hops = pair.unionByName(curve)
     return hops.select("tx_hash", "log_index", "pool_address", "input_token", "output_token", "block_number",
                        "protocol", F.lit("").alias("pool_id"), F.lit("").alias("sender"), F.lit("").alias("fee"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.hexwords import decimal_text_to_double
+from tidepool.operators.decode import pool_tokens
 from tidepool.operators.pools import DEFAULT_DECIMALS, token_facts
 from tidepool.sources.tables import ChainConstants
 
@@ -39,10 +40,53 @@ def with_decimals(states: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def v3_price(sqrt_price_text: Column, dec0: Column, dec1: Column) -> Column:
     """``(sqrt_price / 2^96)^2 * 10^dec0 / 10^dec1``: token1 per token0 in whole units."""
-    ratio = decimal_text_to_double(sqrt_price_text) / F.lit(Q96)
+    return price_of_root(decimal_text_to_double(sqrt_price_text), dec0, dec1)
+
+
+def price_of_root(sqrt_price: Column, dec0: Column, dec1: Column) -> Column:
+    ratio = sqrt_price / F.lit(Q96)
     return ratio * ratio * F.pow(F.lit(10.0), dec0) / F.pow(F.lit(10.0), dec1)
 
 
+def pool_liquidity_history(swaps: DataFrame, pool_contracts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Closing liquidity and price of each pool and day with swaps, and the day's lowest and highest price.
+
+    The price of token0 in token1 rises with its root, so the extremes are taken before the pool's decimals are known.
+    Pools without known tokens have no prices.
+    """
+    root = decimal_text_to_double(F.col("sqrt_price_x96"))
+    closing = F.max_by(F.struct("liquidity", "sqrt_price_x96", root.alias("_root")),
+                       F.struct("block_number", "log_index", "tx_hash"))
+    days = swaps.groupBy("pool_address", "date").agg(closing.alias("_close"), F.min(root).alias("_low"),
+                                                     F.max(root).alias("_high"))
+    known = with_decimals(pool_tokens(pool_contracts), tokens).select("pool_address", "dec0", "dec1")
+    price = [price_of_root(F.col(c), F.col("dec0"), F.col("dec1")).alias(name)
+             for c, name in (("_close._root", "price"), ("_low", "price_low"), ("_high", "price_high"))]
+    return days.join(known, "pool_address", "left").select(
+        "pool_address", "date", "_close.liquidity", "_close.sqrt_price_x96", *price)
+
+
+def pool_fee_yield(swaps: DataFrame, snapshots: DataFrame, tokens: DataFrame, constants: ChainConstants,
+                   days: int = 7) -> DataFrame:
+    """Yearly fee income of each V3 WETH pool as a fraction of its value, from the ``swaps`` of the last ``days`` days.
+
+    Volume is counted on the pool's WETH side. A pool without swaps earns 0; one without a value or a fee has no yield.
+    """
+    weth = constants.weth
+    report = pool_state_report(snapshots, tokens, constants).where("protocol = 'v3'")
+    sides = latest_snapshots(snapshots).select("pool_address", (F.col("token0") == weth).alias("_weth0"))
+    amount = F.abs(decimal_text_to_double(F.when(F.col("_weth0"), F.col("amount0")).otherwise(F.col("amount1"))))
+    volumes = (swaps.select("pool_address", "amount0", "amount1").join(sides, "pool_address")
+               .groupBy("pool_address").agg(F.sum(amount).alias("_raw")))
+    decimals = token_facts(tokens).where(F.col("token") == weth).agg(
+        F.coalesce(F.max("decimals"), F.lit(DEFAULT_DECIMALS)).alias("_decimals"))
+    out = report.join(volumes, "pool_address", "left").crossJoin(F.broadcast(decimals))
+    out = out.withColumn("volume_eth", F.coalesce(F.col("_raw") / F.pow(F.lit(10.0), F.col("_decimals")), F.lit(0.0)))
+    out = out.withColumn("fees_eth", F.col("volume_eth") * F.col("fee_fraction"))
+    apr = F.when(F.col("tvl_eth") != 0, F.col("fees_eth") / F.col("tvl_eth") * F.lit(365.0) / F.lit(days))
+    return out.select("pool_address", "volume_eth", "fees_eth", "tvl_eth", "fee_fraction", apr.alias("fee_apr"))
+
+
 def eth_price_usd(snapshots: DataFrame, tokens: DataFrame, constants: ChainConstants) -> DataFrame:
     """One row: the oracle pool's ETH price in USD (inverted when WETH is token1), else 2500 as ``fallback``."""
     oracle = latest_snapshots(snapshots).where(F.col("pool_address") == (constants.oracle_pool or ""))

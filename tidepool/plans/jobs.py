@@ -6,6 +6,7 @@ runs once, lineage is cut, and a lost executor only re-runs the tasks of the cur
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import labels as lb
 from tidepool.operators import blocks as blk
-from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, splits
+from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, routing, splits
 from tidepool.plans.context import ChainData
 from tidepool.sources import files
 
@@ -30,10 +31,7 @@ def publish_feature_export(data: ChainData, out: str, as_of=None, seed: int = FE
     """Stage the export table, publish it as dated and latest header CSV ordered newest first, and write an exact
     80/20 seeded random train/test split."""
     staged = files.stage(data.export, f"{out}/staged")
-    if as_of is None:
-        as_of = staged.agg(F.max("date")).first()[0]
-    ordered = staged.orderBy(F.col("date").desc(), F.col("tx_count").desc(), F.col("pool_address"))
-    dated, latest = files.publish_snapshot(ordered.select(*files.FEATURE_CSV_COLUMNS), out, "pool_features", as_of)
+    dated, latest = publish_feature_files(staged, out, as_of)
     flagged = splits.random_split(staged, seed, 0.8)
     split = F.when(F.col("is_train"), "train").otherwise("test").alias("split")
     # One pass writes both sets: folders split=train and split=test, each a header CSV of the 25 columns.
@@ -43,6 +41,14 @@ def publish_feature_export(data: ChainData, out: str, as_of=None, seed: int = FE
                               "test": f"{out}/split/split=test"})
 
 
+def publish_feature_files(staged: DataFrame, out: str, as_of=None) -> tuple[str, str]:
+    """Dated and latest header CSV of a staged feature table, newest and busiest rows first."""
+    if as_of is None:
+        as_of = staged.agg(F.max("date")).first()[0]
+    ordered = staged.orderBy(F.col("date").desc(), F.col("tx_count").desc(), F.col("pool_address"))
+    return files.publish_snapshot(ordered.select(*files.FEATURE_CSV_COLUMNS), out, "pool_features", as_of)
+
+
 def stablecoin_swap_logs(data: ChainData) -> DataFrame:
     """Distinct swap-topic logs of stablecoin pools."""
     c = data.constants
@@ -216,15 +222,74 @@ def publish_swap_history(data: ChainData, out: str, head=None, days: int = 30) -
     return Published(staged, {"swaps": f"{out}/swaps", "summary": f"{out}/summary"})
 
 
-def publish_rolling_graphs(routed: DataFrame, out: str, as_of) -> Published:
+def replay_collections(data: ChainData, stored_pools: DataFrame, out: str) -> Published:
+    """Counts of every midnight collection under its run date, for known pools, with one record per run.
+
+    Ranges of neighbouring runs can overlap; a swap counts in each run whose range holds it.
+    """
+    ranges = files.stage(blk.scheduled_ranges(data.blocks), f"{out}/ranges")
+    swaps = decode.decode_swaps(data.logs, data.constants).select("pool_address", "block_number", "sender", "recipient")
+    counts = files.stage(metrics.daily_pool_metrics(blk.label_block_ranges(swaps, ranges)), f"{out}/counts")
+    active = counts.groupBy("date").agg(F.sum("tx_count").alias("_swaps"), F.count(F.lit(1)).alias("_pools"))
+    (ranges.join(active, "date", "left").select(
+        F.col("date").alias("run_date"), "start_block", "end_block",
+        F.coalesce("_swaps", F.lit(0)).alias("swaps_collected"), F.coalesce("_pools", F.lit(0)).alias("pools_active"))
+     .write.parquet(f"{out}/runs"))
+    resolved = pools.enrich_pools(counts.select("pool_address"), data.pool_contracts, data.tokens, data.constants)
+    known = stored_pools.select("pool_address").unionByName(resolved.select("pool_address")).distinct()
+    return Published(pools.known_pool_metrics(counts, known), {"runs": f"{out}/runs"})
+
+
+def update_routed_windows(data: ChainData, stored: DataFrame, out: str, as_of, span: int = graph.SLIDE_STEP) -> Published:
+    """Merge the routed swaps of the newest ``span`` blocks into the stored ones, and publish each window and its graph.
+
+    A transaction that is extracted again replaces its stored rows. Window files have the layout of the stored ones.
+    """
+    head = data.logs.agg(F.max("block_number")).first()[0] or 0
+    recent = data.logs.where(F.col("block_number") > head - span)
+    fresh = routing.routed_swaps(recent, data.constants, data.pool_contracts,
+                                 decode.curve_coin_lists(data.table("pool_coins")))
+    columns = graph.ROUTED_COLUMNS[2:]
+    longest = max(length for _, length in graph.TIMEFRAMES)
+    merged = graph.slide_window(stored.select(*columns), fresh.select(*columns), head, longest)
+    updated = files.stage(merged, f"{out}/updated")
+    windows = files.stage(graph.trailing_windows(updated, head).select("timeframe", *columns), f"{out}/windows")
+    paths = {}
+    for name, _ in graph.TIMEFRAMES:
+        paths[name] = files.write_routed_window(windows.where(F.col("timeframe") == name), f"{out}/window_{name}")
+    publish_rolling_graphs(updated, f"{out}/graphs", as_of, head)
+    return Published(windows, paths)
+
+
+def token_hops(edges: DataFrame, start: str, out: str) -> DataFrame:
+    """Fewest edges from the token ``start`` to each token of a token graph, NULL where no path leads.
+
+    Breadth-first: each step joins the tokens reached last to their neighbours and stages those not reached before, so
+    only as many jobs run as the longest of the shortest paths has edges.
+    """
+    ends = edges.select("node1", "node2").unionByName(
+        edges.select(F.col("node2").alias("node1"), F.col("node1").alias("node2")))
+    links = files.stage(ends.distinct().toDF("token_address", "_next"), f"{out}/links")
+    tokens = links.select("token_address").distinct()
+    found = tokens.where(F.col("token_address") == start)
+    for hops in itertools.count():
+        found = files.stage(found.withColumn("hops", F.lit(hops)), f"{out}/reached/step={hops}")
+        reached = edges.sparkSession.read.parquet(f"{out}/reached").select("token_address", "hops")
+        if found.isEmpty():
+            return tokens.join(reached, "token_address", "left")
+        found = (links.join(found, "token_address").select(F.col("_next").alias("token_address")).distinct()
+                 .join(reached, "token_address", "left_anti"))
+
+
+def publish_rolling_graphs(routed: DataFrame, out: str, as_of, head: int | None = None) -> Published:
     """One graph file per timeframe, and dated snapshots of the 1D window and its graph."""
-    staged = files.stage(graph.rolling_token_graphs(routed), f"{out}/staged")
+    staged = files.stage(graph.rolling_token_graphs(routed, head), f"{out}/staged")
     for name, _ in graph.TIMEFRAMES:
         path = f"{out}/graph_{name}/{files.new_run_id()}"
         files.write_csv(staged.where(F.col("timeframe") == name).drop("timeframe"), path)
         files.record_version(routed.sparkSession, out, f"graph_{name}", "table", path)
-    window_1d = graph.trailing_windows(routed).where(F.col("timeframe") == "1D").drop("timeframe")
-    files.publish_snapshot(window_1d.select(*graph.ROUTED_COLUMNS[2:]), out, "window_1D", as_of)
+    window_1d = graph.trailing_windows(routed, head).where(F.col("timeframe") == "1D")
+    files.publish_snapshot(window_1d, out, "window_1D", as_of, files.write_routed_window)
     files.publish_snapshot(staged.where(F.col("timeframe") == "1D").drop("timeframe"), out, "graph_1D", as_of)
     return Published(staged, {"root": out})
 

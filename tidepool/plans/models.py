@@ -145,6 +145,30 @@ def train_grid(data: ChainData, store: str, horizons=(1, 3, 7), lags=(3, 7, 14),
     return reduce(DataFrame.unionByName, parts)
 
 
+def forecast_board(data: ChainData, store: str, horizons=(1, 3, 7), max_lag: int = 7) -> DataFrame:
+    """Predicted growth of every complete pool on the latest date, as a log rate and in percent, per horizon.
+
+    Each horizon's stored model is loaded with its dictionary; missing ones are trained first.
+    """
+    spark = data.spark
+    prepared = prepare(data)
+    missing = [h for h in horizons if not has_model(spark, store, h, max_lag)]
+    _concurrently([lambda h=h: train_and_store(data, store, h, max_lag, prepared) for h in missing], workers=len(horizons))
+    latest = prepared.export.agg(F.max("date")).first()[0]
+    matrix = forecast.model_feature_matrix(prepared.export, prepared.dictionary, max_lag).drop("contract")
+    rows = files.stage(matrix.where(F.col("date") == F.lit(latest)), f"{prepared.work}/latest")
+    names = prepared.export.where(F.col("date") == F.lit(latest)).select("pool_address", "pool_name")
+    parts = []
+    for h in horizons:
+        model, dictionary = load_model(spark, store, h, max_lag)
+        scored = model.predict(forecast.encode_pools(rows, dictionary), "predicted_growth_rate")
+        parts.append(scored.select("pool_address", F.lit(h).alias("horizon"), "date", "tx_count", "predicted_growth_rate"))
+    board = reduce(DataFrame.unionByName, parts).join(names, "pool_address")
+    return board.select("pool_address", "horizon", "pool_name", F.col("date").alias("prediction_date"),
+                        F.col("tx_count").alias("current_tx_count"), "predicted_growth_rate",
+                        forecast.growth_percent(F.col("predicted_growth_rate")).alias("growth_percent"))
+
+
 def predict_top_pools(data: ChainData, store: str, horizon: int = 1, max_lag: int = 7, top_n: int = 10) -> DataFrame:
     """Score the complete pools on the latest date; rank descending with ties averaged, truncated; top ``top_n``."""
     spark = data.spark

@@ -56,10 +56,10 @@ def feature_export(spark: SparkSession, root: str) -> DataFrame:
 
 # --- Parameters the registered queries use when a job takes one -------------------------------------------------
 
-def _latest_swap_day(spark: SparkSession, root: str) -> tuple[ChainData, object]:
+def _latest_swap_day(spark: SparkSession, root: str, days: int = 1) -> tuple[ChainData, object]:
     """The latest UTC date with swaps, which a daily run collects when no day is given, and the data of its blocks.
 
-    The day becomes a range of block numbers, so the collection itself reads and decodes one day of logs.
+    The day, or the last ``days`` up to it, becomes a range of block numbers, so only their logs are read and decoded.
     """
     data = ChainData(spark, root)
     newest = decode.decode_swaps(data.logs, data.constants).agg(F.max("block_number")).first()[0]
@@ -67,7 +67,7 @@ def _latest_swap_day(spark: SparkSession, root: str) -> tuple[ChainData, object]
     day = dated.where(F.col("block_number") <= F.lit(newest)).agg(F.max("date")).first()[0]
     if day is None:
         return data, None
-    first = dated.where(F.col("date") == F.lit(day)).agg(F.min("block_number")).first()[0]
+    first = dated.where(F.col("date") > F.date_sub(F.lit(day), days)).agg(F.min("block_number")).first()[0]
     after = dated.where(F.col("date") > F.lit(day)).agg(F.min("block_number")).first()[0]
     return ChainData(spark, root, block_range=(first, after - 1 if after else newest)), day
 
@@ -280,6 +280,13 @@ def calendar_swap_backfill(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backfill_calendar_days(ChainData(spark, root), _work(spark, "calendar_swap_backfill"))
 
 
+def scheduled_collection_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that each midnight collection stored under its run date, with a record of every run."""
+    data = ChainData(spark, root)
+    out = _work(spark, "scheduled_collection_replay")
+    return jobs.replay_collections(data, data.table("stored_pools"), out).table
+
+
 def append_new_swaps(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.append_new_swaps(None, ChainData(spark, root).swaps)
 
@@ -306,6 +313,18 @@ def pool_state_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_pool_state_report(report, _work(spark, "pool_state_report"), _run_time(data)).table
 
 
+def pool_liquidity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closing liquidity and price range of each pool, from the state its swap logs carry."""
+    data = ChainData(spark, root)
+    return states.pool_liquidity_history(data.swaps, data.pool_contracts, data.tokens)
+
+
+def pool_fee_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly fee yield of the WETH pools, from the swaps of the last seven days."""
+    data, _ = _latest_swap_day(spark, root, days=7)
+    return states.pool_fee_yield(data.swaps, data.table("pool_snapshots"), data.tokens, data.constants, days=7)
+
+
 def eth_price_usd(spark: SparkSession, root: str) -> DataFrame:
     data = ChainData(spark, root)
     return states.eth_price_usd(data.table("pool_snapshots"), data.tokens, data.constants)
@@ -472,6 +491,20 @@ def rolling_token_graphs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_rolling_graphs(routed, _work(spark, "rolling_token_graphs"), as_of).table
 
 
+def routed_window_update(spark: SparkSession, root: str) -> DataFrame:
+    """The five stored windows after merging the newest hour of routed swaps, published with their token graphs."""
+    data = ChainData(spark, root)
+    return jobs.update_routed_windows(data, _routed_lines(data), _work(spark, "routed_window_update"),
+                                      _run_time(data)).table
+
+
+def token_route_hops(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest swaps from WETH to each token of the routed-swap graph."""
+    data = ChainData(spark, root)
+    return jobs.token_hops(graph.token_graph(_routed(data), min_txns=1), data.constants.weth,
+                           _work(spark, "token_route_hops"))
+
+
 def sliding_window_replay(spark: SparkSession, root: str) -> DataFrame:
     state = graph.replay_sliding_window(_routed(ChainData(spark, root)))
     return state.select("tx_hash", "log_index", "pool_address", "input_token", "output_token", "block_number",
@@ -504,6 +537,11 @@ def top_pool_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=10)
 
 
+def growth_forecast_board(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted growth in percent of every complete pool, 1, 3 and 7 days ahead."""
+    return models.forecast_board(ChainData(spark, root), models.model_store(spark, root))
+
+
 def growth_model_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
     return models.holdout_evaluation(ChainData(spark, root), models.model_store(spark, root), horizons=(1, 3, 7))
 
@@ -532,15 +570,36 @@ def approx_window_traders(spark: SparkSession, root: str) -> DataFrame:
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored pools and daily metrics to a relational database and read both back, the metrics in parallel.
+def _database(spark: SparkSession) -> tuple[str, dict]:
+    """A new in-memory Derby database inside the Spark driver's JVM, which only that process sees.
+
+    A deployment passes its own JDBC URL to :mod:`tidepool.sources.jdbc`.
+    """
+    name = new_work_dir(spark, "db").rsplit("/", 1)[-1]
+    return f"jdbc:derby:memory:tidepool_{name};create=true", {"driver": DERBY_DRIVER}
 
-    The database is an in-memory Derby instance inside the Spark driver's JVM, so only that process sees it; a
-    deployment passes its own JDBC URL to :mod:`tidepool.sources.jdbc`.
+
+def stored_history_export(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the stored pools and daily metrics up to date in the database, then export features of their whole history.
+
+    Both tables are written to the database and read back; the features are published as dated and latest CSV.
     """
+    url, props = _database(spark)
+    jdbc.write_jdbc_table(upsert_pool_dimension(spark, root), url, "POOLS", props, mode="overwrite")
+    counts = upsert_daily_metrics(spark, root)
+    jdbc.write_jdbc_table(counts, url, "DAILY_METRICS", props, mode="overwrite")
+    first, last = counts.agg(F.min("date"), F.max("date")).first()
+    stored = jdbc.read_jdbc_table(spark, url, "DAILY_METRICS", props, *(("date", first, last) if first else ()))
+    out = _work(spark, "stored_history_export")
+    staged = files.stage(features.export_features(stored, jdbc.read_jdbc_table(spark, url, "POOLS", props)), f"{out}/staged")
+    jobs.publish_feature_files(staged, out, last)
+    return staged
+
+
+def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored pools and daily metrics to a relational database and read both back, the metrics in parallel."""
     data = ChainData(spark, root)
-    url = f"jdbc:derby:memory:tidepool_{new_work_dir(spark, 'db').rsplit('/', 1)[-1]};create=true"
-    props = {"driver": DERBY_DRIVER}
+    url, props = _database(spark)
     pools_table = data.table("stored_pools")
     metrics_table = data.table("stored_daily_metrics")
     jdbc.write_jdbc_table(pools_table, url, "POOLS", props, mode="overwrite")

@@ -118,8 +118,24 @@ def has_version(spark: SparkSession, root: str, name: str, kind: str = "table")
         return False
 
 
-def publish_snapshot(df: DataFrame, root: str, name: str, as_of) -> tuple[str, str]:
-    """A dated copy and a latest copy of ``df`` as header CSV, each in a new folder recorded in the version log.
+def write_routed_window(window: DataFrame, path: str) -> str:
+    """Write routed swaps as a stored window: nine fields, or five when no row has a known protocol.
+
+    Fields are never quoted, as :func:`read_routed_files` splits lines at every comma.
+    """
+    columns = ["tx_hash", "pool_address", "input_token", "output_token", "block_number", "protocol", "pool_id", "sender",
+               "fee"]
+    detailed = not window.where(F.col("protocol") != "Unknown").isEmpty()
+    header = ROUTED_CSV_HEADER if detailed else ROUTED_CSV_HEADER_SHORT
+    out = window.select(*[F.col(c).alias(h) for c, h in zip(columns, header)])
+    out.write.options(**CSV_OPTIONS, emptyValue="", quote="").csv(path)
+    return path
+
+
+def publish_snapshot(df: DataFrame, root: str, name: str, as_of, write=write_csv) -> tuple[str, str]:
+    """A dated copy and a latest copy of ``df``, each in a new folder recorded in the version log.
+
+    Copies are header CSV unless ``write(df, path)`` says otherwise.
 
     Both copies are written from ``df``, so both keep its order; pass a staged table when its plan is long.
     """
@@ -128,8 +144,8 @@ def publish_snapshot(df: DataFrame, root: str, name: str, as_of) -> tuple[str, s
     run = new_run_id()
     dated = f"{root}/{name}/dated/{day}/{run}"
     latest = f"{root}/{name}/latest/{run}"
-    write_csv(df, dated)
-    write_csv(df, latest)
+    write(df, dated)
+    write(df, latest)
     record_version(spark, root, name, "dated", dated, day)
     record_version(spark, root, name, "latest", latest, day)
     return dated, latest

@@ -50,7 +50,7 @@ def window_batch(batch: DataFrame, batch_id: int, root: str, as_of=None) -> None
     day = as_of or dt.datetime.now(dt.timezone.utc).date()
     files.record_version(spark, root, "graphs", "table", _write_graphs(state, root))
     window_1d = graph.trailing_windows(state).where(F.col("timeframe") == "1D")
-    files.publish_snapshot(window_1d.select(*graph.ROUTED_COLUMNS[2:]), root, "window_1D", day)
+    files.publish_snapshot(window_1d, root, "window_1D", day, files.write_routed_window)
     graphs = spark.read.parquet(files.latest_path(spark, root, "graphs", "table"))
     files.publish_snapshot(graphs.where(F.col("timeframe") == "1D").drop("timeframe"), root, "graph_1D", day)
 

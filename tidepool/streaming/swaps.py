@@ -3,9 +3,10 @@
 Logs arrive in landing order, possibly days late and possibly re-delivered. Each micro-batch (``foreachBatch``):
 
 1. decodes its V3 swap logs and time-stamps them against the block headers, staging the result once;
-2. drops keys already landed: a re-delivered log has the same block, hence the same date, so only the landed
-   partitions of the batch's dates are read for the anti-join;
-3. appends the new swaps to the date-partitioned swap table and malformed swap logs to a quarantine table;
+2. drops keys already landed: a re-delivered log has the same block, so only the landed partitions of the batch's
+   block buckets are read for the anti-join, whatever date a header that came in between gives the log now;
+3. appends the new swaps to the swap table, partitioned by date and block bucket, and malformed swap logs to a
+   quarantine table partitioned by block bucket;
 4. recomputes the daily metrics of every touched date from the landed swaps and appends them, tagged with the batch
    id, to the metrics table. Readers take each pool-day's row of the highest batch id, so a late row replaces its
    day and nothing is ever overwritten.
@@ -48,6 +49,20 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def block_bucket() -> F.Column:
+    return F.floor(F.col("block_number") / decode.LANDING_BUCKET).alias("block_bucket")
+
+
+def land_new(rows: DataFrame, path: str, partitions: list[str]) -> None:
+    """Append the logs that ``path`` doesn't hold yet; only the block buckets of ``rows`` are compared."""
+    stored = read_or_none(rows.sparkSession, path)
+    if stored is not None:
+        buckets = [r[0] for r in rows.select("block_bucket").distinct().collect()]
+        known = stored.where(F.col("block_bucket").isin(buckets)).select("tx_hash", "log_index")
+        rows = rows.join(known, ["tx_hash", "log_index"], "left_anti")
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+
+
 def land_batch(batch: DataFrame, batch_id: int, blocks: DataFrame, constants: ChainConstants, root: str,
                with_metrics: bool) -> None:
     """Process one micro-batch of raw logs into the swap, quarantine and (optionally) metrics tables."""
@@ -55,20 +70,14 @@ def land_batch(batch: DataFrame, batch_id: int, blocks: DataFrame, constants: Ch
     swaps = decode.decode_swaps(batch, constants)
     swaps = blk.with_block_time(swaps, blocks).withColumn("date", utc_date(F.col("block_time")))
     staged_path = f"{root}/_batches/{batch_id}-{uuid.uuid4().hex}"
-    swaps.select(*LANDED_COLUMNS).write.parquet(staged_path)
+    swaps.select(*LANDED_COLUMNS, block_bucket()).write.parquet(staged_path)
     fresh = spark.read.parquet(staged_path)
     dates = [r[0] for r in fresh.select("date").distinct().collect()]
-    landed = read_or_none(spark, f"{root}/{LANDED}")
-    if landed is not None and dates:
-        known = landed.where(F.col("date").isin(dates)).select("tx_hash", "log_index")
-        fresh = fresh.join(known, ["tx_hash", "log_index"], "left_anti")
-    fresh.write.mode("append").partitionBy("date").parquet(f"{root}/{LANDED}")
+    land_new(fresh, f"{root}/{LANDED}", ["date", "block_bucket"])
 
     bad = decode.malformed_swaps(batch, constants)
-    quarantined = read_or_none(spark, f"{root}/{QUARANTINE}")
-    if quarantined is not None:
-        bad = bad.join(quarantined.select("tx_hash", "log_index"), ["tx_hash", "log_index"], "left_anti")
-    bad.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{root}/{QUARANTINE}")
+    bad = bad.select("*", F.lit(batch_id).cast("bigint").alias("batch_id"), block_bucket())
+    land_new(bad, f"{root}/{QUARANTINE}", ["block_bucket"])
 
     if with_metrics and dates:
         touched = spark.read.parquet(f"{root}/{LANDED}").where(F.col("date").isin(dates))
@@ -92,7 +101,7 @@ def landed_swaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_logs(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/{QUARANTINE}")
+    return spark.read.parquet(f"{root}/{QUARANTINE}").drop("block_bucket")
 
 
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
