@@ -33,8 +33,9 @@ SWAP_CSV_HEADER = ["blockNumber", "transactionHash", "poolAddress", "sender", "r
 DAILY_SWAP_CSV_HEADER = ["block_number", "tx_hash", "pool_address", "date"]
 
 
-# Text is written and read as it is: empty fields are NULL, and spaces around a value belong to it.
-CSV_OPTIONS = {"header": True, "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Text is written and read as it is: empty fields are NULL, spaces around a value belong to it, and a quote is doubled.
+CSV_OPTIONS = {"header": True, "nullValue": "", "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, header: list[str] | None = None,
