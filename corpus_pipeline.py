@@ -7,7 +7,6 @@ again, so a lost executor costs at most one stage's tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidepool.llm import language, mixing, queries, simhash, surrogates, tiling
 from tidepool.llm.staging import staged
@@ -21,8 +20,7 @@ def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    kept = simhash.near_duplicates(docs).filter("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), docs["doc_id"] == F.col("_kept"), "left_semi")
+    return simhash.first_of_groups(docs)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

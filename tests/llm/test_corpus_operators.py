@@ -62,6 +62,16 @@ def test_simhash_matches_brute_force(spark):
         k: (f"{p:016x}", groups[k]) for k, p in prints.items()}
 
 
+def test_one_document_of_each_group_stays(spark):
+    rng = random.Random(12)
+    first, second = words(rng, 60), words(rng, 60)
+    rows = [(3, first), (1, first), (1, first), (None, first), (None, second), (None, second), (7, None), (7, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("at", F.lit("clash"))
+    got = simhash.first_of_groups(frame).collect()
+    assert {tuple(r) for r in got} == {(1, first, "clash"), (None, second, "clash"), (7, None, "clash")} and len(got) == 3
+    assert simhash.first_of_groups(frame.limit(0)).count() == 0
+
+
 def test_every_pair_within_two_bits_is_found(spark):
     rng = random.Random(3)
     values = {rng.getrandbits(64) for _ in range(150)}
@@ -89,6 +99,14 @@ def test_repeats_match_brute_force(spark):
         assert got[k] == (len(data), sum(gone), runs, hashlib.sha256(rest).hexdigest()), k
 
 
+def test_repeated_and_missing_ids_in_repeat_removal(spark):
+    text = words(random.Random(10), 40)
+    rows = [(1, text), (1, text), (2, text), (None, text), (2, text + " and more")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in got)) == [
+        (0, len(text), 0), (1, len(text), 0), (2, len(text), len(text))]
+
+
 def test_reordered_items_are_found_and_others_are_not(spark):
     rng = random.Random(5)
     items = [words(rng, 40, 5000) for _ in range(3)] + ["too short"]
@@ -127,6 +145,13 @@ def test_surrogates_are_consistent_distinct_and_well_formed(spark):
     assert len({got[k] for k in range(6, 206)}) == 200
 
 
+def test_documents_without_an_id_get_surrogates(spark):
+    # The address is made up for the test.
+    rows = [(None, "write to a@mail.org"), (None, "or to a@mail.org"), (None, "clean")]
+    got = [r["text"] for r in surrogates.replace_personal(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()]
+    assert len(got) == 3 and "clean" in got and not any("mail.org" in t for t in got)
+
+
 def test_url_rules_and_spreading_distrust(spark):
     rules = [hosttrust.UrlRule("block", "net", "/"), hosttrust.UrlRule("allow", "good.net", "/en/")]
     link = '<a href="http://{}/">'
@@ -145,7 +170,7 @@ def test_mix_meets_targets_and_caps(spark):
     sources = ["big"] * 60 + ["mid"] * 25 + [None] * 14 + ["tiny"]
     texts = [words(rng, rng.randrange(1, 80)) for _ in sources]
     texts[3], texts[4] = None, ""
-    rows = mixing.mix_sources(documents(spark, texts, sources), block_words=64).collect()
+    rows = mixing.mix_sources(documents(spark, texts, sources), block_words=64).drop("row_id").collect()
     taken, target, size = {}, {}, {}
     for r in rows:
         taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
@@ -153,7 +178,8 @@ def test_mix_meets_targets_and_caps(spark):
         assert r["taken"] <= r["size"]
     assert all(abs(taken[s] - target[s]) < 1 and target[s] <= 2 * size[s] for s in target)
     assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()))
-    again = mixing.mix_sources(documents(spark, texts, sources).repartition(5), block_words=64).collect()
+    again = mixing.mix_sources(documents(spark, texts, sources).repartition(5), block_words=64)
+    again = again.drop("row_id").collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
     cut = mixing.mixed_documents(documents(spark, texts, sources), block_words=64).collect()
     assert all(len(r["text"].split()) == r["mix_words"] for r in cut)
@@ -161,6 +187,18 @@ def test_mix_meets_targets_and_caps(spark):
     assert twice.count() == len(cut) and dict(twice.dtypes)["mix_pass"] == "int"
 
 
+def test_repeated_rows_are_mixed_each(spark):
+    rng = random.Random(11)
+    texts = [words(rng, 30) for _ in range(20)]
+    rows = [(k, t, "s") for k, t in enumerate(texts)] + [(0, texts[0], "s")] * 3 + [(None, texts[1], "s"), (None, texts[2], "s")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(frame, block_words=16).groupBy("row_id", "size").agg(F.sum("taken").alias("taken")).collect()
+    assert len(mix) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in mix)
+    cut = mixing.mixed_documents(frame, block_words=16).collect()
+    assert sum(r["mix_words"] for r in cut) == sum(r["taken"] for r in mix)
+    assert all(len(r["text"].split()) == r["mix_words"] for r in cut)
+
+
 def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(12, 16))

@@ -175,12 +175,12 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept of every vector.
 
     Vectors with a cosine of at least ``least`` are linked. ``embeddings`` needs vec_id and embedding; other columns are
-    ignored. Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and neither do
-    vectors of different lengths. Equal vectors are compared once and linked to each other; an empty table gives no rows.
+    ignored. Vectors that are null, empty or zero, hold a null or non-finite number or have no vec_id link with nothing,
+    and neither do vectors of different lengths. Equal vectors are compared once and linked to each other; an empty table gives no rows.
     """
     vector = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
     fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    fine = F.coalesce(fine & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    fine = F.coalesce(fine & F.exists("embedding", lambda x: x != 0), F.lit(False)) & F.col("vec_id").isNotNull()
     given = embeddings.select("vec_id", F.when(fine, vector).alias("vector"))
     classes = (given.filter("vector IS NOT NULL").groupBy("vector")
                .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
@@ -204,4 +204,4 @@ def near_embeddings(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     return (given.join(found, given["vector"] == found["class"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))

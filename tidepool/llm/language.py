@@ -180,8 +180,8 @@ def languages_of(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept from training: one in five, by a checksum of its id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    """Whether a document is kept from training: one in five, by a checksum of its id, and those without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
 def train_on(documents: DataFrame, per_language: int = 250) -> LanguageModel:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.staging import staged
+from tidepool.llm.staging import numbered, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = r"[\x20\x09-\x0D]+"
@@ -90,39 +90,40 @@ def slot_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     return ranked.unionByName(missed)
 
 
-def shuffled_streams(documents: DataFrame, seed: int) -> DataFrame:
-    """Each document's first word (``start``) in its source's stream, documents shuffled by a seeded hash.
+def shuffled_streams(documents: DataFrame) -> DataFrame:
+    """Each document's first word (``start``) in its source's stream, documents shuffled by their hash ``order``.
 
     Offsets are summed per chunk of hash values and then over chunks, so one large source keeps many tasks busy.
     """
-    keyed = (documents.withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
-             .withColumn("chunk", F.pmod("order", F.lit(STREAM_CHUNKS))))
+    keyed = documents.withColumn("chunk", F.pmod("order", F.lit(STREAM_CHUNKS)))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     chunks = keyed.groupBy("source_no", "chunk").agg(F.sum("size").alias("words"))
     chunks = chunks.select("source_no", "chunk", F.coalesce(F.sum("words").over(
         before.partitionBy("source_no").orderBy("chunk")), F.lit(0)).alias("chunk_start"))
-    inside = F.coalesce(F.sum("size").over(before.partitionBy("source_no", "chunk").orderBy("order", "doc_id")),
+    inside = F.coalesce(F.sum("size").over(before.partitionBy("source_no", "chunk").orderBy("order", "doc_id", "size")),
                         F.lit(0))
     return (keyed.withColumn("inside", inside).join(chunks, ["source_no", "chunk"])
             .withColumn("start", F.col("chunk_start") + F.col("inside")).drop("order", "chunk", "inside", "chunk_start"))
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, cap: float = 2.0,
-                block_words: int = 1024, seed: int = 17) -> DataFrame:
+                block_words: int = 1024, seed: int = 17, row_id: str | None = None) -> DataFrame:
     """The mix: one row per document and pass over its source with the words taken.
 
-    ``documents`` needs doc_id, source and text; other columns are ignored. Returns doc_id, source, size, source_size,
-    target, pass (0 or 1, null where nothing is taken), taken (words; always the first ones of the document) and
-    position (the first slot that takes them). A null or empty text has size 0 and takes nothing; a null source is a
-    source of its own; repeated rows are separate documents of the stream; an empty table gives no rows. The order of
-    the mix depends on ``seed`` and doc_id alone, so reruns agree.
+    ``documents`` needs doc_id, source and text; other columns are ignored. Returns row_id (the column of that name in
+    ``documents``, or a number given to each row), doc_id, source, size, source_size, target, pass (0 or 1), taken
+    (words; always the first ones of the document) and position (the first slot that takes them). A null or empty text
+    has size 0 and takes nothing; a null source is a source of its own; repeated rows and rows without a doc_id are
+    separate documents of the stream; an empty table gives no rows. The order of the mix depends on ``seed``, doc_id and
+    text alone, so reruns agree in all but the numbers given to rows.
     """
-    sizes = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    number = F.col(row_id) if row_id else F.monotonically_increasing_id()
+    sizes = staged(documents.select(number.alias("row_id"), "doc_id", "source", word_count(F.col("text")).alias("size"),
+                                    F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")), "sizes")
     targets = source_targets(sizes, weights, share, cap)
     schedule = slot_schedule(targets, block_words)
-    numbered = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-    numbered = numbered.drop(targets["source"])
-    streams = shuffled_streams(numbered, seed)
+    with_target = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    streams = shuffled_streams(with_target)
     whole = F.floor("target")
     blocks = schedule.groupBy("source_no").agg(F.max("n_blocks").alias("n_blocks"))
     width = F.col("words") / F.col("n_blocks")
@@ -139,7 +140,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     overlap = F.greatest(F.lit(0), F.least(end, F.col("start") + F.col("size")) - F.greatest(begin, F.col("start")))
     placed = (pieces.withColumn("part", F.coalesce(overlap, F.lit(0)))
               .join(schedule.select("source_no", "block", "position"), ["source_no", "block"], "left"))
-    return (placed.groupBy("doc_id", "source", "size", "source_size", "target", "pass", "start")
+    return (placed.groupBy("row_id", "doc_id", "source", "size", "source_size", "target", "pass", "start")
             .agg(F.sum(F.when(F.col("position").isNotNull(), F.col("part")).otherwise(0)).alias("taken"),
                  F.min(F.when(F.col("part") > 0, F.col("position"))).alias("position"))
             .drop("start"))
@@ -158,9 +159,12 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     Keeps all columns of ``documents`` and adds mix_position, mix_pass and mix_words, in place of any of these names.
     """
-    documents = documents.drop("mix_position", "mix_pass", "mix_words", "mix_size")
-    mix = (mix_sources(documents, **options).filter("taken > 0")
-           .select("doc_id", F.col("size").alias("mix_size"), F.col("pass").alias("mix_pass"),
-                   F.col("taken").alias("mix_words"), F.col("position").alias("mix_position")))
-    cut = F.when(F.col("mix_words") < F.col("mix_size"), first_words(F.col("text"), F.col("mix_words")))
-    return documents.join(mix, "doc_id").withColumn("text", F.coalesce(cut, F.col("text"))).drop("mix_size")
+    documents = documents.drop("mix_position", "mix_pass", "mix_words")
+    rows = numbered(documents, "documents")
+    mix = mix_sources(rows.select("at", "row.doc_id", "row.source", "row.text"), row_id="at", **options)
+    mix = mix.filter("taken > 0").select(F.col("row_id").alias("at"), "size", "pass", "taken", "position")
+    text = F.col("row.text")
+    cut = F.when(F.col("taken") < F.col("size"), first_words(text, F.col("taken"))).otherwise(text)
+    return rows.join(mix, "at").select(
+        *[(cut if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns],
+        F.col("pass").alias("mix_pass"), F.col("taken").alias("mix_words"), F.col("position").alias("mix_position"))

@@ -27,7 +27,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes from it."""
     mix = mixing.mix_sources(read_table(spark, root, "documents"))
-    return mix.groupBy("doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+    return (mix.groupBy("row_id", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"))
+            .drop("row_id"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -281,9 +281,17 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     Texts are UTF-8 bytes and strings never cross documents. Each byte covered by a string of ``length`` bytes that also
     starts in a document with a smaller id is removed, judged on the texts as given. ``documents`` needs doc_id (a whole
     number) and text; other columns are ignored. Null texts are empty, and texts shorter than ``length`` stay whole. Rows
-    that repeat an id are taken for copies of one document; an empty table gives no rows.
+    that repeat an id are one document, for which the smallest of their texts stands. Rows without an id have no
+    place in the order of documents: they stay whole and remove nothing. An empty table gives no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    given = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    texts = given.filter("doc_id IS NOT NULL")
+    if not texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        texts = staged(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
+    nothing, text = F.lit(0).cast("long"), F.coalesce("text", F.lit(b""))
+    unnamed = given.filter("doc_id IS NULL").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"),
+        F.sha2(text, 256).alias("kept_sha256"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // GROUP_BYTES + 1
     span = "part long, grp long, data binary"
@@ -297,4 +305,4 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     return dealt.cogroup(repeats).applyInArrow(digest_rest(length), T.StructType([
         T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
         T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
-        T.StructField("kept_sha256", T.StringType())]))
+        T.StructField("kept_sha256", T.StringType())])).unionByName(unnamed)

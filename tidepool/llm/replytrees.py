@@ -112,7 +112,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 (role, line break, text, line break of every turn), loss_chars and
     loss_sha256 (all text under the loss mask) and formatted_chars. Turns are ordered by turn number, null first, and
-    rows that share one by role and text; an empty table gives no rows.
+    rows that share one by role and text; rows without a conv_id belong to no conversation; an empty table gives no rows.
     """
     messages = linear_threads(conversations)
     made = format_conversations(reply_paths(messages), messages)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.llm.components import connected_components
-from tidepool.llm.staging import staged
+from tidepool.llm.staging import numbered, staged
 
 MOST_BITS = 2
 # First bit and length of the ring's segments, and of the halves of each.
@@ -106,15 +106,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     Documents whose fingerprints differ in at most two bits are linked; component_id is the smallest doc_id reachable.
     ``documents`` needs doc_id and text; other columns are ignored. A text without words (null, empty or blank) has
-    fingerprint zero and is linked like any other. Repeated rows are returned each; an empty table gives no rows.
+    fingerprint zero and is linked like any other. A null doc_id links too, but names a group only if all its ids are
+    null. Repeated rows are returned each; an empty table gives no rows.
     """
     marked = staged(fingerprints(documents, shingle_words), "simhash")
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    links = (near_fingerprints(classes.select("fingerprint"))
-             .join(classes.select(F.col("fingerprint").alias("a"), F.col("first_doc").alias("doc_a")), "a")
-             .join(classes.select(F.col("fingerprint").alias("b"), F.col("first_doc").alias("doc_b")), "b")
-             .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))
-    found = classes.join(connected_components(links).withColumnRenamed("node", "first_doc"), "first_doc", "left")
-    found = found.select("fingerprint", F.coalesce("component", "first_doc").alias("component_id"))
+    groups = connected_components(near_fingerprints(classes.select("fingerprint")))
+    grouped = (classes.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+               .withColumn("component", F.coalesce("component", "fingerprint")))
+    names = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    found = grouped.join(names, "component").select("fingerprint", "component_id")
     text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return marked.join(found, "fingerprint").select("doc_id", text.alias("fingerprint"), "component_id")
+
+
+def first_of_groups(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """One document of each group of near-duplicates, all columns unchanged: the one with the smallest doc_id.
+
+    Groups are those of ``near_duplicates``. Of repeated rows one stays, and a null doc_id comes after all others.
+    """
+    rows = numbered(documents, "documents")
+    groups = near_duplicates(rows.select(F.col("at").alias("doc_id"), "row.text"), shingle_words)
+    ids = rows.select("at", F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.col("ids.doc_id").isNull(), "ids.doc_id", "at")).alias("first")
+    kept = (groups.select(F.col("doc_id").alias("at"), "component_id").join(ids.alias("ids"), "at")
+            .groupBy("component_id").agg(first).select("first.at"))
+    return rows.join(kept, "at", "left_semi").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidepool.session import new_work_dir
 
@@ -12,3 +13,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Every row of ``df`` as a struct ``row`` with a number ``at`` of its own, staged so that the numbers stay.
+
+    Rows can then be told apart where ids are null or repeated.
+    """
+    return staged(df.select(F.monotonically_increasing_id().alias("at"), F.struct("*").alias("row")), name)

@@ -162,24 +162,26 @@ def replace_personal(documents: DataFrame, key: str) -> DataFrame:
 
     ``documents`` needs doc_id and text. Detected are e-mail and IP addresses, phone and card numbers, secrets after a
     word like ``token =``, and names after a title. Texts without any, null and empty ones included, stay as they are.
-    Repeated rows are treated alike; an empty table gives no rows. Surrogates depend on the key and on which values the
-    documents hold.
+    Repeated rows and rows without a doc_id are treated alike; an empty table gives no rows. Surrogates depend on the
+    key and on which values the documents hold.
     """
     text = documents["text"]
+    # Documents that share this number by chance share their list of changes, which leaves their texts right.
+    owner = F.xxhash64(documents["doc_id"], F.when(documents["doc_id"].isNull(), text))
     personal = F.coalesce(text.rlike(PERSONAL), F.lit(False))
-    found = staged(documents.filter(personal).select("doc_id", F.explode(F.array_distinct(
+    found = staged(documents.filter(personal).select(owner.alias("owner"), F.explode(F.array_distinct(
         F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))).alias("surface")), "personal")
     parts = found.select("surface").distinct().select("surface", F.posexplode(value_parts(F.col("surface")))).select(
         "surface", "pos", "col.*")
     drawn = parts.join(distinct_surrogates(parts.select("kind", "value"), key), ["kind", "value"])
     written = drawn.groupBy("surface").agg(F.array_sort(F.collect_list(F.struct("pos", "surrogate"))).alias("new"))
     written = written.select("surface", written_like(F.col("surface"), F.col("new.surrogate")).alias("new"))
-    changes = (found.join(written, "surface").groupBy(F.col("doc_id").alias("_changed"))
+    changes = (found.join(written, "surface").groupBy(F.col("owner").alias("_changed"))
                .agg(F.map_from_entries(F.collect_set(F.struct("surface", "new"))).alias("_changes")))
     rest = F.split(text, PERSONAL, -1)
     hits = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     rewritten = F.array_join(F.zip_with(rest, hits, lambda gap, hit: F.concat(gap, F.coalesce(
         F.col("_changes")[hit], F.lit("")))), "")
-    changed = documents.filter(personal).join(changes, documents["doc_id"] == changes["_changed"])
+    changed = documents.filter(personal).join(changes, owner == changes["_changed"])
     changed = changed.select(*[rewritten.alias(c) if c == "text" else documents[c] for c in documents.columns])
     return documents.filter(~personal).unionByName(changed)
