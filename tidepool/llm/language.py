@@ -99,11 +99,13 @@ def fit_languages(texts: list[bytes], labels: list[str], rounds: int = 6, rate:
     model = LanguageModel(languages, np.zeros((BUCKETS, k), np.float32), np.zeros((k, k)))
     if not texts or k < 2:
         return model
-    lengths = np.array([len(t) + 1 for t in texts])
-    data = tb.lower_latin(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
-    offsets = np.concatenate(([0], np.cumsum(lengths)))
-    starts, ends, text = tb.find_words(data, offsets)
-    own, grams = word_features(data, starts, ends)
+    parts, at = [], 0
+    for row, raw, offsets in tb.text_slices(pa.array(texts, pa.large_binary()), 1 << 18):
+        starts, ends, text = tb.find_words(raw, offsets)
+        own, grams = word_features(tb.lower_latin(raw), starts, ends)
+        parts.append((starts + at, ends + at, text + row, own, np.pad(grams, (0, len(raw) - len(grams)))))
+        at += len(raw)
+    starts, ends, text, own, grams = (np.concatenate(x) for x in zip(*parts, strict=True))
     label = np.array([languages.index(x) for x in labels])[text]
     step, chain, n = chain_slots(text)
     first = np.flatnonzero(step == 0)

@@ -120,8 +120,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (5, 2, 1), shar
     number = F.col(row_id) if row_id else F.monotonically_increasing_id()
     sizes = staged(documents.select(number.alias("row_id"), "doc_id", "source", word_count(F.col("text")).alias("size"),
                                     F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")), "sizes")
-    targets = source_targets(sizes, weights, share, cap)
-    schedule = slot_schedule(targets, block_words)
+    targets = staged(source_targets(sizes, weights, share, cap), "targets")
+    schedule = staged(slot_schedule(targets, block_words), "schedule")
     with_target = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     streams = shuffled_streams(with_target)
     whole = F.floor("target")

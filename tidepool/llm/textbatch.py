@@ -64,7 +64,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = S
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running sums that ``range_hash`` takes."""
     if len(_powers[0]) <= len(data):
-        size = max(1 << 21, len(data)) + 1
+        size = (1 << len(data).bit_length()) + 1
         for k, base in enumerate((BASE, INVERSE)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
