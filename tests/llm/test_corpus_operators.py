@@ -5,6 +5,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -82,19 +84,48 @@ def test_every_pair_within_two_bits_is_found(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2}
 
 
+def rest_without_repeats(texts):
+    """For each text its bytes, a mark for each byte that repeats an earlier text, and what is left."""
+    seen = set()
+    for text in texts:
+        data = (text or "").encode()
+        strings = [data[p:p + 50] for p in range(len(data) - 49)]
+        found = [x in seen for x in strings]
+        gone = [any(found[max(0, b - 49):b + 1]) for b in range(len(data))]
+        seen |= set(strings)
+        yield data, gone, bytes(x for x, g in zip(data, gone) if not g)
+
+
+def test_passage_in_many_documents_is_refined_in_many_groups(spark, monkeypatch):
+    rng = random.Random(14)
+    passage, frame = words(rng, 12), words(rng, 5)
+    texts = [words(rng, 8, 10 ** 6) + (frame if k % 9 == 0 else " ") + passage + words(rng, 8, 10 ** 6) for k in range(600)]
+    parts = 16
+    table = pa.table({"doc_id": pa.array(range(600), pa.int64()), "text": pa.array([t.encode() for t in texts], pa.binary())})
+
+    def by(column, rows):
+        return [(key, rows.filter(pc.equal(rows[column], key))) for key in pc.unique(rows[column])]
+
+    entries = pa.Table.from_batches(repeats.find_entries(parts, 50)(table.to_batches()))
+    spans = pa.concat_tables(repeats.settle_buckets(parts)((key,), rows) for key, rows in by("grp", entries))
+    home = repeats.part_of(np.arange(600), parts)
+    cut = pa.concat_tables(repeats.cut_stretches(parts, 50)(table.filter(pa.array(home == key.as_py())), rows)
+                           for key, rows in by("part", spans.filter(pc.greater_equal(spans["grp"], 0))))
+    held = [len(repeats.unpack(repeats.SPAN, rows["data"].to_pylist())[0]) for key, rows in by("grp", cut) if key.as_py() >= 0]
+    assert len(held) == parts and max(held) < 2 * sum(held) / parts
+
+    monkeypatch.setattr(repeats, "GROUP_BYTES", 1 << 13)
+    got = {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert got == {k: (sum(gone), hashlib.sha256(rest).hexdigest()) for k, (_, gone, rest) in enumerate(rest_without_repeats(texts))}
+
+
 def test_repeats_match_brute_force(spark):
     rng = random.Random(4)
     shared = words(rng, 30)
     texts = [words(rng, 40) + " é " + shared, None, shared[3:] + words(rng, 20), "short", "", shared, shared[:60], shared,
              "aaaa" * 40, "aaa" * 30, words(rng, 400) + shared[10:75]]
     got = {r["doc_id"]: tuple(r)[1:] for r in repeats.remove_repeats(documents(spark, texts)).collect()}
-    seen = set()
-    for k, text in enumerate(texts):
-        data = (text or "").encode()
-        strings = [data[p:p + 50] for p in range(len(data) - 49)]
-        gone = [any(strings[p] in seen for p in range(max(0, b - 49), min(b + 1, len(strings)))) for b in range(len(data))]
-        seen |= set(strings)
-        rest = bytes(x for x, g in zip(data, gone) if not g)
+    for k, (data, gone, rest) in enumerate(rest_without_repeats(texts)):
         runs = sum(g and not (b and gone[b - 1]) for b, g in enumerate(gone))
         assert got[k] == (len(data), sum(gone), runs, hashlib.sha256(rest).hexdigest()), k
 

@@ -11,6 +11,9 @@ a corpus would move each byte many times, so buckets are refined only where they
    of the q-gram at a later offset, and the new buckets are refined in the same way until all their bytes are compared. A
    string that holds a q-gram with a bucket of its own needs no sorting.
 
+A passage that many documents embed gives a bucket with a stretch for each of them. Such a crowded bucket is never held in one
+place: its strings are dealt by a hash of the whole string, after those that repeat within a group of documents are settled.
+
 Entries travel packed, a block for each pair of input batch and bucket group, because there is one for every 16 bytes.
 """
 
@@ -33,6 +36,9 @@ Q = 20
 GROUP_BYTES = 8 << 20
 # Bytes of text whose entries are packed together.
 AT_ONCE = 12 << 20
+# A bucket is crowded with more different stretches than this within ``AT_ONCE`` bytes of text, or in the whole corpus.
+CROWD_AT_ONCE = 64
+CROWD = 4096
 PRIME = 2_147_483_647
 ENTRY = (np.dtype("u4"), np.dtype("u8"), np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
 SPAN = (np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
@@ -104,7 +110,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int):
 
 def find_entries(parts: int, length: int):
     """Map documents to bucket entries. Repeats within ``AT_ONCE`` bytes are settled there, so of the copies of a text
-    only the first of each such run meets the others; the rest go straight to their documents (negative groups)."""
+    only the first of each such run meets the others; the rest go straight to their documents (negative groups), as do
+    the stretches of crowded buckets, for which one entry without strings stands in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +132,34 @@ def packed_entries(found: list[tuple], parts: int) -> pa.RecordBatch:
     bucket, stretch, doc, start, n = (np.concatenate(c) for c in zip(*found, strict=True))
     repeat = doc > first_documents(stretch, doc)
     group = np.where(repeat, -1 - part_of(doc, parts), (bucket >> np.uint64(32)).astype(np.int64) % parts)
+    left = np.flatnonzero(~repeat)
+    crowded = left[stretches_in_bucket(bucket[left], stretch[left]) > CROWD_AT_ONCE]
+    if len(crowded):
+        names, at = np.unique(bucket[crowded], return_index=True)
+        marks = group[crowded[at]]
+        group[crowded] = -1 - parts - part_of(doc[crowded], parts)
+        none = np.zeros(len(names), np.int64)
+        bucket, group = np.concatenate((bucket, names)), np.concatenate((group, marks))
+        stretch = np.concatenate((stretch, none.astype(np.uint64)))
+        doc, start, n = (np.concatenate((c, none.astype(c.dtype))) for c in (doc, start, n))
     made = [(g, pack(ENTRY, bucket[r] & np.uint64(0xFFFFFFFF), stretch[r], doc[r], start[r], n[r])) for g, r in grouped(group)]
     return pa.RecordBatch.from_arrays([pa.array([g for g, _ in made], pa.int64()),
                                        pa.array([b for _, b in made], pa.binary())], ["grp", "data"])
 
 
+def stretches_in_bucket(bucket: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+    """For each row the number of different stretches in its bucket."""
+    if not len(bucket):
+        return np.zeros(0, np.int64)
+    order = np.lexsort((stretch, bucket))
+    same = bucket[order][1:] == bucket[order][:-1]
+    other = ~same | (stretch[order][1:] != stretch[order][:-1])
+    names = np.cumsum(np.concatenate(([0], ~same)))
+    number = np.empty(len(bucket), np.int64)
+    number[order] = np.bincount(names, np.concatenate(([1], other)))[names]
+    return number
+
+
 def first_documents(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each row the smallest document that has the same key."""
     order = np.lexsort((doc, key))
@@ -145,22 +175,22 @@ def spans_table(kinds: list[tuple[int, int, bytes]]) -> pa.Table:
 
 
 def settle_buckets(parts: int):
-    """Spans that are repeats (group -1), and those that must be refined together in the group of their bucket."""
+    """Spans that are repeats (group -1), those that must be refined together in the group of their bucket, and those of
+    crowded buckets (group ``parts``)."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         group = key[0].as_py()
-        bucket, stretch, doc, start, n = unpack(ENTRY, table["data"].to_pylist())
         if group < 0:
-            return spans_table([(-1 - group, -1, pack(SPAN, doc, start, n))])
+            crowded, part = divmod(-1 - group, parts)
+            _, _, doc, start, n = unpack(ENTRY, table["data"].to_pylist())
+            return spans_table([(part, parts if crowded else -1, pack(SPAN, doc, start, n))])
+        bucket, stretch, doc, start, n = unpack(ENTRY, table["data"].to_pylist())
         repeat = doc > first_documents(stretch, doc)
-        left = np.flatnonzero(~repeat)
-        order = left[np.lexsort((stretch[left], bucket[left]))]
-        same = bucket[order][1:] == bucket[order][:-1]
-        other = same & (stretch[order][1:] != stretch[order][:-1])
-        names = np.cumsum(np.concatenate(([0], ~same)))[:len(order)]
-        several = np.bincount(names[1:], other, names[-1] + 1)[names] > 0 if len(order) else np.zeros(0, bool)
+        left = np.flatnonzero(~repeat & (n > 0))
+        number = stretches_in_bucket(bucket[left], stretch[left])
+        crowded = (number > CROWD) | np.isin(bucket[left], bucket[n == 0])
         made = []
-        for kind, rows in ((-1, np.flatnonzero(repeat)), (group, np.sort(order[several]))):
+        for kind, rows in ((-1, np.flatnonzero(repeat)), (group, left[(number > 1) & ~crowded]), (parts, left[crowded])):
             made += [(p, kind, pack(SPAN, doc[rows[r]], start[rows[r]], n[rows[r]]))
                      for p, r in grouped(part_of(doc[rows], parts))]
         return spans_table(made)
@@ -177,25 +207,60 @@ def texts_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.asarray(table["doc_id"]).astype(np.int64), data, offsets
 
 
-def cut_stretches(length: int):
-    """Fetch the text of the spans to refine and send it to the group of their bucket."""
+def each_string(n: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of joined stretches its stretch, its place in that and its place in all their bytes."""
+    count = n.astype(np.int64)
+    begin = np.cumsum(count + length - 1) - (count + length - 1)
+    owner = np.repeat(np.arange(len(n)), count)
+    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return owner, inside, begin[owner] + inside
+
+
+def joined_spans(strings: np.ndarray, owner: np.ndarray, inside: np.ndarray, doc: np.ndarray, start: np.ndarray):
+    """Document, start and number of strings of the runs that the chosen strings form in their stretches."""
+    new = np.concatenate(([True], (np.diff(strings) != 1) | (np.diff(owner[strings]) != 0)))[:len(strings)]
+    first = strings[new]
+    return doc[owner[first]], start[owner[first]] + inside[first], np.diff(np.append(np.flatnonzero(new), len(strings)))
+
+
+def cut_stretches(parts: int, length: int):
+    """Fetch the text of the spans to refine and send it to the group of their bucket.
+
+    Strings of crowded buckets are sent one by one to the group of their hash, each only for the first document here that
+    holds it; for the others it is a repeat (negative groups).
+    """
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
         ids, data, offsets = texts_of(texts)
-        groups, packed, cut = [], [], []
+        made = []
         by_group: dict[int, list[bytes]] = {}
         for group, block in zip(spans["grp"].to_pylist(), spans["data"].to_pylist(), strict=True):
             by_group.setdefault(group, []).append(block)
-        for group, blocks in by_group.items():
-            doc, start, n = unpack(SPAN, blocks)
+
+        def bytes_of(doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
             size = n.astype(np.int64) + length - 1
             begin = offsets[np.searchsorted(ids, doc)] + start
-            byte = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-            groups.append(group)
-            packed.append(pack(SPAN, doc, start, n))
-            cut.append(zstandard.ZstdCompressor(level=1).compress(data[byte].tobytes()))
-        return pa.table({"grp": pa.array(groups, pa.int64()), "data": pa.array(packed, pa.binary()),
-                         "bytes": pa.array(cut, pa.binary())})
+            return data[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+        def send(group: int, *span: np.ndarray) -> None:
+            made.append((group, pack(SPAN, *span), zstandard.ZstdCompressor(level=1).compress(bytes_of(*span).tobytes())))
+
+        for group, blocks in by_group.items():
+            doc, start, n = unpack(SPAN, blocks)
+            if group < parts:
+                send(group, doc, start, n)
+                continue
+            owner, inside, at = each_string(n, length)
+            whole = tb.range_hash(tb.prefix_hash(bytes_of(doc, start, n)), at, at + length)
+            repeat = doc[owner] > first_documents(whole, doc[owner])
+            settled = joined_spans(np.flatnonzero(repeat), owner, inside, doc, start)
+            made.append((-1 - int(part_of(doc[:1], parts)[0]), pack(SPAN, *settled), b""))
+            left = np.flatnonzero(~repeat)
+            for g, rows in grouped((whole[left] >> np.uint64(32)).astype(np.int64) % parts):
+                one = left[rows]
+                send(g, doc[owner[one]], start[owner[one]] + inside[one], np.ones(len(one), np.uint8))
+        return pa.table({"grp": pa.array([g for g, _, _ in made], pa.int64()), "data": pa.array([d for _, d, _ in made], pa.binary()),
+                         "bytes": pa.array([b for _, _, b in made], pa.binary())})
 
     return run
 
@@ -234,21 +299,18 @@ def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nda
 def refine_buckets(parts: int, length: int):
     """Compare all strings of the stretches in a group of buckets; give the spans that are repeats."""
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        group = key[0].as_py()
+        if group < 0:
+            return spans_table([(-1 - group, -1, block) for block in table["data"].to_pylist()])
         doc, start, n = unpack(SPAN, table["data"].to_pylist())
         data = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, table["bytes"].to_pylist())), np.uint8)
         if not len(doc):
             return spans_table([])
-        count = n.astype(np.int64)
-        begin = np.cumsum(count + length - 1) - (count + length - 1)
-        inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        owner = np.repeat(np.arange(len(doc)), count)
-        open_, buckets = equal_strings(data, begin[owner] + inside, length)
+        owner, inside, place = each_string(n, length)
+        open_, buckets = equal_strings(data, place, length)
         repeat = open_[doc[owner[open_]] > first_documents(buckets, doc[owner[open_]])]
-        new = np.concatenate(([True], (np.diff(repeat) != 1) | (np.diff(owner[repeat]) != 0)))[:len(repeat)]
-        first = repeat[new]
-        size = np.diff(np.append(np.flatnonzero(new), len(repeat)))
-        of, at = doc[owner[first]], start[owner[first]] + inside[first]
+        of, at, size = joined_spans(repeat, owner, inside, doc, start)
         return spans_table([(p, -1, pack(SPAN, of[r], at[r], size[r])) for p, r in grouped(part_of(of, parts))])
 
     return run
@@ -299,7 +361,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     settled = staged(entries.groupBy("grp").applyInArrow(settle_buckets(parts), span), "repeats")
     dealt = texts.withColumn("part", part_column(F.col("doc_id"), parts)).groupBy("part")
     open_ = settled.filter("grp >= 0").groupBy("part")
-    cut = dealt.cogroup(open_).applyInArrow(cut_stretches(length), "grp long, data binary, bytes binary")
+    cut = dealt.cogroup(open_).applyInArrow(cut_stretches(parts, length), "grp long, data binary, bytes binary")
     refined = cut.groupBy("grp").applyInArrow(refine_buckets(parts, length), span)
     repeats = settled.filter("grp < 0").unionByName(refined).groupBy("part")
     return dealt.cogroup(repeats).applyInArrow(digest_rest(length), T.StructType([
