@@ -11,8 +11,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tidepool.llm import (components, gridjoin, hosttrust, language, mixing, quality, repeats, replytrees, simhash,
-                          surrogates, tiling)
+from tidepool.llm import (components, gridjoin, hosttrust, language, mixing, quality, queries, repeats, replytrees,
+                          simhash, surrogates, tiling)
 
 DOCS = "doc_id long, text string, source string, component_id string"
 
@@ -115,26 +115,31 @@ def test_passage_in_many_documents_is_refined_in_many_groups(spark, monkeypatch)
     assert len(held) == parts and max(held) < 2 * sum(held) / parts
 
     monkeypatch.setattr(repeats, "GROUP_BYTES", 1 << 13)
-    got = {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
-    assert got == {k: (sum(gone), hashlib.sha256(rest).hexdigest()) for k, (_, gone, rest) in enumerate(rest_without_repeats(texts))}
+    got = {r["doc_id"]: bytes(r["text"]) for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    assert got == {k: rest for k, (_, _, rest) in enumerate(rest_without_repeats(texts))}
 
 
-def test_repeats_match_brute_force(spark):
+def test_repeats_match_brute_force(spark, tmp_path):
     rng = random.Random(4)
     shared = words(rng, 30)
     texts = [words(rng, 40) + " é " + shared, None, shared[3:] + words(rng, 20), "short", "", shared, shared[:60], shared,
              "aaaa" * 40, "aaa" * 30, words(rng, 400) + shared[10:75]]
-    got = {r["doc_id"]: tuple(r)[1:] for r in repeats.remove_repeats(documents(spark, texts)).collect()}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: tuple(r)[1:] for r in queries.repeated_text(spark, str(tmp_path)).collect()}
+    left = {r["doc_id"]: r for r in repeats.remove_repeats(documents(spark, texts)).collect()}
     for k, (data, gone, rest) in enumerate(rest_without_repeats(texts)):
         runs = sum(g and not (b and gone[b - 1]) for b, g in enumerate(gone))
         assert got[k] == (len(data), sum(gone), runs, hashlib.sha256(rest).hexdigest()), k
+        assert left[k]["text"] == rest
+        assert [b for start, end in left[k]["removed"] for b in range(start, end)] == [b for b, g in enumerate(gone) if g]
 
 
 def test_repeated_and_missing_ids_in_repeat_removal(spark):
     text = words(random.Random(10), 40)
     rows = [(1, text), (1, text), (2, text), (None, text), (2, text + " and more")]
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(((r["doc_id"] or 0, r["n_bytes"], r["n_removed"]) for r in got)) == [
+    removed = {r["doc_id"] or 0: sum(end - start for start, end in r["removed"]) for r in got}
+    assert sorted((r["doc_id"] or 0, len(r["text"]) + removed[r["doc_id"] or 0], removed[r["doc_id"] or 0]) for r in got) == [
         (0, len(text), 0), (1, len(text), 0), (2, len(text), len(text))]
 
 

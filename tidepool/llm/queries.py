@@ -66,5 +66,8 @@ def surrogate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with what is left of its text when strings that an earlier document holds are removed."""
-    return repeats.remove_repeats(read_table(spark, root, "documents"))
+    """Every document's size, the bytes and runs removed because an earlier document holds them, and a digest of the rest."""
+    rest = repeats.remove_repeats(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return rest.select("doc_id", (F.octet_length("text") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))

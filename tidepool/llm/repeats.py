@@ -19,7 +19,6 @@ Entries travel packed, a block for each pair of input batch and bucket group, be
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidepool.llm import textbatch as tb
 from tidepool.llm.staging import staged
@@ -42,6 +40,7 @@ CROWD = 4096
 PRIME = 2_147_483_647
 ENTRY = (np.dtype("u4"), np.dtype("u8"), np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
 SPAN = (np.dtype("i8"), np.dtype("u4"), np.dtype("u1"))
+RUNS = "array<struct<start: long, end: long>>"
 
 
 def pack(dtypes: tuple[np.dtype, ...], *columns: np.ndarray) -> bytes:
@@ -316,8 +315,8 @@ def refine_buckets(parts: int, length: int):
     return run
 
 
-def digest_rest(length: int):
-    """Remove the spans of a group of documents and describe what is left of each."""
+def cut_repeats(length: int):
+    """Remove the spans of a group of documents: what is left of each text, and the runs of bytes that went."""
 
     def run(texts: pa.Table, spans: pa.Table) -> pa.Table:
         ids, data, offsets = texts_of(texts)
@@ -325,22 +324,25 @@ def digest_rest(length: int):
         begin = offsets[np.searchsorted(ids, doc)] + start
         depth = np.bincount(begin, minlength=len(data) + 1) - np.bincount(begin + n + length - 1, minlength=len(data) + 1)
         gone = np.cumsum(depth)[:len(data)] > 0
-        total = np.concatenate(([0], np.cumsum(gone)))
-        starts = gone & ~np.concatenate(([False], gone[:-1]))[:len(gone)]
-        starts[offsets[:-1][np.diff(offsets) > 0]] = gone[offsets[:-1][np.diff(offsets) > 0]]
-        runs = np.concatenate(([0], np.cumsum(starts)))
-        kept = [hashlib.sha256(data[a:b][~gone[a:b]].tobytes()).hexdigest()
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        return pa.table({"doc_id": ids, "n_bytes": np.diff(offsets), "n_removed": np.diff(total[offsets]),
-                         "n_spans": np.diff(runs[offsets]), "kept_sha256": pa.array(kept, pa.string())})
+        edge = np.zeros(len(data) + 1, bool)
+        edge[offsets] = True
+        starts = np.flatnonzero(gone & (edge[:-1] | ~np.concatenate(([False], gone))[:-1]))
+        ends = np.flatnonzero(gone & (edge[1:] | ~np.concatenate((gone, [False]))[1:])) + 1
+        first = np.searchsorted(starts, offsets)
+        base = np.repeat(offsets[:-1], np.diff(first))
+        runs = pa.StructArray.from_arrays([pa.array(starts - base, pa.int64()), pa.array(ends - base, pa.int64())], ["start", "end"])
+        kept = (offsets - np.concatenate(([0], np.cumsum(gone)))[offsets]).astype(np.int32)
+        rest = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(kept), pa.py_buffer(data[~gone])])
+        return pa.table({"doc_id": ids, "text": rest, "removed": pa.ListArray.from_arrays(pa.array(first, pa.int32()), runs)})
 
     return run
 
 
 def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
-    """What is left of each text: doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_sha256 (of the rest).
+    """The documents without repeated text: doc_id, text (what is left) and removed (runs of bytes, each a start and an end).
 
-    Texts are UTF-8 bytes and strings never cross documents. Each byte covered by a string of ``length`` bytes that also
+    Texts are UTF-8 bytes, as a run may begin or end within a character, and strings never cross documents. The runs are
+    places in the text as given, in order. Each byte covered by a string of ``length`` bytes that also
     starts in a document with a smaller id is removed, judged on the texts as given. ``documents`` needs doc_id (a whole
     number) and text; other columns are ignored. Null texts are empty, and texts shorter than ``length`` stay whole. Rows
     that repeat an id are one document, for which the smallest of their texts stands. Rows without an id have no
@@ -350,10 +352,8 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     texts = given.filter("doc_id IS NOT NULL")
     if not texts.groupBy("doc_id").count().filter("count > 1").isEmpty():
         texts = staged(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
-    nothing, text = F.lit(0).cast("long"), F.coalesce("text", F.lit(b""))
-    unnamed = given.filter("doc_id IS NULL").select(
-        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), nothing.alias("n_removed"), nothing.alias("n_spans"),
-        F.sha2(text, 256).alias("kept_sha256"))
+    unnamed = given.filter("doc_id IS NULL").select("doc_id", F.coalesce("text", F.lit(b"")).alias("text"),
+                                                    F.array().cast(RUNS).alias("removed"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // GROUP_BYTES + 1
     span = "part long, grp long, data binary"
@@ -364,7 +364,4 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     cut = dealt.cogroup(open_).applyInArrow(cut_stretches(parts, length), "grp long, data binary, bytes binary")
     refined = cut.groupBy("grp").applyInArrow(refine_buckets(parts, length), span)
     repeats = settled.filter("grp < 0").unionByName(refined).groupBy("part")
-    return dealt.cogroup(repeats).applyInArrow(digest_rest(length), T.StructType([
-        T.StructField("doc_id", T.LongType()), T.StructField("n_bytes", T.LongType()),
-        T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
-        T.StructField("kept_sha256", T.StringType())])).unionByName(unnamed)
+    return dealt.cogroup(repeats).applyInArrow(cut_repeats(length), f"doc_id long, text binary, removed {RUNS}").unionByName(unnamed)
