@@ -181,6 +181,22 @@ def test_surrogates_are_consistent_distinct_and_well_formed(spark):
     assert len({got[k] for k in range(6, 206)}) == 200
 
 
+def test_whole_names_later_mentions_and_foreign_phone_numbers_are_replaced(spark):
+    # All personal data here is made up for the test.
+    texts = ["Mr Juan Carlos Garcia came. Garcia's car and Carlos left.", "Mr John O'Brien and O'Brien", "Garcia without a title",
+             "Herr J. R. van der Berg-Meyer, then Frau Schmidt", "appelez +33 1 23 45 67 89 ou +33 (0)1 23 45 67 89 vite",
+             "+1 771-555-1655 2 times"]
+    got = {r["doc_id"]: r["text"] for r in surrogates.replace_personal(documents(spark, texts), "key").collect()}
+    first = re.fullmatch(r"Mr (\w+) (\w+) (\w+) came\. (\w+)'s car and (\w+) left\.", got[0])
+    assert first and first[3] == first[4] and first[2] == first[5] and not re.search("Juan|Carlos|Garcia", got[0])
+    second = re.fullmatch(r"Mr (\w+) (\w+) and (\w+)", got[1])
+    assert second and second[2] == second[3] and got[2] == texts[2]
+    assert re.fullmatch(r"Herr [A-Z]\. [A-Z]\. van der \w+, then Frau \w+", got[3]) and not re.search("Berg|Meyer|Schmidt", got[3])
+    phone = re.fullmatch(r"appelez \+33 (\d(?: \d\d){4}) ou \+33 \(0\)(\d(?: \d\d){4}) vite", got[4])
+    assert phone and phone[1] == phone[2] != "1 23 45 67 89"
+    assert re.fullmatch(r"\+1 \d{3}-\d{3}-\d{4} 2 times", got[5]) and got[5] != texts[5]
+
+
 def test_documents_without_an_id_get_surrogates(spark):
     # The address is made up for the test.
     rows = [(None, "write to a@mail.org"), (None, "or to a@mail.org"), (None, "clean")]

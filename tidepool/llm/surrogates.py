@@ -9,6 +9,7 @@ surrogate, or with a value that stands in the corpus, are drawn again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +23,20 @@ FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = (r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
+PHONE = (r"\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+         r"|\+(?=(?:[ .()-]{0,2}[0-9]){7})[0-9]{1,3}[ .-]?(?:\(0\) ?)?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
          r"|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9A-Za-z.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}(?![0-9])")
+COUNTRY_CODE = r"^\+[0-9]{1,3}(?:[ .-]|(?=\())(?:\(0\))?"
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{4})(?![0-9A-Za-z])"
 SECRET_HEAD = r"(?:token|secret|password|api[_-]?key) ?[=:] ?[\"']?"
 SECRET = r"(?<![A-Za-z])" + SECRET_HEAD + r"[A-Za-z0-9_-]{16,}"
 TITLE = r"(?:" + "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True)) + r")\.? "
-NAME = r"(?<!\p{L})" + TITLE + r"\p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?"
+# A word of a name, and what can stand before one: initials and words like "van der".
+NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{L}+(?:['’]\p{Lu}\p{L}+|-\p{Lu}\p{L}+)*"
+BEFORE_WORD = (r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|al|bin|y) |[dl]['’]"
+               r"|\p{Lu}\.(?:-\p{Lu}\.)* ?|\p{Lu} )*")
+NAME = rf"(?<!\p{{L}}){TITLE}{BEFORE_WORD}{NAME_WORD}(?: (?!{TITLE}){BEFORE_WORD}{NAME_WORD})*"
+MENTION = r"(?<!\p{L})" + NAME_WORD
 PERSONAL = "|".join([EMAIL, SECRET, PHONE, ADDRESS, CARD, NAME])
 
 # Syllables of invented names by script, and the endings that mark their gender.
@@ -106,7 +114,8 @@ def value_parts(surface: Column) -> Column:
     A name has a part for each word, so a full name and the family name alone get matching surrogates.
     """
     digits = F.regexp_replace(surface, "[^0-9]", "")
-    words = F.split(F.regexp_replace(surface, "^" + TITLE, ""), " ")
+    national = F.regexp_replace(F.regexp_replace(surface, COUNTRY_CODE, ""), "[^0-9]", "")
+    words = F.regexp_extract_all(F.regexp_replace(surface, "^" + TITLE, ""), F.lit(NAME_WORD), F.lit(0))
     script = (F.when(words[0].rlike(r"^\p{IsCyrillic}"), "cyrillic").when(words[0].rlike(r"^\p{IsGreek}"), "greek")
               .otherwise("latin"))
     gender = F.when(surface.rlike("^(?:" + "|".join(FEMALE_TITLES) + r")\.? "), "female").otherwise("male")
@@ -119,9 +128,9 @@ def value_parts(surface: Column) -> Column:
             .when(surface.rlike("^" + SECRET_HEAD), F.array(part("secret", F.regexp_replace(surface, "^" + SECRET_HEAD, ""))))
             .when(surface.rlike("^" + ADDRESS + "$"), F.array(part("address", surface)))
             .when(surface.rlike("^(?:" + CARD + ")$"), F.array(part("card", digits)))
-            .when(surface.rlike("^[+(0-9]"), F.array(part("phone", F.right(digits, F.lit(10)))))
-            .when(F.size(words) > 1, F.array(part(given, words[0]), part(family, words[1])))
-            .otherwise(F.array(part(family, words[0]))))
+            .when(surface.rlike("^[+(0-9]"), F.array(part("phone", F.right(national, F.lit(10)))))
+            .otherwise(F.transform(words, lambda word, at: part(
+                F.when((at == 0) & (F.size(words) > 1), given).otherwise(family), word))))
 
 
 def written_like(surface: Column, values: Column) -> Column:
@@ -132,10 +141,14 @@ def written_like(surface: Column, values: Column) -> Column:
     place = F.transform(F.split(surface, ""), lambda char, at: F.when(
         char.rlike("[0-9]"), F.substr(filled, F.length(F.regexp_replace(F.left(surface, at + 1), "[^0-9]", "")), F.lit(1)))
         .otherwise(char))
-    head = F.regexp_extract(surface, "^(?:" + SECRET_HEAD + "|" + TITLE + ")", 0)
+    secret, title = (F.regexp_extract(surface, "^" + head, 0) for head in (SECRET_HEAD, TITLE))
+    # Initials take letters of the new family name.
+    gaps = F.transform(F.split(F.regexp_replace(surface, "^" + TITLE, ""), NAME_WORD, -1), lambda gap: F.regexp_replace(
+        gap, F.lit(r"\p{Lu}"), F.upper(F.substring(F.element_at(values, -1), 3, 1))))
+    name = F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     plain = surface.contains("@") | surface.rlike("^" + ADDRESS + "$")
     return (F.when(plain, values[0]).when(surface.rlike("^[+(0-9]"), F.array_join(place, ""))
-            .otherwise(F.concat(head, F.array_join(values, " "))))
+            .when(secret != "", F.concat(secret, values[0])).otherwise(F.concat(title, name)))
 
 
 def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
@@ -157,11 +170,17 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     return values.withColumn("surrogate", F.lit("")) if done is None else done
 
 
+def replaced(text: Column, pattern: str, new: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``new(gap, hit)`` for each match of ``pattern`` and the gap before it; the last gap has a null hit."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), new), "")
+
+
 def replace_personal(documents: DataFrame, key: str) -> DataFrame:
     """The documents with all personal data in ``text`` replaced, every other column unchanged.
 
     ``documents`` needs doc_id and text. Detected are e-mail and IP addresses, phone and card numbers, secrets after a
-    word like ``token =``, and names after a title. Texts without any, null and empty ones included, stay as they are.
+    word like ``token =``, and names after a title; the words of such a name are also replaced where they stand alone in
+    the same document. Texts without any, null and empty ones included, stay as they are.
     Repeated rows and rows without a doc_id are treated alike; an empty table gives no rows. Surrogates depend on the
     key and on which values the documents hold.
     """
@@ -174,14 +193,21 @@ def replace_personal(documents: DataFrame, key: str) -> DataFrame:
     parts = found.select("surface").distinct().select("surface", F.posexplode(value_parts(F.col("surface")))).select(
         "surface", "pos", "col.*")
     drawn = parts.join(distinct_surrogates(parts.select("kind", "value"), key), ["kind", "value"])
-    written = drawn.groupBy("surface").agg(F.array_sort(F.collect_list(F.struct("pos", "surrogate"))).alias("new"))
-    written = written.select("surface", written_like(F.col("surface"), F.col("new.surrogate")).alias("new"))
-    changes = (found.join(written, "surface").groupBy(F.col("owner").alias("_changed"))
-               .agg(F.map_from_entries(F.collect_set(F.struct("surface", "new"))).alias("_changes")))
-    rest = F.split(text, PERSONAL, -1)
-    hits = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    rewritten = F.array_join(F.zip_with(rest, hits, lambda gap, hit: F.concat(gap, F.coalesce(
-        F.col("_changes")[hit], F.lit("")))), "")
+    written = drawn.groupBy("surface").agg(F.array_sort(F.collect_list(F.struct("pos", "surrogate", "kind", "value"))).alias("new"))
+    words = F.transform(F.filter("new", lambda part: part["kind"].rlike("^(?:given|family) ")),
+                        lambda part: F.struct(part["value"].alias("surface"), part["surrogate"].alias("new")))
+    whole = F.struct("surface", written_like(F.col("surface"), F.col("new.surrogate")).alias("new"))
+    written = written.select("surface", F.concat(F.array(whole), words).alias("new"))
+    changes = (found.join(written, "surface").select("owner", F.inline("new")).groupBy("owner", "surface").agg(F.min("new").alias("new"))
+               .groupBy(F.col("owner").alias("_changed"))
+               .agg(F.map_from_entries(F.collect_list(F.struct("surface", "new"))).alias("_changes")))
+    new, none = F.col("_changes"), F.lit("")
+    named = F.exists(F.map_keys(new), lambda key: key.rlike("^" + NAME_WORD + "$"))
+
+    def mentions(gap: Column) -> Column:
+        return F.when(named, replaced(gap, MENTION, lambda rest, hit: F.concat(rest, F.coalesce(new[hit], hit, none)))).otherwise(gap)
+
+    rewritten = replaced(text, PERSONAL, lambda gap, hit: F.concat(mentions(gap), F.coalesce(new[hit], none)))
     changed = documents.filter(personal).join(changes, owner == changes["_changed"])
     changed = changed.select(*[rewritten.alias(c) if c == "text" else documents[c] for c in documents.columns])
     return documents.filter(~personal).unionByName(changed)
