@@ -283,6 +283,11 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert [got[k]["lang_pred"] for k in (900, 901, 902, 903)] == ["und", "und", "und", "bb"]
     assert 0.5 < got[903]["score"] < 0.8 and got[900]["score"] == 0
     assert language.keep_identified(odd, model).count() == 1
+    mixed = text("aa") + " " + text("bb")
+    spans = language.language_spans(odd.filter("doc_id < 903").union(spark.createDataFrame([(904, mixed)], odd.schema)), model)
+    spans = sorted(spans.collect(), key=lambda r: r["start"])
+    assert [(r["doc_id"], r["lang"]) for r in spans] == [(904, "aa"), (904, "bb")] and all(r["probability"] > 0.5 for r in spans)
+    assert [mixed[r["start"]:r["end"]] for r in spans] == [" ".join(mixed.split()[:30]), " ".join(mixed.split()[30:])]
 
 
 def test_ratings_keep_their_order_on_held_out_texts(spark):

@@ -157,20 +157,29 @@ def training_sample(labelled: DataFrame, per_language: int) -> tuple[list[bytes]
     return [t for _, t in rows], [lang for lang, _ in rows]
 
 
+def has_letters(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which texts hold a letter of any script."""
+    lettered = np.diff(np.concatenate(([0], np.cumsum(tb.ASCII_LETTERS[raw])))[offsets]) > 0
+    for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
+        lettered[i] = any(map(str.isalpha, raw[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
+    return lettered
+
+
+def word_languages(model: LanguageModel, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Probability of each language for every word."""
+    step, chain, chains = chain_slots(text)
+    return forward_backward(emissions(model.weights, tb.lower_latin(raw), starts, ends), step, chain, chains, model.transitions)[0]
+
+
 def languages_of(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.ndarray]:
     """Language and score of each text of a binary column."""
     names, scores = [], []
     for _, raw, offsets in tb.text_slices(column):
         n = len(offsets) - 1
         starts, ends, text = tb.find_words(raw, offsets)
-        letters = np.concatenate(([0], np.cumsum(tb.ASCII_LETTERS[raw])))[offsets]
-        lettered = np.diff(letters) > 0
-        for i in np.flatnonzero(~lettered & (np.diff(offsets) > 0)):
-            lettered[i] = any(map(str.isalpha, raw[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
+        lettered = has_letters(raw, offsets)
         if len(starts) and model.languages:
-            step, chain, chains = chain_slots(text)
-            each, _ = forward_backward(emissions(model.weights, tb.lower_latin(raw), starts, ends), step, chain, chains,
-                                       model.transitions)
+            each = word_languages(model, raw, starts, ends, text)
             total = np.stack([tb.count_per_text(text, n, each[:, j]) for j in range(each.shape[1])], 1)
             share = total / np.maximum(tb.count_per_text(text, n), 1)[:, None]
         else:
@@ -181,6 +190,22 @@ def languages_of(model: LanguageModel, column: pa.Array) -> tuple[list[str], np.
     return names, np.clip(np.concatenate(scores or [np.zeros(0)]), 0.0, 1.0)
 
 
+def language_runs(model: LanguageModel, column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of words of one language in a binary column: row, first and last byte, language number and mean probability."""
+    for row, raw, offsets in tb.text_slices(column):
+        starts, ends, text = tb.find_words(raw, offsets)
+        if not len(starts) or not model.languages:
+            continue
+        each = word_languages(model, raw, starts, ends, text)
+        label = each.argmax(1)
+        first = np.flatnonzero(np.concatenate(([True], (np.diff(label) != 0) | (np.diff(text) != 0))))
+        size = np.diff(np.append(first, len(label)))
+        mean = np.add.reduceat(each.max(1), first) / size
+        known = has_letters(raw, offsets)[text[first]]
+        base = offsets[text[first]]
+        yield tuple(c[known] for c in (row + text[first], starts[first] - base, ends[first + size - 1] - base, label[first], mean))
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from training: one in five, by a checksum of its id, and those without an id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
@@ -214,6 +239,29 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return given.mapInArrow(judge, schema)
 
 
+def language_spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The parts of every document by language: doc_id, start, end, lang and probability, a row for each run of words.
+
+    ``start`` and ``end`` are places in the UTF-8 bytes of the text, ``probability`` is the mean over the run's words. Both
+    these runs and the language of a whole document come from the same word probabilities. Texts that are ``und`` have none.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
+        for batch in batches:
+            for row, start, end, lang, mean in language_runs(known, batch.column("text")):
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id").take(pa.array(row)), pa.array(start, pa.int64()), pa.array(end, pa.int64()),
+                    pa.array([known.languages[k] for k in lang], pa.string()), pa.array(mean, pa.float64())],
+                    ["doc_id", "start", "end", "lang", "probability"])
+
+    given = documents.select("doc_id", F.col("text").cast("binary"))
+    return given.mapInArrow(label, T.StructType([
+        given.schema["doc_id"], T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
+        T.StructField("lang", T.StringType()), T.StructField("probability", T.DoubleType())]))
+
+
 def keep_identified(documents: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
     """The documents whose language is known with at least ``least_score``, all columns unchanged."""
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
