@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import gridjoin, hosttrust, language, mixing, quality, repeats, simhash, surrogates, tiling
+from tidepool.llm import gridjoin, hosttrust, infill, language, mixing, quality, repeats, simhash, surrogates, tiling
 from tidepool.sources.tables import read_table
 
 URL_RULES = (
@@ -71,3 +71,11 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
     return rest.select("doc_id", (F.octet_length("text") + removed).alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infill_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's form for fill-in-the-middle training, with digests of that form and of the text restored from it."""
+    given = read_table(spark, root, "documents").select("doc_id", "text", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n"))
+    made = infill.fill_in_middle(given).withColumn("output_sha256", F.sha2("text", 256))
+    return infill.restore_texts(made).select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                                             F.sha2("text", 256).alias("restored_sha256"))
