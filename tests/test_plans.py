@@ -17,9 +17,8 @@ def test_block_range_filter_reaches_the_scan(spark, sf01):
     assert "PushedFilters" in text and "block_number" in text.split("PushedFilters")[1][:300]
 
 
-def test_python_runs_only_for_exact_amounts(spark, sf01):
-    assert "ArrowEvalPython" in plan(queries.decode_swap_logs(spark, sf01))
-    for name in ("daily_pool_metrics", "feature_export", "pool_features_view", "routed_swap_extraction"):
+def test_no_python_in_decoding_and_features(spark, sf01):
+    for name in ("decode_swap_logs", "daily_pool_metrics", "feature_export", "pool_features_view", "routed_swap_extraction"):
         assert "ArrowEvalPython" not in plan(getattr(queries, name)(spark, sf01)), name
         assert "BatchEvalPython" not in plan(getattr(queries, name)(spark, sf01)), name
 

@@ -4,26 +4,16 @@ An event's ``data`` is ``0x`` followed by 32-byte words written as 64 hex digits
 Indexed arguments sit in ``topics``; an address argument is left-padded to 32 bytes, so its last 40 hex digits are the
 address. Integers are big-endian; signed ones are two's complement over the full 256 bits.
 
-Everything here is a JVM-side expression except the exact 256-bit base-10 conversion, which no Spark type can hold
-(``DECIMAL`` stops at 38 digits). That one is an Arrow-batched pandas UDF applied to whole columns per batch.
+Everything here is a JVM-side expression. No Spark number holds 256 bits (``DECIMAL`` stops at 38 digits), so exact
+values are base-10 text.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Ship this module's functions to Python workers by value, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_HEX = 64
-_TWO_256 = 1 << 256
-_TWO_255 = 1 << 255
 
 
 def col_of(c: Column | str) -> Column:
@@ -89,25 +79,24 @@ def word_to_int32(w: Column) -> Column:
     return F.when(v.between(-(1 << 31), (1 << 31) - 1), v.cast("int"))
 
 
-def _to_decimal_text(h: str | None, signed: bool) -> str | None:
-    if h is None:
-        return None
-    v = int(h, 16)
-    if signed and v >= _TWO_255:
-        v -= _TWO_256
-    return str(v)
+def unsigned_word_text(w: Column) -> Column:
+    """Exact base-10 text of an unsigned 256-bit word, by a number parser of the commons-lang3 library that Spark ships."""
+    parser = (F.lit("org.apache.commons.lang3.math.NumberUtils"), F.lit("createBigInteger"))
+    return F.when(w.isNotNull(), F.reflect(*parser, F.concat(F.lit("0x"), w)))
 
 
-@F.pandas_udf(T.StringType())
-def signed_word_text(words: pd.Series) -> pd.Series:
-    """Exact base-10 text of two's-complement 256-bit words, ``-`` for negatives (Arrow batch per call)."""
-    return pd.Series([_to_decimal_text(h, True) for h in words], dtype=object)
+def signed_word_text(w: Column) -> Column:
+    """Exact base-10 text of a two's-complement 256-bit word, ``-`` for negatives.
 
-
-@F.pandas_udf(T.StringType())
-def unsigned_word_text(words: pd.Series) -> pd.Series:
-    """Exact base-10 text of unsigned 256-bit words (Arrow batch per call)."""
-    return pd.Series([_to_decimal_text(h, False) for h in words], dtype=object)
+    To negate a word, its trailing zeros stay, the last other digit is taken from 16 and each one before it from 15.
+    """
+    digits = F.rtrim(w, F.lit("0"))
+    before, last = F.left(digits, F.length(digits) - 1), F.right(digits, F.lit(1))
+    size = F.rpad(F.concat(F.translate(before, "0123456789abcdef", "fedcba9876543210"),
+                           F.translate(last, "123456789abcdef", "fedcba987654321")), WORD_HEX, "0")
+    negative = word_is_negative(w)
+    text = unsigned_word_text(F.when(negative, size).otherwise(w))
+    return F.when(negative, F.concat(F.lit("-"), text)).otherwise(text)
 
 
 def word_to_double(w: Column, signed: bool) -> Column:

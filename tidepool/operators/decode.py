@@ -62,16 +62,19 @@ def scan_logs(logs: DataFrame, from_block: int, to_block: int, topics=None, addr
     return dedupe_logs(out)
 
 
+def valid_swap_logs(logs: DataFrame, constants: ChainConstants) -> DataFrame:
+    """Logs with the V3 swap signature, exactly three topics and a payload of exactly five words; copies included."""
+    candidates = logs.where(first_topic(logs) == constants.topic("v3_swap"))
+    return candidates.where((F.size("topics") == 3) & hx.has_words(F.col("data"), 5))
+
+
 def decode_swaps(logs: DataFrame, constants: ChainConstants) -> DataFrame:
     """V3 swap logs to typed swaps with exact 256-bit amounts as base-10 text.
 
-    Kept: first topic equal to the V3 swap signature, exactly three topics, and a payload of exactly five words.
-    Sender and recipient come from topics 1 and 2; amount0 and amount1 are signed, price and liquidity unsigned, and
+    Kept are the logs of ``valid_swap_logs``, once each. Sender and recipient come from topics 1 and 2; amount0 and amount1 are signed, price and liquidity unsigned, and
     the tick is a signed 32-bit value.
     """
-    candidates = logs.where(first_topic(logs) == constants.topic("v3_swap"))
-    valid = candidates.where((F.size("topics") == 3) & hx.has_words(F.col("data"), 5))
-    narrow = dedupe_by_block(valid.select(
+    narrow = dedupe_by_block(valid_swap_logs(logs, constants).select(
         "block_number", "log_index", "tx_hash",
         F.lower("address").alias("pool_address"),
         hx.topic_address(F.col("topics")[1]).alias("sender"),

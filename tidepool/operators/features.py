@@ -138,7 +138,11 @@ def export_features(metrics: DataFrame, pools: DataFrame) -> DataFrame:
     The windows run before the dimension join so they see every row of a pool; the inner join then keeps resolved
     pools. Symbols are taken before defaults, so an empty symbol names the pool ``Unknown Pool``.
     """
-    rolled = export_rolling(metrics.select(POOL, "date", "tx_count", "unique_users"))
+    return describe_export(export_rolling(metrics.select(POOL, "date", "tx_count", "unique_users")), pools)
+
+
+def describe_export(rolled: DataFrame, pools: DataFrame) -> DataFrame:
+    """Pool-days with their windows, joined to their resolved pools and labelled: the columns of the export table."""
     dims = pools.select(POOL, "token0_symbol", "token1_symbol", "fee_tier", "pool_type")
     joined = rolled.join(dims, POOL)
     described = describe_pools(joined, "export")

@@ -46,26 +46,33 @@ def fill_missing_days(metrics: DataFrame) -> DataFrame:
 GROUP_DIGITS, GROUPS = 15, 6
 
 
-def exact_sum(amount: Column) -> Column:
-    """Sum of the absolute values of base-10 integers of up to 90 digits, as text without losing a digit."""
+def group_sums(amount: Column) -> Column:
+    """Sums of each group of digits, the lowest first, over the absolute values of base-10 integers of up to 90 digits."""
     digits = F.lpad(F.regexp_replace(amount, "^[+-]", ""), GROUPS * GROUP_DIGITS, "0")
-    text, carry = F.lit(""), F.lit(0).cast("decimal(38,0)")
+    return F.array(*[F.sum(F.substring(digits, k * GROUP_DIGITS + 1, GROUP_DIGITS).cast("decimal(15,0)")).cast("decimal(38,0)")
+                     for k in reversed(range(GROUPS))])
+
+
+def sum_text(sums: str) -> Column:
+    """The exact total, as text, of sums made by ``group_sums``: each group hands what exceeds its digits to the next."""
     base = F.lit(10 ** GROUP_DIGITS).cast("decimal(38,0)")
-    for k in reversed(range(GROUPS)):
-        part = F.substring(digits, k * GROUP_DIGITS + 1, GROUP_DIGITS).cast("decimal(15,0)")
-        total = (F.sum(part) + carry).cast("decimal(38,0)")
+
+    def add(state: Column, group: Column) -> Column:
+        total = (state["carry"] + group).cast("decimal(38,0)")
         rest = total % base
-        text = F.concat(F.lpad(rest.cast("decimal(15,0)").cast("string"), GROUP_DIGITS, "0"), text)
         # The remainder is taken off first: a rounded quotient could be one too high.
-        carry = ((total - rest) / base).cast("decimal(38,0)")
-    whole = F.regexp_replace(F.concat(carry.cast("string"), text), "^0+", "")
-    return F.when(whole == "", "0").otherwise(whole)
+        return F.struct(((total - rest) / base).cast("decimal(38,0)").alias("carry"), F.concat(
+            F.lpad(rest.cast("decimal(15,0)").cast("string"), GROUP_DIGITS, "0"), state["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).cast("decimal(38,0)").alias("carry"), F.lit("").alias("text"))
+    whole = F.aggregate(sums, start, add, lambda state: F.concat(state["carry"].cast("string"), state["text"]))
+    return F.regexp_replace(whole, "^0+(?=.)", "")
 
 
 def daily_pool_volume(swaps: DataFrame) -> DataFrame:
     """Traded raw units of both tokens per pool and day; every swap counts with the size of its amounts."""
-    return swaps.groupBy("pool_address", "date").agg(exact_sum(F.col("amount0")).alias("volume_token0"),
-                                                     exact_sum(F.col("amount1")).alias("volume_token1"))
+    sums = swaps.groupBy("pool_address", "date").agg(group_sums(F.col("amount0")).alias("_0"), group_sums(F.col("amount1")).alias("_1"))
+    return sums.select("pool_address", "date", sum_text("_0").alias("volume_token0"), sum_text("_1").alias("volume_token1"))
 
 
 def audit_stored_metrics(stored: DataFrame, counted: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import utc_date
@@ -21,14 +21,26 @@ SWAP_TABLE_COLUMNS = decode.SWAP_COLUMNS + ["block_time", "date"]
 
 
 class ChainData:
-    """``block_range`` limits the logs to an inclusive range of blocks, which reaches their scan."""
+    """``only`` limits the logs to those that meet a condition, which reaches their scan."""
 
-    def __init__(self, spark: SparkSession, root: str, logs_path: str | None = None,
-                 block_range: tuple[int, int] | None = None):
+    def __init__(self, spark: SparkSession, root: str, logs_path: str | None = None, only: Column | None = None):
         self.spark = spark
         self.root = root
         self.logs_path = logs_path
-        self.block_range = block_range
+        self.only = only
+
+    def narrowed(self, only: Column) -> ChainData:
+        """The same tables with fewer logs."""
+        return ChainData(self.spark, self.root, self.logs_path, only if self.only is None else self.only & only)
+
+    def on_days(self, first, last) -> ChainData:
+        """The same tables with the logs of UTC dates ``first`` to ``last`` only, found by their range of blocks."""
+        dated = self.blocks.select("block_number", utc_date(F.col("block_time")).alias("date"))
+        start = F.min(F.when(F.col("date") >= F.lit(first), F.col("block_number")))
+        after = F.min(F.when(F.col("date") > F.lit(last), F.col("block_number")))
+        start, after = dated.agg(start, after).first()
+        low = F.col("block_number") >= F.lit(start)
+        return self.narrowed(low if after is None else low & (F.col("block_number") < F.lit(after)))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -41,7 +53,7 @@ class ChainData:
     def logs(self) -> DataFrame:
         """The landed logs: ``{root}/logs.parquet``, or a folder written by ``land_logs`` when one is given."""
         logs = self.spark.read.parquet(self.logs_path) if self.logs_path else self.table("logs")
-        return logs.where(F.col("block_number").between(*self.block_range)) if self.block_range else logs
+        return logs if self.only is None else logs.where(self.only)
 
     @property
     def blocks(self) -> DataFrame:
@@ -68,14 +80,19 @@ class ChainData:
 
     @cached_property
     def enriched_pools(self) -> DataFrame:
-        # Active pools come from the daily metrics (every swap has a day), so the export plan decodes the logs once.
-        return pools.enrich_pools(self.daily_metrics.select("pool_address"), self.pool_contracts, self.tokens,
-                                  self.constants)
+        """The pools with a well-formed swap, resolved; their addresses come straight from the logs."""
+        active = decode.valid_swap_logs(self.logs, self.constants).select(F.lower("address").alias("pool_address"))
+        return pools.enrich_pools(active, self.pool_contracts, self.tokens, self.constants)
+
+    @cached_property
+    def measured_pools(self) -> DataFrame:
+        """The same pools for plans that need the daily metrics anyway, so that these decode the logs once."""
+        return pools.enrich_pools(self.daily_metrics.select("pool_address"), self.pool_contracts, self.tokens, self.constants)
 
     @cached_property
     def export(self) -> DataFrame:
-        return features.export_features(self.daily_metrics, self.enriched_pools)
+        return features.export_features(self.daily_metrics, self.measured_pools)
 
     @cached_property
     def features_view(self) -> DataFrame:
-        return features.pool_features_view(self.daily_metrics, self.enriched_pools)
+        return features.pool_features_view(self.daily_metrics, self.measured_pools)

@@ -16,9 +16,10 @@ from tidepool.functions import labels as lb
 from tidepool.operators import blocks as blk
 from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, routing, splits
 from tidepool.plans.context import ChainData
-from tidepool.sources import files
+from tidepool.sources import dated, files
 
 FEATURE_SPLIT_SEED = 20250101
+DAILY_METRICS = "daily_metrics"
 
 
 @dataclass
@@ -175,9 +176,9 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
                   as_of=None) -> Published:
     """One day's collection: upsert new and refreshed pools, upsert the day's metrics of known pools, summarise.
 
-    The day's swaps are decoded once and staged; the new pool dimension and the new metrics table are written as
-    fresh versions under ``out``, then the summary. Rerunning a day replaces its counts with the same values, so the
-    result does not change.
+    The day's swaps are decoded once and staged. The new pool dimension is written as a fresh version under ``out``, and
+    the metrics table there gets a new version of this day only; a first run takes over ``stored_metrics``. Rerunning a
+    day replaces its counts with the same values, so the result does not change.
     """
     d = F.lit(day).cast("date")
     now = as_of if as_of is not None else f"{day} 23:59:59"
@@ -189,11 +190,23 @@ def collect_daily(data: ChainData, day, stored_pools: DataFrame, stored_metrics:
     files.publish_version(dimension, out, "pools")
     dimension = files.read_version(data.spark, out, "pools")
     incoming = pools.known_pool_metrics(metrics.daily_pool_metrics(day_swaps), dimension)
-    table = maintenance.upsert_daily_metrics(stored_metrics, incoming, now)
-    files.publish_version(table, out, "daily_metrics")
+    if not files.has_version(data.spark, out, DAILY_METRICS, dated.MANIFEST):
+        dated.write_dates(stored_metrics.select(*maintenance.METRIC_COLUMNS), out, DAILY_METRICS)
+    table = upsert_stored_metrics(incoming, out, now)
     collection_summary(data, day, stored_pools, day_swaps).write.parquet(f"{out}/summary")
-    return Published(files.read_version(data.spark, out, "daily_metrics"),
-                     {"pools": f"{out}/pools", "daily_metrics": f"{out}/daily_metrics", "summary": f"{out}/summary"})
+    return Published(table, {"pools": f"{out}/pools", "daily_metrics": f"{out}/{DAILY_METRICS}", "summary": f"{out}/summary"})
+
+
+def upsert_stored_metrics(incoming: DataFrame, out: str, as_of) -> DataFrame:
+    """Merge pool-day counts into the daily metrics stored under ``out`` and return the whole table.
+
+    Only the dates of ``incoming`` are read and rewritten. The same counts again change nothing but ``updated_at``.
+    """
+    spark = incoming.sparkSession
+    counts = files.stage(incoming, f"{out}/incoming/{files.new_run_id()}")
+    current = dated.read_dates(spark, out, DAILY_METRICS, dated.dates_of(counts))
+    dated.write_dates(maintenance.upsert_daily_metrics(current, counts, as_of), out, DAILY_METRICS)
+    return dated.read_dates(spark, out, DAILY_METRICS)
 
 
 def swap_history(data: ChainData, head=None, days: int = 30) -> DataFrame:
@@ -288,7 +301,7 @@ def publish_rolling_graphs(routed: DataFrame, out: str, as_of, head: int | None
         path = f"{out}/graph_{name}/{files.new_run_id()}"
         files.write_csv(staged.where(F.col("timeframe") == name).drop("timeframe"), path)
         files.record_version(routed.sparkSession, out, f"graph_{name}", "table", path)
-    window_1d = graph.trailing_windows(routed, head).where(F.col("timeframe") == "1D")
+    window_1d = files.stage(graph.trailing_windows(routed, head).where(F.col("timeframe") == "1D"), f"{out}/staged_1D")
     files.publish_snapshot(window_1d, out, "window_1D", as_of, files.write_routed_window)
     files.publish_snapshot(staged.where(F.col("timeframe") == "1D").drop("timeframe"), out, "graph_1D", as_of)
     return Published(staged, {"root": out})

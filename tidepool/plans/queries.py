@@ -6,6 +6,8 @@ lazily; jobs that publish files write them under a fresh folder of ``spark.check
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from tidepool.functions.dates import utc_date
 from tidepool.operators import blocks as blk
 from tidepool.operators import (approx, decode, features, forecast, graph, maintenance, metrics, pools, reports, routing, splits,
                                 states)
-from tidepool.plans import jobs, models
+from tidepool.plans import jobs, models, updates
 from tidepool.plans.context import ChainData
 from tidepool.session import new_work_dir
-from tidepool.sources import files, jdbc, text
+from tidepool.sources import dated, files, jdbc, text
 
 
 def decode_swap_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -54,22 +56,33 @@ def feature_export(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_feature_export(data, _work(spark, "feature_export")).table.select(*features.EXPORT_COLUMNS)
 
 
+def feature_export_update(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the export table that the logs landed since the latest midnight add or change.
+
+    The table is first exported from the logs landed before that midnight, then updated with the rest.
+    """
+    data, day = _latest_swap_day(spark, root)
+    data, midnight = ChainData(spark, root), dt.datetime.combine(day or dt.date.min, dt.time(), dt.timezone.utc)
+    out = _work(spark, "feature_export_update")
+    updates.start_feature_table(data.narrowed(F.col("landed_at") < F.lit(midnight)), out)
+    return updates.update_feature_table(data, midnight, out).select(*features.EXPORT_COLUMNS, "change")
+
+
 # --- Parameters the registered queries use when a job takes one -------------------------------------------------
 
 def _latest_swap_day(spark: SparkSession, root: str, days: int = 1) -> tuple[ChainData, object]:
     """The latest UTC date with swaps, which a daily run collects when no day is given, and the data of its blocks.
 
     The day, or the last ``days`` up to it, becomes a range of block numbers, so only their logs are read and decoded.
+    The newest swap needs no shuffle: repeated copies of a log don't change the highest block.
     """
     data = ChainData(spark, root)
-    newest = decode.decode_swaps(data.logs, data.constants).agg(F.max("block_number")).first()[0]
+    newest = decode.valid_swap_logs(data.logs, data.constants).agg(F.max("block_number")).first()[0]
     dated = data.blocks.select("block_number", utc_date(F.col("block_time")).alias("date"))
     day = dated.where(F.col("block_number") <= F.lit(newest)).agg(F.max("date")).first()[0]
     if day is None:
         return data, None
-    first = dated.where(F.col("date") > F.date_sub(F.lit(day), days)).agg(F.min("block_number")).first()[0]
-    after = dated.where(F.col("date") > F.lit(day)).agg(F.min("block_number")).first()[0]
-    return ChainData(spark, root, block_range=(first, after - 1 if after else newest)), day
+    return data.on_days(day - dt.timedelta(days=days - 1), day), day
 
 
 def _run_time(data: ChainData):
@@ -253,15 +266,9 @@ def upsert_pool_dimension(spark: SparkSession, root: str) -> DataFrame:
 def upsert_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Merge the computed pool-days into the stored metrics; only dates the new counts touch are rewritten."""
     data = ChainData(spark, root)
-    stored = data.table("stored_daily_metrics")
-    incoming = data.daily_metrics
-    touched = maintenance.touched_partitions(stored, incoming)
-    merged = maintenance.upsert_daily_metrics(touched, incoming, _run_time(data))
-    untouched = stored.join(F.broadcast(incoming.select("date").distinct()), "date", "left_anti")
     out = _work(spark, "upsert_daily_metrics")
-    files.publish_version(merged, out, "daily_metrics")
-    rewritten = files.read_version(spark, out, "daily_metrics")
-    return untouched.select(*maintenance.METRIC_COLUMNS).unionByName(rewritten.select(*maintenance.METRIC_COLUMNS))
+    dated.write_dates(data.table("stored_daily_metrics").select(*maintenance.METRIC_COLUMNS), out, jobs.DAILY_METRICS)
+    return jobs.upsert_stored_metrics(data.daily_metrics, out, _run_time(data))
 
 
 def daily_pool_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +350,7 @@ def calendar_training_view(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_pool_features(spark: SparkSession, root: str) -> DataFrame:
     data = ChainData(spark, root)
-    return features.latest_pool_features(data.daily_metrics, data.enriched_pools)
+    return features.latest_pool_features(data.daily_metrics, data.measured_pools)
 
 
 def recent_pool_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -388,7 +395,7 @@ def pool_gap_report(spark: SparkSession, root: str) -> DataFrame:
 
 def token_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     data = ChainData(spark, root)
-    return reports.token_daily_activity(data.daily_metrics, data.enriched_pools).select(
+    return reports.token_daily_activity(data.daily_metrics, data.measured_pools).select(
         "token_address", "date", "symbol", "swaps", "pools")
 
 
