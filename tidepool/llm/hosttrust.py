@@ -54,15 +54,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.count("*").alias("n")))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank of each kind: ``seeds`` (kind, host, seed), ``links`` (kind, src, dst, weight).
 
-    Rounds end when the scores move by less than ``tolerance`` of their total, or after ``max_rounds``, by when the
-    damping has shrunk what is left to ``damping ** max_rounds``. Each round is checkpointed: lost executors cost one round.
+    Rounds end when the scores move by less than ``tolerance`` of their total. Each round moves at most ``damping`` times
+    as much as the one before, so that they do end. Each is checkpointed: lost executors cost one round.
     """
     seeds = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score")).checkpoint()
     scores = seeds
-    for _ in range(max_rounds):
+    while True:
         flow = (links.join(scores.withColumnRenamed("host", "src"), ["kind", "src"])
                 .select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score")))
         new = seeds.unionByName(flow).groupBy("kind", "host").agg(F.sum("score").alias("score")).checkpoint()
@@ -71,12 +71,11 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float, tolerance: float,
         total = new.agg(F.sum("score")).first()[0]
         scores = new
         if (moved or 0.0) <= tolerance * (total or 0.0):
-            break
-    return scores
+            return scores
 
 
 def host_verdicts(judged: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-                  max_rounds: int = 40, threshold: float = 0.5) -> DataFrame:
+                  threshold: float = 0.5) -> DataFrame:
     """Blocked hosts: those whose distrust is more than ``threshold`` of all their score.
 
     ``judged`` has a row per page with host and the verdict of its rule, if any. A host's seeds are its numbers of
@@ -91,7 +90,7 @@ def host_verdicts(judged: DataFrame, links: DataFrame, damping: float = 0.85, to
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "n"))
     out = ways.groupBy("kind", "src").agg(F.sum("n").alias("out"))
     weighted = ways.join(out, ["kind", "src"]).select("kind", "src", "dst", (F.col("n") / F.col("out")).alias("weight"))
-    scores = spread(seeds, weighted.checkpoint(), damping, tolerance, max_rounds)
+    scores = spread(seeds, weighted.checkpoint(), damping, tolerance)
     share = (F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)) / F.sum("score"))
     return scores.groupBy("host").agg(share.alias("distrust")).filter(F.col("distrust") > threshold)
 
