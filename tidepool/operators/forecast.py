@@ -45,6 +45,25 @@ def pool_dictionary(features: DataFrame) -> DataFrame:
     return dense_ids(complete_pools(features), "pool_address", "contract")
 
 
+def import_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """``pool_address`` and ``contract`` from a JSON file that maps addresses to ids, as earlier models saved it.
+
+    Ids stay as they are. Addresses are lower-cased; of spellings of one address the smallest id counts.
+    """
+    pairs = F.from_json("value", "map<string, int>")
+    return (spark.read.text(path, wholetext=True).select(F.explode(pairs).alias("pool_address", "contract"))
+            .groupBy(F.lower("pool_address").alias("pool_address")).agg(F.min("contract").alias("contract")))
+
+
+def dictionary_status(features: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every pool of the feature table or the dictionary with its id, -1 for a pool that the dictionary lacks, and whether
+    it is ``known`` to both, ``unseen`` by the dictionary or ``inactive``."""
+    active = features.select("pool_address").distinct().withColumn("_active", F.lit(True))
+    status = (F.when(F.col("contract").isNull(), "unseen").when(F.col("_active").isNull(), "inactive").otherwise("known"))
+    return active.join(dictionary, "pool_address", "full").select(
+        "pool_address", F.coalesce("contract", F.lit(-1)).alias("contract"), status.alias("status"))
+
+
 def encode_pools(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Append ``contract``; an address absent from the dictionary becomes -1."""
     return df.join(dictionary, "pool_address", "left").withColumn(
@@ -152,7 +171,8 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
 
     Each round fits a ``DecisionTreeRegressor`` to the residuals clipped at the Huber threshold (the negative
     gradient) on training rows, and adds it with ``learning_rate``. Training ends after ``patience`` rounds without a
-    lower validation loss, and those rounds are dropped: a model that never improves is the constant forecast.
+    lower validation loss, and those rounds are dropped. A model that never improves keeps one tree without weight, and
+    so is the constant forecast.
     """
     names = feature_names(max_lag)
     data = assemble(labelled, names).select("features", "target", "is_validation")
@@ -188,6 +208,8 @@ def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning
         elif r - best_rounds >= patience:
             break
     state.unpersist()
-    model.trees = trees[:best_rounds]
+    if not best_rounds:
+        model.learning_rate = 0.0
+    model.trees = trees[:max(best_rounds, 1)]
     model.history = history
     return model

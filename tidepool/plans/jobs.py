@@ -60,7 +60,7 @@ def stablecoin_swap_logs(data: ChainData) -> DataFrame:
 
 
 def backfill_calendar_days(data: ChainData, out: str, mode: str = "semimonthly", start=None, dates=None) -> DataFrame:
-    """Stablecoin swaps of chosen days only, a partition per day, with a file of the collected pools.
+    """Stablecoin swaps of chosen days only: a partition per day, one table of all of them, and a file of the collected pools.
 
     Days are the 1st and 15th of each month, the whole ``month`` of ``start``, or a ``list``; each covers a day's number
     of blocks from its first block on, so a log can belong to two neighbouring days.
@@ -69,8 +69,9 @@ def backfill_calendar_days(data: ChainData, out: str, mode: str = "semimonthly",
     lo, hi = ranges.agg(F.min("date"), F.max("date")).first()
     chosen = blk.collection_calendar(data.spark, start or lo, hi, mode, dates)
     rows = blk.label_block_ranges(stablecoin_swap_logs(data), ranges.join(chosen, "date", "left_semi"))
-    written = files.write_daily_partitions(rows, f"{out}/daily_swaps")
-    written = written.select("block_number", "log_index", "tx_hash", "pool_address", "date")
+    days = files.write_daily_partitions(rows, f"{out}/daily_swaps")
+    files.publish_version(days.select("block_number", "log_index", "tx_hash", "pool_address", "date"), out, "all_days")
+    written = files.read_version(data.spark, out, "all_days")
     collected = data.enriched_pools.join(written.select("pool_address").distinct(), "pool_address", "left_semi")
     named = collected.withColumn("pool_name", F.concat_ws("/", "token0_symbol", "token1_symbol"))
     files.write_csv(named, f"{out}/pools")

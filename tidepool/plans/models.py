@@ -145,6 +145,18 @@ def train_grid(data: ChainData, store: str, horizons=(1, 3, 7), lags=(3, 7, 14),
     return reduce(DataFrame.unionByName, parts)
 
 
+def encode_with_imported(data: ChainData, path: str, out: str) -> DataFrame:
+    """Encode today's pools with the ids of an earlier model's dictionary file and write the model's input under ``out``.
+
+    Returns every pool's id and whether the file, the feature table or both know it.
+    """
+    export = files.stage(data.export, f"{out}/export")
+    dictionary = files.stage(forecast.import_dictionary(data.spark, path), f"{out}/dictionary")
+    matrix = forecast.model_feature_matrix(export, forecast.pool_dictionary(export)).drop("contract")
+    forecast.encode_pools(matrix, dictionary).write.parquet(f"{out}/model_input")
+    return forecast.dictionary_status(export, dictionary)
+
+
 def forecast_board(data: ChainData, store: str, horizons=(1, 3, 7), max_lag: int = 7) -> DataFrame:
     """Predicted growth of every complete pool on the latest date, as a log rate and in percent, per horizon.
 

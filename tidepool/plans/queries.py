@@ -612,7 +612,7 @@ def metrics_database_sync(spark: SparkSession, root: str) -> DataFrame:
     jdbc.write_jdbc_table(pools_table, url, "POOLS", props, mode="overwrite")
     jdbc.write_jdbc_table(metrics_table, url, "DAILY_METRICS", props, mode="overwrite")
     bounds = metrics_table.agg(F.min("date"), F.max("date")).first()
-    back = jdbc.read_jdbc_table(spark, url, "DAILY_METRICS", props, "date", bounds[0], bounds[1], 4)
+    back = jdbc.read_jdbc_table(spark, url, "DAILY_METRICS", props, *(("date", *bounds, 4) if bounds[0] else ()))
     out = _work(spark, "metrics_database_sync")
     files.stage(jdbc.read_jdbc_table(spark, url, "POOLS", props), f"{out}/pools")
     return files.stage(back, f"{out}/daily_metrics")

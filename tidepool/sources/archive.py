@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +30,40 @@ FEATURE_FIELDS = {c: (c, "date" if c == "date" else "string" if c in TEXT_FEATUR
                       else "double") for c in files.FEATURE_CSV_COLUMNS}
 
 
+def cut_off_files(listed: DataFrame) -> DataFrame:
+    """Paths of compressed files (gzip, bzip2) that end before their data does; each is decompressed once, piece by piece."""
+
+    def broken(content: bytes, path: str) -> bool:
+        try:
+            with (gzip if path.endswith(".gz") else bz2).open(io.BytesIO(content)) as stream:
+                while stream.read(1 << 20):
+                    pass
+            return False
+        except (OSError, EOFError, zlib.error):
+            return True
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bad = pa.array([broken(content.as_py(), path.as_py()) for path, content in zip(*batch.columns, strict=True)], pa.bool_())
+            yield batch.select(["path"]).filter(bad)
+
+    return listed.where(F.col("path").rlike(r"\.(gz|bz2)$")).select("path", "content").mapInArrow(check, "path string")
+
+
 def read_csv_archive(spark: SparkSession, path: str, fields: dict[str, tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """Rows of all CSV files under ``path``, with columns found by each file's own header, and the files left out.
 
-    Files with the same header are read together. One that can't be opened or decompressed, or lacks a column, is left
-    out and listed as ``path``; an empty file has nothing to leave out. Text stays as it is, and an empty field is NULL.
+    Files with the same header are read together. One that can't be opened or decompressed to its end, or lacks a column,
+    is left out and listed as ``path``; an empty file has nothing to leave out. Text stays as it is, and an empty field is NULL.
     """
     found = spark.read.option("recursiveFileLookup", True)
-    listed = found.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"))
+    content = found.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"), "content")
+    listed = content.select("path")
     lines = found.option("ignoreCorruptFiles", True).text(path).select(
         "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"))
     first = (lines.where("_start = 0").withColumn("_id", F.monotonically_increasing_id())
-             .groupBy("path").agg(F.min_by("value", "_id").alias("header")))
+             .groupBy("path").agg(F.min_by("value", "_id").alias("header"))
+             .join(cut_off_files(content), "path", "left_anti"))
     parts, read = [], []
     for header, paths in first.groupBy("header").agg(F.collect_list("path")).collect():
         names = next(csv.reader([header.removeprefix("﻿")]), [])

@@ -57,14 +57,22 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str, r
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def written_dates(spark: SparkSession, path: str) -> DataFrame | None:
-    """Dates already present in a date-partitioned Parquet folder, or None when the folder does not exist yet."""
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when it does not exist or holds no file yet; any other fault is raised."""
     try:
-        return spark.read.parquet(path).select("date").distinct()
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
+def written_dates(spark: SparkSession, path: str) -> DataFrame | None:
+    """Dates already present in a date-partitioned Parquet folder, or None when nothing is written yet."""
+    found = read_if_written(spark, path)
+    return None if found is None else found.select("date").distinct()
+
+
 def write_daily_partitions(df: DataFrame, path: str, skip_existing: bool = True) -> DataFrame:
     """One Parquet partition per date present in ``df`` (none for an empty day); already written days are skipped.
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators import graph
 from tidepool.sources import files
-from tidepool.streaming.swaps import read_or_none
+from tidepool.sources.files import read_if_written
 
 LINE_SCHEMA = T.StructType([T.StructField("source", T.StringType()), T.StructField("line_no", T.LongType()),
                             T.StructField("line", T.StringType())])
@@ -27,7 +27,7 @@ STATE_LOG = "state_log"
 
 
 def previous_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    log = read_or_none(spark, f"{root}/{STATE_LOG}")
+    log = read_if_written(spark, f"{root}/{STATE_LOG}")
     if log is None:
         return None
     found = log.where(F.col("batch_id") < batch_id).agg(F.max_by("path", "batch_id")).first()[0]

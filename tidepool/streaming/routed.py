@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import decode
 from tidepool.operators.routing import ROUTED_SWAP_COLUMNS
+from tidepool.sources.files import read_if_written
 from tidepool.sources.tables import ChainConstants
-from tidepool.streaming.swaps import LOG_SCHEMA, read_or_none
+from tidepool.streaming.swaps import LOG_SCHEMA
 
 ROUTERS = "routed_tx"
 HOPS = "hops"
@@ -34,7 +35,7 @@ def _bucket(df: DataFrame) -> DataFrame:
 
 def _stored(spark, path: str, buckets: list[int]) -> DataFrame | None:
     """Rows of the stored table in the given block buckets only (partition pruning), or None before the first write."""
-    stored = read_or_none(spark, path)
+    stored = read_if_written(spark, path)
     return None if stored is None or not buckets else stored.where(F.col("block_bucket").isin(buckets))
 
 

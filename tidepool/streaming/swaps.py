@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 from tidepool.functions.dates import utc_date
 from tidepool.operators import blocks as blk
 from tidepool.operators import decode, metrics
+from tidepool.sources.files import read_if_written
 from tidepool.sources.tables import ChainConstants
 
 LANDED = "swaps"
@@ -42,20 +42,13 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def block_bucket() -> F.Column:
     return F.floor(F.col("block_number") / decode.LANDING_BUCKET).alias("block_bucket")
 
 
 def land_new(rows: DataFrame, path: str, partitions: list[str]) -> None:
     """Append the logs that ``path`` doesn't hold yet; only the block buckets of ``rows`` are compared."""
-    stored = read_or_none(rows.sparkSession, path)
+    stored = read_if_written(rows.sparkSession, path)
     if stored is not None:
         buckets = [r[0] for r in rows.select("block_bucket").distinct().collect()]
         known = stored.where(F.col("block_bucket").isin(buckets)).select("tx_hash", "log_index")
