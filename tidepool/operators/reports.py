@@ -86,6 +86,26 @@ def pool_gap_report(metrics: DataFrame) -> DataFrame:
                       "longest_gap")
 
 
+def user_retention(swaps: DataFrame) -> DataFrame:
+    """Per pool and week of first use, how many of its users took part again in each later week, weeks without any included.
+
+    Senders and recipients are users. Weeks begin on Monday and run up to the week of the latest swap of all pools.
+    """
+    week = F.trunc("date", "week").alias("week")
+    seen = swaps.where("date IS NOT NULL").select("pool_address", week, F.explode(F.array("sender", "recipient")).alias("user"))
+    first = F.min("week").over(Window.partitionBy("pool_address", "user"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    active = seen.distinct().withColumn("cohort_week", first).groupBy("pool_address", "cohort_week", later).count()
+    # A cohort has one count a week, so its counts fit a map.
+    cohorts = active.groupBy("pool_address", "cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("weeks_later", "count"))).alias("_active"))
+    last = swaps.agg(F.trunc(F.max("date"), "week").alias("_last"))
+    weeks = F.sequence(F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))
+    rows = cohorts.crossJoin(F.broadcast(last)).withColumn("weeks_later", F.explode(weeks))
+    return rows.select("pool_address", "cohort_week", "weeks_later", F.col("_active")[F.lit(0)].alias("cohort_users"),
+                       F.coalesce(F.try_element_at("_active", F.col("weeks_later")), F.lit(0)).alias("active_users"))
+
+
 def token_daily_activity(metrics: DataFrame, pools: DataFrame) -> DataFrame:
     """Per token and date: swaps summed over the resolved pools holding it, and the number of such pools."""
     joined = metrics.join(pools.select("pool_address", "token0", "token1", "token0_symbol", "token1_symbol"),

@@ -367,6 +367,11 @@ def pool_feature_vector(spark: SparkSession, root: str) -> DataFrame:
                          "pool_type")
 
 
+def pool_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each pool came back in the weeks after their first."""
+    return reports.user_retention(ChainData(spark, root).swaps)
+
+
 def pools_on_latest_date(spark: SparkSession, root: str) -> DataFrame:
     return reports.pools_on_latest_date(ChainData(spark, root).export)
 
