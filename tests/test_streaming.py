@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators import decode
+from tidepool.operators import decode, graph
 from tidepool.plans import queries
 from tidepool.plans.context import ChainData
 from tidepool.streaming import graphs, routed, swaps
@@ -72,3 +72,17 @@ def test_graph_stream_equals_batch(spark, sf01):
     got = rows(graphs.published_graphs(spark, f"{work}/tables"))
     assert got == rows(queries.rolling_token_graphs(spark, sf01).select("timeframe", "node1", "node2", "contract",
                                                                          "label"))
+
+
+def test_window_batches_write_only_their_own_rows(spark, sf01):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = ChainData(spark, sf01).table("routed_lines").select("source", "line_no", "line").cache()
+    # The newest lines come first, and the second batch is replayed after a failure.
+    parts = [lines.where("line_no % 3 = 2"), lines.where("line_no % 3 = 0"), lines.where("line_no % 3 = 1")]
+    for batch_id, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, parts[2])):
+        graphs.window_batch(part, batch_id, work)
+    written = spark.read.parquet(f"{work}/rows").groupBy("attempt").count().orderBy("attempt").collect()
+    with_block = [graph.read_routed_swaps(p).where("block_number IS NOT NULL").count() for p in parts]
+    assert [r["count"] for r in written] == [with_block[k] for k in (0, 1, 1, 2)]
+    expected = graph.rolling_token_graphs(graph.read_routed_swaps(lines))
+    assert rows(graphs.published_graphs(spark, work)) == rows(expected.select("timeframe", "node1", "node2", "contract", "label"))

@@ -6,10 +6,14 @@ Global scalars (the latest date, the number of dates, totals) are one-row aggreg
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions import labels
 from tidepool.functions.dates import day_sequence
+from tidepool.operators import features
 
 
 def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
@@ -217,3 +221,28 @@ def distinct_token_pairs(df: DataFrame) -> DataFrame:
     pair = F.array_sort(F.split(F.col("pool_name"), "/", -1))
     return named.groupBy(F.array_join(pair, "/").alias("token_pair")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_distinct("pool_address").cast("bigint").alias("pools"))
+
+
+def impostor_tokens(tokens: DataFrame, listed: DataFrame, pools: DataFrame, swaps: DataFrame) -> DataFrame:
+    """Tokens with the symbol of a listed token at another address, and the pools and swaps that they can mislead.
+
+    ``listed`` has the known tokens' ``token`` (address) and ``symbol``. Symbols compare without outer spaces and the case of
+    A to Z. A pool is mislabelled where the label by symbol takes it for a pair of stablecoins.
+    """
+    def plain(symbol: str) -> Column:
+        return F.translate(F.trim(symbol), ascii_lowercase, ascii_uppercase)
+
+    names = listed.groupBy(plain("symbol").alias("_plain")).agg(F.min("symbol").alias("listed_symbol"))
+    found = (tokens.select("token_address", "symbol", F.lower("token_address").alias("token"), plain("symbol").alias("_plain"))
+             .distinct().join(F.broadcast(names), "_plain")
+             .join(F.broadcast(listed.select("token")), "token", "left_anti"))
+    labelled = features.describe_pools(pools).withColumn(
+        "_stable", labels.pair_type_by_symbol(F.col("token0_symbol"), F.col("token1_symbol")) == "stable_stable")
+    sides = labelled.select("pool_address", "_stable", F.explode(F.array_distinct(F.array("token0", "token1"))).alias("token"))
+    sides = sides.join(found.select("token"), "token", "left_semi")
+    counts = swaps.groupBy("pool_address").agg(F.count(F.lit(1)).alias("_swaps"))
+    held = sides.join(counts, "pool_address", "left").groupBy("token").agg(
+        F.count(F.lit(1)).alias("pools"), F.sum("_swaps").alias("tx_count"), F.count_if("_stable").alias("mislabelled_pools"))
+    return found.join(held, "token", "left").select(
+        "token_address", "symbol", "listed_symbol",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("pools", "tx_count", "mislabelled_pools")])

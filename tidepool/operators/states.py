@@ -66,6 +66,35 @@ def pool_liquidity_history(swaps: DataFrame, pool_contracts: DataFrame, tokens:
         "pool_address", "date", "_close.liquidity", "_close.sqrt_price_x96", *price)
 
 
+def liquidity_position_return(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+    """What a position over all prices would have returned in each pool, from its first swap to its last, against holding
+    the two tokens: by the change of price, by fees, and together.
+
+    Fees are those of the swaps after the first, in proportion to the liquidity that each met. Effects are NULL where the
+    first or last price is 0; those with fees also where the pool's fee isn't known.
+    """
+    order = F.struct("block_number", "log_index", "tx_hash")
+    state = F.struct(order.alias("place"), "date", (decimal_text_to_double(F.col("sqrt_price_x96")) / F.lit(Q96)).alias("root"))
+    ends = swaps.groupBy("pool_address").agg(F.min(state).alias("_first"), F.max(state).alias("_last"),
+                                             F.count(F.lit(1)).alias("swaps"))
+    ends = pools.select("pool_address", "fee_tier").join(ends, "pool_address")
+    liquidity = decimal_text_to_double(F.col("liquidity"))
+    earning = swaps.join(ends.select("pool_address", "_first"), "pool_address").where(
+        (order > F.col("_first.place")) & (liquidity > 0))
+    income = [F.sum(F.greatest(decimal_text_to_double(F.col(f"amount{side}")), F.lit(0.0)) / liquidity).alias(f"_income{side}")
+              for side in (0, 1)]
+    out = ends.join(earning.groupBy("pool_address").agg(*income), "pool_address", "left")
+    s0, s1 = F.col("_first.root"), F.col("_last.root")
+    priced = (s0 != 0) & (s1 != 0)
+    held = F.when(priced, s1 * s1 / F.when(priced, s0) + s0)
+    fee = F.col("fee_tier") / F.lit(1_000_000.0)
+    income0, income1 = (F.coalesce(F.col(f"_income{side}"), F.lit(0.0)) for side in (0, 1))
+    price_effect, fee_effect = F.lit(2.0) * s1 / held, fee * (income0 * s1 * s1 + income1) / held
+    return out.select("pool_address", F.col("_first.date").alias("first_date"), F.col("_last.date").alias("last_date"), "swaps",
+                      price_effect.alias("price_effect"), fee_effect.alias("fee_effect"),
+                      (price_effect + fee_effect).alias("total_effect"))
+
+
 def pool_fee_yield(swaps: DataFrame, snapshots: DataFrame, tokens: DataFrame, constants: ChainConstants,
                    days: int = 7) -> DataFrame:
     """Yearly fee income of each V3 WETH pool as a fraction of its value, from the ``swaps`` of the last ``days`` days.

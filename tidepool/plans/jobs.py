@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions import labels as lb
 from tidepool.operators import blocks as blk
-from tidepool.operators import decode, features, graph, maintenance, metrics, pools, reports, routing, splits
+from tidepool.operators import decode, features, graph, maintenance, metrics, panes, pools, reports, routing, splits
 from tidepool.plans.context import ChainData
 from tidepool.sources import dated, files
 
@@ -308,6 +308,13 @@ def publish_rolling_graphs(routed: DataFrame, out: str, as_of, head: int | None
     return Published(staged, {"root": out})
 
 
+def token_graph_changes(routed: DataFrame, out: str) -> DataFrame:
+    """The hourly change feed of the rolling graphs. The rows are counted per hour once; all later steps read the counts."""
+    low, high = routed.agg(F.min("block_number"), F.max("block_number")).first()
+    low, high = (0, 0) if low is None else (low, high)
+    return panes.graph_changes(files.stage(panes.hourly_panes(routed, low, high), f"{out}/panes"), low, high)
+
+
 def first_week_of_new_pools(data: ChainData) -> DataFrame:
     """Pools created in the covered period: creation block and date, tokens, and swaps in their first seven days."""
     created = decode.decode_pool_created(data.logs, data.constants)

@@ -15,7 +15,7 @@ from tidepool.functions import labels
 from tidepool.functions.dates import utc_date
 from tidepool.operators import blocks as blk
 from tidepool.operators import (approx, decode, features, forecast, graph, maintenance, metrics, pools, reports, routing, splits,
-                                states)
+                                states, trades)
 from tidepool.plans import jobs, models, updates
 from tidepool.plans.context import ChainData
 from tidepool.session import new_work_dir
@@ -326,6 +326,25 @@ def pool_liquidity_history(spark: SparkSession, root: str) -> DataFrame:
     return states.pool_liquidity_history(data.swaps, data.pool_contracts, data.tokens)
 
 
+def liquidity_position_return(spark: SparkSession, root: str) -> DataFrame:
+    """What providing liquidity to each pool would have returned over the covered period, against holding its tokens."""
+    data = ChainData(spark, root)
+    return states.liquidity_position_return(data.swaps, data.enriched_pools)
+
+
+def sandwiched_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps that another address front-ran and back-ran in the same pool and block."""
+    return trades.sandwiched_swaps(ChainData(spark, root).swaps)
+
+
+def impostor_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens that carry a listed token's symbol at another address, with the pools and swaps that they mislead."""
+    data = ChainData(spark, root)
+    listed = data.table("chain_constants").where(F.lower(F.trim("list_name")).isin("weth", "stablecoin")).select(
+        F.lower(F.trim("value")).alias("token"), F.col("label").alias("symbol")).distinct()
+    return reports.impostor_tokens(data.tokens, listed, data.enriched_pools, data.swaps)
+
+
 def pool_fee_yield(spark: SparkSession, root: str) -> DataFrame:
     """Yearly fee yield of the WETH pools, from the swaps of the last seven days."""
     data, _ = _latest_swap_day(spark, root, days=7)
@@ -503,6 +522,11 @@ def rolling_token_graphs(spark: SparkSession, root: str) -> DataFrame:
     return jobs.publish_rolling_graphs(routed, _work(spark, "rolling_token_graphs"), as_of).table
 
 
+def token_graph_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Edges that appeared in and disappeared from the graph of each trailing window, hour by hour."""
+    return jobs.token_graph_changes(_routed_lines(ChainData(spark, root)), _work(spark, "token_graph_changes"))
+
+
 def routed_window_update(spark: SparkSession, root: str) -> DataFrame:
     """The five stored windows after merging the newest hour of routed swaps, published with their token graphs."""
     data = ChainData(spark, root)
