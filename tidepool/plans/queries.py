@@ -99,6 +99,11 @@ def _work(spark: SparkSession, job: str) -> str:
     return new_work_dir(spark, job)
 
 
+def _decoded_once(swaps: DataFrame, job: str) -> DataFrame:
+    """The needed columns of the swaps, written once for a job that joins them with themselves."""
+    return files.stage(swaps, f"{_work(swaps.sparkSession, job)}/swaps")
+
+
 # --- Swaps, blocks and decoding -----------------------------------------------------------------------------------
 
 def daily_tx_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -329,12 +334,16 @@ def pool_liquidity_history(spark: SparkSession, root: str) -> DataFrame:
 def liquidity_position_return(spark: SparkSession, root: str) -> DataFrame:
     """What providing liquidity to each pool would have returned over the covered period, against holding its tokens."""
     data = ChainData(spark, root)
-    return states.liquidity_position_return(data.swaps, data.enriched_pools)
+    swaps = data.swaps.select("pool_address", "block_number", "log_index", "tx_hash", "date", "sqrt_price_x96", "liquidity",
+                              "amount0", "amount1")
+    return states.liquidity_position_return(_decoded_once(swaps, "liquidity_position_return"), data.enriched_pools)
 
 
 def sandwiched_swaps(spark: SparkSession, root: str) -> DataFrame:
     """Swaps that another address front-ran and back-ran in the same pool and block."""
-    return trades.sandwiched_swaps(ChainData(spark, root).swaps)
+    swaps = ChainData(spark, root).swaps.select("pool_address", "block_number", "log_index", "tx_hash", "date", "recipient",
+                                                "amount0")
+    return trades.sandwiched_swaps(_decoded_once(swaps, "sandwiched_swaps"))
 
 
 def impostor_tokens(spark: SparkSession, root: str) -> DataFrame:
