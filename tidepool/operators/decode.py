@@ -1,8 +1,7 @@
 """Log scanning and event decoding: swaps, pool creations, pair swaps and Curve exchanges.
 
 Each decoder filters on the event's first topic, checks the payload shape with a regular expression, drops the
-re-delivered copies of a log by ``(tx_hash, log_index)`` and slices hex words. Only the exact 256-bit amounts leave the
-JVM, through an Arrow-batched pandas UDF.
+re-delivered copies of a log by ``(tx_hash, log_index)`` and slices hex words, all in Spark expressions.
 """
 
 from __future__ import annotations
