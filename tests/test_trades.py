@@ -5,8 +5,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tidepool.operators import trades
-from tidepool.plans import queries
+from tidepool.operators import graph, trades
+from tidepool.plans import jobs, queries
+from tidepool.session import new_work_dir
+from tidepool.streaming.graphs import window_batch
 
 
 def test_sandwich_needs_three_transactions_and_one_attacker(spark):
@@ -58,3 +60,11 @@ def test_graph_changes_add_up_to_the_current_graphs(spark, sf01):
     assert left.where("n NOT IN (0, 1)").isEmpty()
     now = queries.rolling_token_graphs(spark, sf01).select(*edge)
     assert sorted(left.where("n = 1").select(*edge).collect()) == sorted(now.collect())
+
+
+def test_no_routed_swaps_give_no_changes_and_no_graphs(spark):
+    lines = spark.createDataFrame([("window", 0, "Transaction Hash,Pool"), ("window", 1, "")],
+                                  "source string, line_no bigint, line string")
+    routed = graph.read_routed_swaps(lines)
+    assert jobs.token_graph_changes(routed, new_work_dir(spark, "no_changes")).isEmpty()
+    window_batch(lines, 0, new_work_dir(spark, "no_graphs"))
