@@ -265,6 +265,25 @@ def test_embeddings_match_brute_force(spark):
     assert got == {k: (int(near[k].sum()) if k < 245 else 0, groups[k], groups[k] == k) for k in range(len(vectors))}
 
 
+def test_intervals_of_embeddings_are_not_shuffled_per_pair(spark, monkeypatch):
+    plans = []
+    compare = gridjoin.interval_links
+    monkeypatch.setattr(gridjoin, "INTERVAL", 16)
+    monkeypatch.setattr(gridjoin, "interval_links", lambda met, *rest: plans.append(met) or compare(met, *rest))
+    # Made-up vectors around a few centres, in single precision as embeddings are stored.
+    rng = np.random.default_rng(5)
+    vectors = (rng.normal(size=(9, 8))[np.arange(200) % 9] + rng.normal(size=(200, 8)) * 0.2).astype(np.float32)
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in gridjoin.near_embeddings(frame).collect()}
+    unit = vectors.astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9) & ~np.eye(200, dtype=bool)
+    groups = smallest_reachable(range(200), np.argwhere(near).tolist())
+    assert got == {k: (int(near[k].sum()), groups[k]) for k in range(200)}
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(8)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "eit"]}
