@@ -65,3 +65,11 @@ def test_forecast_ranks_complete_pools_on_latest_date(spark, fitted):
     assert [r.rank for r in top] == sorted(r.rank for r in top) and top[0].rank == 1
     latest = prepared.export.agg(F.max("date")).first()[0]
     assert all(r.prediction_date == latest and math.isfinite(r.predicted_growth_rate) for r in top)
+
+
+def test_forecast_reads_the_logs_once(spark, fitted):
+    data, prepared, _, model = fitted
+    store = f"{checkpoint_dir(spark)}/tidepool-tests/models/{uuid.uuid4().hex}"
+    models.save_model(spark, store, model, prepared.dictionary)
+    top = models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=3)
+    assert not [path for path in top.inputFiles() if "logs.parquet" in path]

@@ -181,15 +181,21 @@ def forecast_board(data: ChainData, store: str, horizons=(1, 3, 7), max_lag: int
                         forecast.growth_percent(F.col("predicted_growth_rate")).alias("growth_percent"))
 
 
-def predict_top_pools(data: ChainData, store: str, horizon: int = 1, max_lag: int = 7, top_n: int = 10) -> DataFrame:
-    """Score the complete pools on the latest date; rank descending with ties averaged, truncated; top ``top_n``."""
+def predict_top_pools(data: ChainData, store: str, horizon: int = 1, max_lag: int = 7, top_n: int = 10,
+                      prepared: Prepared | None = None) -> DataFrame:
+    """Score the complete pools on the latest date; rank descending with ties averaged, truncated; top ``top_n``.
+
+    The export table and the scored rows are staged, so the logs are decoded once.
+    """
     spark = data.spark
     model, dictionary = load_model(spark, store, horizon, max_lag)
-    export = data.export
-    matrix = forecast.model_feature_matrix(export, forecast.pool_dictionary(export), max_lag)
+    prepared = prepared or prepare(data)
+    export = prepared.export
+    matrix = forecast.model_feature_matrix(export, prepared.dictionary, max_lag)
     matrix = matrix.drop("contract").join(dictionary, "pool_address", "left").withColumn(
         "contract", F.coalesce(F.col("contract"), F.lit(-1)).cast("int"))
     latest = matrix.join(F.broadcast(matrix.agg(F.max("date").alias("date"))), "date", "left_semi")
+    latest = files.stage(latest, f"{prepared.work}/scored_h{horizon}_lag{max_lag}")
     scored = model.predict(latest, "predicted_growth_rate")
     ranked = rank_average(scored, "predicted_growth_rate", [])
     total = latest.agg(F.count(F.lit(1)).cast("bigint").alias("total_pools"))

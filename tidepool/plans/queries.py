@@ -577,9 +577,10 @@ def top_pool_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Score the complete pools on the latest date with the stored horizon-1 model (trained first when absent)."""
     data = ChainData(spark, root)
     store = models.model_store(spark, root)
+    prepared = models.prepare(data)
     if not models.has_model(spark, store, 1, 7):
-        models.train_and_store(data, store, horizon=1, max_lag=7)
-    return models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=10)
+        models.train_and_store(data, store, horizon=1, max_lag=7, prepared=prepared)
+    return models.predict_top_pools(data, store, horizon=1, max_lag=7, top_n=10, prepared=prepared)
 
 
 def growth_forecast_board(spark: SparkSession, root: str) -> DataFrame:
