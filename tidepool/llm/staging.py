@@ -9,9 +9,12 @@ from tidepool.session import new_work_dir
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the shared work folder and read back: its lineage ends there."""
+    """``df`` written as Parquet under the shared work folder and read back: its lineage ends there.
+
+    Zstandard keeps texts smaller than the default compression, and several stages' tables are on disk at once.
+    """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
