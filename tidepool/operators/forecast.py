@@ -1,32 +1,29 @@
 """Growth forecasting: model matrix, Huber-loss boosted trees on MLlib, persistence, scoring and ranking.
 
 The target is growth in log transaction count ``h`` days ahead. MLlib's ``GBTRegressor`` offers only squared and
-absolute loss and stops on a tolerance, so the Huber booster is written as gradient boosting (Friedman, 2001) over
-``DecisionTreeRegressor`` rounds: each round fits a distributed regression tree to the clipped residuals, and the
-rounds stop after ``patience`` rounds without a better validation loss. Training data stays in Spark; only tree
-models and one-row loss aggregates reach the driver. The running prediction is checkpointed to the shared
-checkpoint folder every few rounds so lineage stays short.
+absolute loss and stops on a tolerance, so :mod:`tidepool.operators.boosting` fits the trees. Training data stays in
+Spark; only sums of gradients and the trees reach the driver.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.dates import date_ordinal
+from tidepool.operators import boosting
+from tidepool.operators.boosting import HUBER_DELTA
 from tidepool.operators.reports import complete_pools
 from tidepool.operators.splits import dense_ids
 
 LAGGED_MEAN_SIZES = (3, 5, 7, 14)
 BASE_FEATURES = ["contract", "date_ordinal", "tx_count", "fee_percentage", "tx_count_cumulative", "growth_rate",
                  "day_number", "tx_transform"]
-HUBER_DELTA = 0.9
 
 
 def matrix_columns(max_lag: int) -> list[str]:
@@ -113,16 +110,14 @@ def huber(residual):
         F.lit(HUBER_DELTA) * (a - F.lit(0.5 * HUBER_DELTA)))
 
 
-def assemble(df: DataFrame, names: list[str]) -> DataFrame:
-    """Feature vector with NULLs filled by 0 plus a 0/1 missing flag per nullable column (trees reject NaN)."""
-    filled = []
+def feature_array(names: list[str]) -> Column:
+    """The features as one array, with NULLs filled by 0 plus a 0/1 missing flag per nullable column."""
+    values = []
     for n in names:
-        filled.append(F.coalesce(F.col(n).cast("double"), F.lit(0.0)).alias(f"_x_{n}"))
+        values.append(F.coalesce(F.col(n).cast("double"), F.lit(0.0)))
         if n.startswith(("lag_", "rolling_mean_")) or n == "growth_rate":
-            filled.append(F.col(n).isNull().cast("double").alias(f"_m_{n}"))
-    wide = df.select("*", *filled)
-    inputs = [c for c in wide.columns if c.startswith(("_x_", "_m_"))]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(wide).drop(*inputs)
+            values.append(F.col(n).isNull().cast("double"))
+    return F.array(*values)
 
 
 @dataclass
@@ -133,8 +128,8 @@ class GrowthModel:
     max_lag: int
     base: float
     learning_rate: float
-    trees: list = field(default_factory=list)
-    history: list = field(default_factory=list)
+    trees: list[boosting.Tree] = field(default_factory=list)
+    history: list[float] = field(default_factory=list)
 
     @property
     def rounds(self) -> int:
@@ -142,74 +137,41 @@ class GrowthModel:
 
     def predict(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         """Append ``out`` for rows carrying the model's feature columns."""
-        scored = assemble(df, feature_names(self.max_lag)).withColumn(out, F.lit(self.base))
-        for i, tree in enumerate(self.trees):
-            tree = tree.copy()
-            tree.setPredictionCol(f"_t{i}")
-            scored = tree.transform(scored)
-            scored = scored.withColumn(out, F.col(out) + F.lit(self.learning_rate) * F.col(f"_t{i}")).drop(f"_t{i}")
-        return scored.drop("features")
+        base, rate, trees = self.base, self.learning_rate, self.trees
+
+        @F.arrow_udf("double")
+        def score(features: pa.Array) -> pa.Array:
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+            total = np.full(len(x), base)
+            for tree in trees:
+                total += rate * tree.value[tree.nodes(x)]
+            return pa.array(total)
+
+        return df.withColumn(out, score(feature_array(feature_names(self.max_lag))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        meta = {"horizon": self.horizon, "max_lag": self.max_lag, "base": self.base,
-                "learning_rate": self.learning_rate, "rounds": self.rounds, "history": self.history}
+        meta = {"horizon": self.horizon, "max_lag": self.max_lag, "base": self.base, "learning_rate": self.learning_rate,
+                "trees": [[part.tolist() for part in tree] for tree in self.trees], "history": self.history}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.json(f"{path}/meta")
-        for i, tree in enumerate(self.trees):
-            tree.write().save(f"{path}/tree_{i:04d}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GrowthModel:
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{i:04d}") for i in range(meta["rounds"])]
+        trees = [boosting.Tree(*map(np.array, parts)) for parts in meta["trees"]]
         return cls(meta["horizon"], meta["max_lag"], meta["base"], meta["learning_rate"], trees, meta["history"])
 
 
 def train_growth_model(labelled: DataFrame, horizon: int, max_lag: int, learning_rate: float = 0.1,
                        patience: int = 10, max_depth: int = 5, min_rows: int = 20,
-                       seed: int = 7, checkpoint_every: int = 5) -> GrowthModel:
+                       checkpoint_every: int = 5) -> GrowthModel:
     """Huber-loss boosting over rows with ``target`` and ``is_validation``; early stop on validation loss.
 
-    Each round fits a ``DecisionTreeRegressor`` to the residuals clipped at the Huber threshold (the negative
-    gradient) on training rows, and adds it with ``learning_rate``. Training ends after ``patience`` rounds without a
-    lower validation loss, and those rounds are dropped. A model that never improves keeps one tree without weight, and
-    so is the constant forecast.
+    Training ends after ``patience`` rounds without a lower validation loss, and those rounds are dropped. A model that
+    never improves keeps one tree without weight, and so is the constant forecast.
     """
-    names = feature_names(max_lag)
-    data = assemble(labelled, names).select("features", "target", "is_validation")
-    base = data.where(~F.col("is_validation")).agg(F.avg("target")).first()[0] or 0.0
-    state = data.withColumn("pred", F.lit(float(base))).checkpoint()
-    model = GrowthModel(horizon, max_lag, float(base), learning_rate)
-
-    def val_loss(frame: DataFrame) -> float:
-        v = frame.where(F.col("is_validation")).agg(F.avg(huber(F.col("target") - F.col("pred")))).first()[0]
-        return float(v) if v is not None else 0.0
-
-    best = val_loss(state)
-    best_rounds = 0
-    trees = []
-    history = [best]
-    for r in itertools.count(1):
-        train = state.where(~F.col("is_validation")).withColumn(
-            "grad", F.greatest(F.lit(-HUBER_DELTA), F.least(F.lit(HUBER_DELTA), F.col("target") - F.col("pred"))))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="grad", predictionCol="_step",
-                                     maxDepth=max_depth, minInstancesPerNode=min_rows, seed=seed).fit(train)
-        trees.append(tree)
-        before = state
-        state = tree.transform(before).select(
-            "features", "target", "is_validation", (F.col("pred") + F.lit(learning_rate) * F.col("_step")).alias("pred"))
-        # Each round reads the kept predictions of the one before. A reliable checkpoint every few rounds bounds what a
-        # lost executor replays.
-        state = state.checkpoint() if r % checkpoint_every == 0 else state.persist()
-        loss = val_loss(state)
-        before.unpersist()
-        history.append(loss)
-        if loss < best - 1e-12:
-            best, best_rounds = loss, r
-        elif r - best_rounds >= patience:
-            break
-    state.unpersist()
-    if not best_rounds:
-        model.learning_rate = 0.0
-    model.trees = trees[:max(best_rounds, 1)]
-    model.history = history
-    return model
+    mean = F.avg(F.when(~F.col("is_validation"), F.col("target")))
+    n_rows, base = labelled.agg(F.count(F.lit(1)), F.coalesce(mean, F.lit(0.0))).first()
+    data = labelled.select(feature_array(feature_names(max_lag)), "target", "is_validation")
+    trees, history = boosting.boost(data, n_rows, base, learning_rate, patience, max_depth, min_rows, checkpoint_every)
+    best_rounds = max(len(trees) - patience, 0)
+    return GrowthModel(horizon, max_lag, base, learning_rate if best_rounds else 0.0, trees[:max(best_rounds, 1)], history)

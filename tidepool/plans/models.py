@@ -22,6 +22,10 @@ from tidepool.session import checkpoint_dir, new_work_dir
 from tidepool.sources import files
 
 
+# Models stored as separate MLlib trees are recorded as "model"; they count as missing and are trained again.
+MODEL_KIND = "boosted_trees"
+
+
 def model_store(spark: SparkSession, root: str) -> str:
     """The model folder of a table root, under the shared checkpoint folder."""
     key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
@@ -33,14 +37,14 @@ def model_name(horizon: int, max_lag: int) -> str:
 
 
 def has_model(spark: SparkSession, store: str, horizon: int, max_lag: int) -> bool:
-    return files.has_version(spark, store, model_name(horizon, max_lag), "model")
+    return files.has_version(spark, store, model_name(horizon, max_lag), MODEL_KIND)
 
 
 def load_model(spark: SparkSession, store: str, horizon: int, max_lag: int):
     """The newest stored model and its dictionary for ``(horizon, max_lag)``; a missing model is an error."""
     if not has_model(spark, store, horizon, max_lag):
         raise FileNotFoundError(f"no growth model for horizon {horizon} and max_lag {max_lag} in {store}")
-    path = files.latest_path(spark, store, model_name(horizon, max_lag), "model")
+    path = files.latest_path(spark, store, model_name(horizon, max_lag), MODEL_KIND)
     return forecast.GrowthModel.load(spark, f"{path}/model"), spark.read.parquet(f"{path}/dictionary")
 
 
@@ -50,7 +54,7 @@ def save_model(spark: SparkSession, store: str, model: forecast.GrowthModel, dic
     path = f"{store}/{name}/{files.new_run_id()}"
     model.save(spark, f"{path}/model")
     dictionary.write.parquet(f"{path}/dictionary")
-    files.record_version(spark, store, name, "model", path)
+    files.record_version(spark, store, name, MODEL_KIND, path)
     return path
 
 
