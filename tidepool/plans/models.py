@@ -133,7 +133,7 @@ def holdout_evaluation(data: ChainData, store: str, horizons=(1, 3, 7), max_lag:
     return reduce(DataFrame.unionByName, parts)
 
 
-def train_grid(data: ChainData, store: str, horizons=(1, 3, 7), lags=(3, 7, 14), workers: int = 3) -> DataFrame:
+def train_grid(data: ChainData, store: str, horizons=(1, 3, 7), lags=(3, 7, 14), workers: int = 9) -> DataFrame:
     prepared = prepare(data)
 
     def fit(h: int, lag: int) -> DataFrame:
